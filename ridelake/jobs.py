@@ -24,7 +24,14 @@ from ridelake.operators.columns import column_presence
 from ridelake.operators.rows import exclude_timestamp as drop_stamped_rows
 from ridelake.operators.rows import preview_rows as ordered_preview
 from ridelake.plans import layers, products, quality, reports
-from ridelake.plans.trips import EXPORT_COLUMNS, clean_trips, gold_record, typed_record
+from ridelake.plans.trips import (
+    EXPORT_COLUMNS,
+    clean_trips,
+    filled_trips,
+    gold_record,
+    typed_record,
+    typed_trips,
+)
 from ridelake.session import new_token, run_dir
 from ridelake.sinks.tables import (
     create_table,
@@ -213,6 +220,11 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.silver_rows(lake, spark)
 
 
+def silver_trips_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty-column cleaning stage: every sentinel fill, before the final projection."""
+    return filled_trips(typed_trips(trips_table(spark, data_dir)))
+
+
 def silver_trips_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with real types, before text formatting and sentinel fills."""
     return typed_record(trips_table(spark, data_dir))

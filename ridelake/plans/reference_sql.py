@@ -99,6 +99,31 @@ SILVER_TRIPS_SQL = f"""SELECT
     distance::FLOAT::DOUBLE * 1.60934::DOUBLE AS DistanciaPercorridaEmKM
 FROM ({TRIPS_PARSED_SQL})"""
 
+# The twenty-column stage: all fills applied, before silver keeps eleven columns.
+SILVER_TRIPS_WIDE_SQL = f"""SELECT
+    source_id,
+    city AS Cidade,
+    product_label AS TipoProduto,
+    status_label AS StatusCorrida,
+    coalesce(strftime(request_ts, '%Y-%m-%d %H:%M:%S'), '9999-12-31 00:00:00') AS DataSolicitacao,
+    coalesce(strftime(begin_ts, '%Y-%m-%d %H:%M:%S'), '9999-12-31 00:00:00') AS DataInicioViagem,
+    coalesce(begintrip_lat::VARCHAR, '-1') AS LatitudeInicioViagem,
+    coalesce(begintrip_lng::VARCHAR, '-1') AS LongitudeInicioViagem,
+    coalesce(begintrip_address, 'Endereço não Informado') AS EnderecoInicioViagem,
+    coalesce(strftime(dropoff_ts, '%Y-%m-%d %H:%M:%S'), '9999-12-31 00:00:00') AS DataFimViagem,
+    coalesce(dropoff_lat::VARCHAR, '-1') AS LatitudeDestinoViagem,
+    coalesce(dropoff_lng::VARCHAR, '-1') AS LongitudeDestinoViagem,
+    coalesce(dropoff_address, 'Endereço não Informado') AS EnderecoDestinoViagem,
+    coalesce(fare_amount::FLOAT::VARCHAR, '-1') AS ValorPago,
+    coalesce(fare_currency, 'Brazilian Real') AS "Tipo Produto",
+    year(request_ts)::INT AS AnoViagem,
+    month(request_ts)::INT AS MesVaigem,
+    dayofyear(request_ts)::INT AS DiaViagem,
+    coalesce(format('{{:,.2f}}', {_WAIT_SECONDS} / 60.0), '-1') AS TempoDeEsperaViagem,
+    {WEEKDAY_PT_SQL} AS DiaDaSemana,
+    distance::FLOAT::DOUBLE * 1.60934::DOUBLE AS DistanciaPercorridaEmKM
+FROM ({TRIPS_PARSED_SQL})"""
+
 SILVER_TRIPS_TYPED_SQL = f"""SELECT
     source_id,
     city AS Cidade,

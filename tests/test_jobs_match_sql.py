@@ -32,6 +32,7 @@ CASES = [
     (jobs.exclude_timestamp, sql.EXCLUDE_TIMESTAMP_SQL),
     (jobs.silver_trips, sql.SILVER_TRIPS_SQL),
     (jobs.silver_trips_typed, sql.SILVER_TRIPS_TYPED_SQL),
+    (jobs.silver_trips_wide, sql.SILVER_TRIPS_WIDE_SQL),
     (jobs.gold_trips, sql.GOLD_TRIPS_SQL),
     (jobs.silver_products, sql.EXCLUDE_TIMESTAMP_SQL),
     (jobs.trips_end_to_end, sql.GOLD_TRIPS_SQL),
