@@ -35,8 +35,15 @@ def read_landing_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream landed export files of ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", file_glob)
+    """Stream landed export files matching ``file_glob`` anywhere under ``folder``.
+
+    Files may arrive directly in the folder or in per-arrival subfolders.
+    """
+    reader = (
+        spark.readStream.schema(LANDING_SCHEMA)
+        .option("pathGlobFilter", file_glob)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
