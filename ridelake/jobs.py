@@ -237,11 +237,9 @@ def gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole trip load, run twice with replacing allowed; returns gold."""
+    """The whole trip load (bronze, silver, gold) with replacing allowed; returns gold."""
     lake = layers.Lakehouse.scratch(spark, "trips")
-    landed = trips_table(spark, data_dir)
-    layers.run_trip_load(landed, lake, mode="replace")
-    return layers.run_trip_load(landed, lake, mode="replace")
+    return layers.run_trip_load(trips_table(spark, data_dir), lake, mode="replace")
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:

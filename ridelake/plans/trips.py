@@ -4,12 +4,14 @@ A raw export row has fifteen columns (plus landing metadata).  Cleaning is purel
 row-local, so every stage is a projection that Spark fuses into one whole-stage
 codegen span: no shuffle, no Python.  Stages:
 
-1. :func:`typed_trips` renames, parses text times, narrows numbers, derives the
-   calendar fields, the wait and the kilometres, and recodes product and status
-   with the row's own source dictionary.  Values keep real types here.
-2. :func:`filled_trips` renders the typed values as the stored text and puts
+1. :func:`rename_export` gives the export columns their silver names.
+2. :func:`parse_and_derive` parses text times, narrows numbers and derives the
+   calendar fields, the wait and the kilometres.
+3. :func:`recode_labels` recodes product (with the row's own source dictionary)
+   and status.  Values keep real types up to here (:func:`typed_trips`).
+4. :func:`filled_trips` renders the typed values as the stored text and puts
    sentinels in place of missing values (the twenty-column stage).
-3. :func:`silver_record` keeps the eleven silver columns in their fixed order.
+5. :func:`silver_record` keeps the eleven silver columns in their fixed order.
 
 Derived calendar fields are computed from the parsed request before the fills,
 so a missing request reads ``9999-12-31 00:00:00`` but has NULL calendar fields.
@@ -38,7 +40,7 @@ from ridelake.functions.times import (
     timestamp_text,
     weekday_pt,
 )
-from ridelake.operators.columns import require_columns
+from ridelake.operators.columns import derive_columns, rename_columns, require_columns, select_columns
 
 # Landing sources of trip exports; source n lands as its own export file.
 SOURCES: tuple[int, ...] = (1, 2, 3, 4, 5)
@@ -110,18 +112,26 @@ SILVER_COLUMNS: list[str] = [
     "DistanciaPercorridaEmKM",
 ]
 
-# Columns of the typed silver record (before text formatting and fills).
-TYPED_COLUMNS: list[str] = [
-    "source_id",
+# The twenty columns of the filled stage, in order (nine of them are not kept by silver).
+WIDE_COLUMNS: list[str] = [
     "Cidade",
     "TipoProduto",
     "StatusCorrida",
-    "request_ts",
-    "wait_minutes",
-    "fare",
-    "DiaViagem",
-    "MesVaigem",
+    "DataSolicitacao",
+    "DataInicioViagem",
+    "LatitudeInicioViagem",
+    "LongitudeInicioViagem",
+    "EnderecoInicioViagem",
+    "DataFimViagem",
+    "LatitudeDestinoViagem",
+    "LongitudeDestinoViagem",
+    "EnderecoDestinoViagem",
+    "ValorPago",
+    "Tipo Produto",
     "AnoViagem",
+    "MesVaigem",
+    "DiaViagem",
+    "TempoDeEsperaViagem",
     "DiaDaSemana",
     "DistanciaPercorridaEmKM",
 ]
@@ -133,76 +143,91 @@ MISSING_ADDRESS = "Endereço não Informado"
 MISSING_CURRENCY = "Brazilian Real"
 
 
-def typed_trips(raw: DataFrame) -> DataFrame:
-    """Clean raw export rows into typed values; every input row gives one output row.
+def rename_export(raw: DataFrame) -> DataFrame:
+    """Stage 1: the fifteen export columns under their silver names (one projection).
 
     Needs ``source_id`` and the fifteen export columns; a missing column is an
-    error that names it.
+    error that names it, instead of a silently skipped rename.
     """
     require_columns(raw, ["source_id", *EXPORT_COLUMNS], "trip export")
-    request = parse_time_text("request_time")
-    begin = parse_time_text("begin_trip_time")
-    dropoff = parse_time_text("dropoff_time")
-    wait_seconds = elapsed_seconds(request, begin)
-    return raw.select(
-        F.col("source_id"),
-        F.col("city").alias("Cidade"),
-        recode_product("product_type", "source_id").alias("TipoProduto"),
-        recode_status("status").alias("StatusCorrida"),
-        request.alias("request_ts"),
-        begin.alias("begin_ts"),
-        dropoff.alias("dropoff_ts"),
-        wait_seconds.alias("wait_seconds"),
-        (wait_seconds / F.lit(60)).alias("wait_minutes"),
-        to_float32("fare_amount").alias("fare"),
-        F.dayofyear(request).alias("DiaViagem"),
-        F.month(request).alias("MesVaigem"),
-        F.year(request).alias("AnoViagem"),
-        weekday_pt(request).alias("DiaDaSemana"),
-        miles_to_km("distance").alias("DistanciaPercorridaEmKM"),
-        F.col("begintrip_lat").alias("LatitudeInicioViagem"),
-        F.col("begintrip_lng").alias("LongitudeInicioViagem"),
-        F.col("begintrip_address").alias("EnderecoInicioViagem"),
-        F.col("dropoff_lat").alias("LatitudeDestinoViagem"),
-        F.col("dropoff_lng").alias("LongitudeDestinoViagem"),
-        F.col("dropoff_address").alias("EnderecoDestinoViagem"),
-        F.col("fare_currency").alias("Tipo Produto"),
+    return rename_columns(raw, SILVER_NAMES)
+
+
+def parse_and_derive(renamed: DataFrame) -> DataFrame:
+    """Stage 2: parse times, narrow numbers, derive calendar fields, wait and kilometres.
+
+    Calendar fields come from the parsed request before any fill, so a missing
+    request leaves them NULL.
+    """
+    request = parse_time_text("DataSolicitacao")
+    begin = parse_time_text("DataInicioViagem")
+    parsed = derive_columns(
+        renamed,
+        {
+            "DataSolicitacao": request,
+            "DataInicioViagem": begin,
+            "DataFimViagem": parse_time_text("DataFimViagem"),
+            "ValorPago": to_float32("ValorPago"),
+        },
+    )
+    derived = derive_columns(
+        parsed,
+        {
+            "AnoViagem": F.year("DataSolicitacao"),
+            "MesVaigem": F.month("DataSolicitacao"),
+            "DiaViagem": F.dayofyear("DataSolicitacao"),
+            "wait_seconds": elapsed_seconds("DataSolicitacao", "DataInicioViagem"),
+            "DiaDaSemana": weekday_pt("DataSolicitacao"),
+            "DistanciaPercorridaEmKM": miles_to_km("DistanciaPercorridaEmMilhas"),
+        },
+    )
+    return derived.drop("DistanciaPercorridaEmMilhas")
+
+
+def recode_labels(derived: DataFrame) -> DataFrame:
+    """Stage 3: product labels by the row's own source dictionary, status labels."""
+    return derive_columns(
+        derived,
+        {
+            "TipoProduto": recode_product("TipoProduto", "source_id"),
+            "StatusCorrida": recode_status("StatusCorrida"),
+        },
     )
 
 
+def typed_trips(raw: DataFrame) -> DataFrame:
+    """Stages 1-3: raw export rows -> cleaned values with real types, one row per input row."""
+    return recode_labels(parse_and_derive(rename_export(raw)))
+
+
 def _fill(c, sentinel: str):
     return F.coalesce(c.cast("string"), F.lit(sentinel))
 
 
 def filled_trips(typed: DataFrame) -> DataFrame:
-    """Render typed trips as stored text with sentinels (the twenty-column stage).
+    """Stage 4: render typed values as stored text with sentinels (the twenty-column stage).
 
     Columns not kept by silver are dropped again by Catalyst's column pruning
     when only the silver record is written.
     """
-    return typed.select(
-        F.col("source_id"),
-        F.col("Cidade"),
-        F.col("TipoProduto"),
-        F.col("StatusCorrida"),
-        _fill(timestamp_text("request_ts"), MISSING_TIME).alias("DataSolicitacao"),
-        _fill(timestamp_text("begin_ts"), MISSING_TIME).alias("DataInicioViagem"),
-        _fill(F.col("LatitudeInicioViagem"), MISSING_NUMBER).alias("LatitudeInicioViagem"),
-        _fill(F.col("LongitudeInicioViagem"), MISSING_NUMBER).alias("LongitudeInicioViagem"),
-        _fill(F.col("EnderecoInicioViagem"), MISSING_ADDRESS).alias("EnderecoInicioViagem"),
-        _fill(timestamp_text("dropoff_ts"), MISSING_TIME).alias("DataFimViagem"),
-        _fill(F.col("LatitudeDestinoViagem"), MISSING_NUMBER).alias("LatitudeDestinoViagem"),
-        _fill(F.col("LongitudeDestinoViagem"), MISSING_NUMBER).alias("LongitudeDestinoViagem"),
-        _fill(F.col("EnderecoDestinoViagem"), MISSING_ADDRESS).alias("EnderecoDestinoViagem"),
-        _fill(float32_text("fare"), MISSING_NUMBER).alias("ValorPago"),
-        _fill(F.col("`Tipo Produto`"), MISSING_CURRENCY).alias("Tipo Produto"),
-        F.col("AnoViagem"),
-        F.col("MesVaigem"),
-        F.col("DiaViagem"),
-        _fill(minutes_text("wait_seconds"), MISSING_NUMBER).alias("TempoDeEsperaViagem"),
-        F.col("DiaDaSemana"),
-        F.col("DistanciaPercorridaEmKM"),
+    filled = derive_columns(
+        typed,
+        {
+            "DataSolicitacao": _fill(timestamp_text("DataSolicitacao"), MISSING_TIME),
+            "DataInicioViagem": _fill(timestamp_text("DataInicioViagem"), MISSING_TIME),
+            "DataFimViagem": _fill(timestamp_text("DataFimViagem"), MISSING_TIME),
+            "LatitudeInicioViagem": _fill(F.col("LatitudeInicioViagem"), MISSING_NUMBER),
+            "LongitudeInicioViagem": _fill(F.col("LongitudeInicioViagem"), MISSING_NUMBER),
+            "LatitudeDestinoViagem": _fill(F.col("LatitudeDestinoViagem"), MISSING_NUMBER),
+            "LongitudeDestinoViagem": _fill(F.col("LongitudeDestinoViagem"), MISSING_NUMBER),
+            "EnderecoInicioViagem": _fill(F.col("EnderecoInicioViagem"), MISSING_ADDRESS),
+            "EnderecoDestinoViagem": _fill(F.col("EnderecoDestinoViagem"), MISSING_ADDRESS),
+            "Tipo Produto": _fill(F.col("`Tipo Produto`"), MISSING_CURRENCY),
+            "ValorPago": _fill(float32_text("ValorPago"), MISSING_NUMBER),
+            "TempoDeEsperaViagem": _fill(minutes_text("wait_seconds"), MISSING_NUMBER),
+        },
     )
+    return select_columns(filled, ["source_id", *WIDE_COLUMNS])
 
 
 def silver_record(filled: DataFrame, keep_source: bool = True) -> DataFrame:
@@ -218,7 +243,21 @@ def clean_trips(raw: DataFrame, keep_source: bool = True) -> DataFrame:
 
 def typed_record(raw: DataFrame) -> DataFrame:
     """Raw export rows -> typed silver values, no text formatting or sentinel fills."""
-    return typed_trips(raw).select(*TYPED_COLUMNS)
+    typed = typed_trips(raw)
+    return typed.select(
+        "source_id",
+        "Cidade",
+        "TipoProduto",
+        "StatusCorrida",
+        F.col("DataSolicitacao").alias("request_ts"),
+        (F.col("wait_seconds") / F.lit(60)).alias("wait_minutes"),
+        F.col("ValorPago").alias("fare"),
+        "DiaViagem",
+        "MesVaigem",
+        "AnoViagem",
+        "DiaDaSemana",
+        "DistanciaPercorridaEmKM",
+    )
 
 
 def gold_record(silver: DataFrame) -> DataFrame:
