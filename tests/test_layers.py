@@ -120,3 +120,29 @@ def test_missing_export_column_stops_silver_naming_it(spark, landed):
 def test_unknown_write_mode_is_refused(spark, landed):
     with pytest.raises(ValueError):
         layers.run_trip_load(landed, layers.Lakehouse.scratch(spark, "t"), mode="append")
+
+
+def test_bronze_create_twice_is_error_and_first_load_intact(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "t")
+    layers.load_bronze(landed, lake)
+    before = rows_of(layers.bronze_rows(lake, spark))
+    with pytest.raises(TableExistsError):
+        layers.load_bronze(landed.limit(3), lake)
+    assert rows_of(layers.bronze_rows(lake, spark)) == before
+
+
+def test_products_job_promotes_then_filters_and_reruns(spark):
+    from ridelake.plans import products
+    from ridelake.sinks.tables import create_table, table_exists
+
+    catalog = jobs.catalog_table(spark, data_dir("odd"))
+    lake = layers.Lakehouse.scratch(spark, "p")
+    create_table(catalog, f"{lake.bronze}.products_test")
+    first = rows_of(products.silver_products(spark, lake.bronze, lake.silver))
+    assert not table_exists(spark, f"{lake.bronze}.products_test")
+    assert table_exists(spark, f"{lake.bronze}.products")
+    second = rows_of(products.silver_products(spark, lake.bronze, lake.silver))
+    assert first == second
+    stamp = F.lit("2005-07-01 00:00:00").cast("timestamp_ntz")
+    expected = catalog.where(F.col("modified_date").isNotNull() & (F.col("modified_date") != stamp))
+    assert first == rows_of(expected)
