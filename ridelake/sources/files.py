@@ -7,6 +7,9 @@ so any number of files is read in one distributed scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,6 +30,41 @@ def _with_source(df: DataFrame, file_pattern: str | None) -> DataFrame:
     return df.select(source.cast("int").alias("source_id"), *[F.col(f"`{c}`") for c in df.columns])
 
 
+class CsvHeaderError(ValueError):
+    """Raised when a landed CSV header lacks a declared column or lists it elsewhere."""
+
+
+def csv_headers(spark: SparkSession, path: str | list[str], parallelism: int = 8) -> dict[str, list[str]]:
+    """Header names of every CSV file under ``path``.
+
+    Each file's header is its first line; Spark's CSV reader reads just that
+    line to name the columns.  Files are listed once and checked concurrently.
+    """
+    files = spark.read.text(path).inputFiles()
+
+    def header(file: str) -> tuple[str, list[str]]:
+        return file, spark.read.options(**_CSV_OPTIONS).csv(file).columns
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(pool.map(header, sorted(files)))
+
+
+def check_csv_headers(headers: dict[str, list[str]], expected: Sequence[str]) -> None:
+    """Raise naming the first declared column a header lacks or puts out of order."""
+    for file, names in headers.items():
+        for position, name in enumerate(expected):
+            if name not in names:
+                raise CsvHeaderError(f"{file}: header lacks declared column '{name}'")
+            if position >= len(names) or names[position] != name:
+                raise CsvHeaderError(
+                    f"{file}: declared column '{name}' is misplaced "
+                    f"(expected at position {position + 1}, found at {names.index(name) + 1})"
+                )
+        if len(names) != len(expected):
+            extra = [n for n in names if n not in expected]
+            raise CsvHeaderError(f"{file}: header has undeclared column(s) {', '.join(extra)}")
+
+
 def read_csv_inferred(
     spark: SparkSession,
     path: str | list[str],
@@ -48,14 +86,18 @@ def read_csv_declared(
     path: str | list[str],
     schema: StructType,
     source_pattern: str | None = None,
+    validate_headers: bool = True,
 ) -> DataFrame:
     """Read CSV files against a declared schema, validating every header.
 
-    With ``enforceSchema`` off, each file's header must list the declared
-    names in the declared order; otherwise the read fails with an error that
-    names the expected and found column, instead of binding values to the
-    wrong column.
+    Every file's header must list the declared names in the declared order;
+    otherwise :class:`CsvHeaderError` names the missing or misplaced column
+    before anything is read, instead of binding values to the wrong column.
+    ``enforceSchema`` stays off as well, so a file landing after the check is
+    still validated by Spark when it is read.
     """
+    if validate_headers:
+        check_csv_headers(csv_headers(spark, path), schema.fieldNames())
     df = (
         spark.read.options(**_CSV_OPTIONS)
         .option("enforceSchema", "false")
