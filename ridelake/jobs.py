@@ -29,6 +29,7 @@ from ridelake.plans.trips import (
     clean_trips,
     filled_trips,
     gold_record,
+    read_landed_trips,
     typed_record,
     typed_trips,
 )
@@ -46,7 +47,7 @@ from ridelake.streaming import trips as streams
 
 
 def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/trip_history.parquet")
+    return read_landed_trips(spark, f"{data_dir}/trip_history.parquet")
 
 
 def riders_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,19 +101,31 @@ def dedup_trip_exports(raw: DataFrame) -> DataFrame:
     return keep_latest(raw.select(*LANDING_COLUMNS), key, ["exported_at", "fare_amount"])
 
 
-def quarantine_bad_trips(raw: DataFrame) -> DataFrame:
-    """Raw rows failing a cleaning check, with the first failing reason."""
-    reason = first_failing(
+def _failing_reason() -> Column:
+    return first_failing(
         [
             (parse_time_text("request_time").isNull(), "bad_request_time"),
             (recode_product("product_type", "source_id").isNull(), "unknown_product"),
             (recode_status("status").isNull(), "unknown_status"),
         ]
     )
-    tagged = raw.select(*LANDING_COLUMNS, reason.alias("reason"))
+
+
+def quarantine_bad_trips(raw: DataFrame) -> DataFrame:
+    """Raw rows failing a cleaning check, with the first failing reason.
+
+    Checks in order: request time does not parse, product unknown to the row's
+    source dictionary, status unknown.  Silver still keeps every row.
+    """
+    tagged = raw.select(*LANDING_COLUMNS, _failing_reason().alias("reason"))
     return tagged.where(F.col("reason").isNotNull())
 
 
+def passing_trips(raw: DataFrame) -> DataFrame:
+    """Raw rows passing every cleaning check; with the quarantine they make up the input."""
+    return raw.select(*LANDING_COLUMNS).where(_failing_reason().isNull())
+
+
 def _trips_per_rider(raw: DataFrame) -> DataFrame:
     request = parse_time_text("request_time")
     return raw.groupBy("rider_id").agg(

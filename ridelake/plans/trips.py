@@ -19,7 +19,7 @@ so a missing request reads ``9999-12-31 00:00:00`` but has NULL calendar fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -143,6 +143,27 @@ MISSING_ADDRESS = "Endereço não Informado"
 MISSING_CURRENCY = "Brazilian Real"
 
 
+def read_landed_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read landed Parquet trip exports against the declared eighteen-column schema.
+
+    The embedded schema (one file footer) is checked first, so a file set that
+    lacks a column or stores it with another type fails with an error naming it,
+    instead of reading the column as NULLs.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    embedded = spark.read.parquet(*paths)
+    require_columns(embedded, LANDING_COLUMNS, "landed trip export")
+    types = dict(embedded.dtypes)
+    wrong = [
+        f"{f.name} ({types[f.name]}, declared {f.dataType.simpleString()})"
+        for f in LANDING_SCHEMA.fields
+        if types[f.name] != f.dataType.simpleString()
+    ]
+    if wrong:
+        raise TypeError(f"landed trip export has columns of another type: {', '.join(wrong)}")
+    return spark.read.schema(LANDING_SCHEMA).parquet(*paths)
+
+
 def rename_export(raw: DataFrame) -> DataFrame:
     """Stage 1: the fifteen export columns under their silver names (one projection).
 

@@ -56,7 +56,8 @@ def test_quarantine_plus_passing_rows_equal_input(spark):
     bad = quality.quarantine_bad_trips(trips)
     reasons = {r["reason"] for r in bad.select("reason").distinct().collect()}
     assert reasons <= {"bad_request_time", "unknown_product", "unknown_status"}
-    assert bad.count() < trips.count()
+    assert bad.count() + quality.passing_trips(trips).count() == trips.count()
+    assert bad.where("reason = 'unknown_product' AND request_time IS NULL").count() == 0
 
 
 def test_city_key_laws(spark):
