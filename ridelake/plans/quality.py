@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.labels import recode_product, recode_status
 from ridelake.functions.text import spelling_key
-from ridelake.functions.times import elapsed_seconds, parse_time_text
+from ridelake.functions.times import parse_time_text
 from ridelake.operators.rows import first_failing, keep_latest
 from ridelake.plans.trips import EXPORT_COLUMNS, LANDING_COLUMNS, MISSING_NUMBER, MISSING_TIME
 
@@ -167,24 +167,28 @@ def rider_trip_counts(raw: DataFrame, riders: DataFrame) -> DataFrame:
 
 
 def late_trip_rows(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Rows that landed more than ``late_after_seconds`` after the parsed request."""
+    """Rows that landed more than ``late_after_seconds`` after the parsed request.
+
+    The lag is measured in microseconds, so a landing a fraction of a second
+    past the limit counts as late; ``lag_days`` is whole days, rounded down.
+    """
     request = parse_time_text("request_time")
-    lag = elapsed_seconds(request, F.col("exported_at"))
+    lag = F.timestamp_diff("MICROSECOND", request, F.col("exported_at"))
     out = raw.select(
         "rider_id",
         "source_id",
         "request_time",
         request.alias("request_ts"),
         "exported_at",
-        lag.alias("_lag"),
+        lag.alias("_lag_us"),
     )
-    return out.where(F.col("_lag") > F.lit(late_after_seconds)).select(
+    return out.where(F.col("_lag_us") > F.lit(late_after_seconds * 1_000_000)).select(
         "rider_id",
         "source_id",
         "request_time",
         "request_ts",
         "exported_at",
-        F.floor(F.col("_lag") / F.lit(86_400)).cast("long").alias("lag_days"),
+        F.floor(F.col("_lag_us") / F.lit(86_400 * 1_000_000)).cast("long").alias("lag_days"),
     )
 
 

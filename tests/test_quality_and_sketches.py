@@ -121,3 +121,18 @@ def test_distinct_riders_estimate_within_bound(spark, folder):
         trips_n, riders_n = exact[row["city"]]
         assert row["trips"] == trips_n
         assert abs(row["riders_estimate"] - riders_n) <= max(1, 0.05 * riders_n)
+
+
+def test_late_rows_count_fractions_of_a_second(spark):
+    # Made-up landings: exactly 90 days after the request, and half a second later.
+    rows = [
+        (1, 1, "2023-01-01 10:00:00 +0000 UTC", "2023-04-01 10:00:00"),
+        (2, 1, "2023-01-01 10:00:00 +0000 UTC", "2023-04-01 10:00:00.5"),
+        (3, 1, "not a date", "2030-01-01 00:00:00"),
+        (4, 1, "2023-01-01 10:00:00", "2024-01-01 09:59:59"),
+    ]
+    df = spark.createDataFrame(rows, "rider_id bigint, source_id int, request_time string, at string").withColumn(
+        "exported_at", F.col("at").cast("timestamp_ntz")
+    )
+    got = {r["rider_id"]: r["lag_days"] for r in quality.late_trip_rows(df).collect()}
+    assert got == {2: 90, 4: 364}
