@@ -272,6 +272,10 @@ def unmapped_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmapped_status_values(trips_table(spark, data_dir))
 
 
+def currency_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.currency_spellings(trips_table(spark, data_dir))
+
+
 def sentinel_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sentinel_counts_by_source(clean_trips(trips_table(spark, data_dir)))
 

@@ -16,7 +16,13 @@ from ridelake.functions.labels import recode_product, recode_status
 from ridelake.functions.text import spelling_key
 from ridelake.functions.times import parse_time_text
 from ridelake.operators.rows import first_failing, keep_latest
-from ridelake.plans.trips import EXPORT_COLUMNS, LANDING_COLUMNS, MISSING_NUMBER, MISSING_TIME
+from ridelake.plans.trips import (
+    EXPORT_COLUMNS,
+    LANDING_COLUMNS,
+    MISSING_CURRENCY,
+    MISSING_NUMBER,
+    MISSING_TIME,
+)
 
 # Trips landing later than this after their request count as late (90 days).
 LATE_AFTER_SECONDS = 90 * 86_400
@@ -59,6 +65,18 @@ def unmapped_status_values(raw: DataFrame) -> DataFrame:
     return raw.where(recode_status("status").isNull()).groupBy("status").agg(_count().alias("rows"))
 
 
+def currency_spellings(raw: DataFrame) -> DataFrame:
+    """Per source: each raw fare-currency text, its rows and the value cleaning stores.
+
+    Cleaning only fills a missing currency; case and padding variants pass
+    through, so this lists what a currency rule would have to cover.
+    """
+    stored = F.coalesce(F.col("fare_currency"), F.lit(MISSING_CURRENCY))
+    return raw.groupBy("source_id", "fare_currency").agg(_count().alias("rows")).select(
+        "source_id", "fare_currency", stored.alias("stored_as"), "rows"
+    )
+
+
 def sentinel_counts_by_source(silver: DataFrame) -> DataFrame:
     """Per source: silver rows holding each missing-value sentinel or NULL."""
     return silver.groupBy("source_id").agg(

@@ -170,6 +170,10 @@ FROM ({TRIPS_PARSED_SQL}) WHERE product_label IS NULL GROUP BY ALL"""
 UNMAPPED_STATUS_VALUES_SQL = f"""SELECT status, count(*) AS rows
 FROM ({TRIPS_PARSED_SQL}) WHERE status_label IS NULL GROUP BY ALL"""
 
+CURRENCY_SPELLINGS_SQL = """SELECT source_id, fare_currency, coalesce(fare_currency, 'Brazilian Real') AS stored_as,
+    count(*) AS rows
+FROM trip_history GROUP BY source_id, fare_currency"""
+
 SENTINEL_COUNTS_BY_SOURCE_SQL = f"""SELECT source_id, count(*) AS rows,
     count(*) FILTER (WHERE DataSolicitacao = '9999-12-31 00:00:00') AS request_missing,
     count(*) FILTER (WHERE TempoDeEsperaViagem = '-1') AS wait_missing,

@@ -41,6 +41,7 @@ CASES = [
     (jobs.layer_row_counts, sql.LAYER_ROW_COUNTS_SQL),
     (jobs.unmapped_product_values, sql.UNMAPPED_PRODUCT_VALUES_SQL),
     (jobs.unmapped_status_values, sql.UNMAPPED_STATUS_VALUES_SQL),
+    (jobs.currency_spellings, sql.CURRENCY_SPELLINGS_SQL),
     (jobs.sentinel_counts_by_source, sql.SENTINEL_COUNTS_BY_SOURCE_SQL),
     (jobs.duplicate_trip_rows, sql.DUPLICATE_TRIP_ROWS_SQL),
     (jobs.dedup_trip_exports, sql.DEDUP_TRIP_EXPORTS_SQL),
