@@ -36,11 +36,13 @@ from ridelake.functions.numbers import float32_text, miles_to_km, to_float32
 from ridelake.functions.times import (
     elapsed_seconds,
     minutes_text,
+    ntz_literal,
     parse_time_text,
     timestamp_text,
     weekday_pt,
 )
 from ridelake.operators.columns import derive_columns, rename_columns, require_columns, select_columns
+from ridelake.sources.files import read_csv_declared, read_csv_inferred
 
 # Landing sources of trip exports; source n lands as its own export file.
 SOURCES: tuple[int, ...] = (1, 2, 3, 4, 5)
@@ -164,6 +166,40 @@ def read_landed_trips(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).parquet(*paths)
 
 
+def landed_csv_trips(
+    spark: SparkSession,
+    path: str | list[str],
+    source_pattern: str = r"trips_data_user([0-9]+)\.csv",
+    rider_pattern: str | None = None,
+    infer_types: bool = False,
+) -> DataFrame:
+    """Landing rows from per-source CSV exports, ready for the bronze load.
+
+    CSV exports carry only the fifteen export columns, so the landing metadata
+    comes from each row's file: ``source_id`` from ``source_pattern`` (first
+    group), ``exported_at`` from the file's modification time (as UTC wall
+    clock, independent of the session zone) and ``rider_id`` from
+    ``rider_pattern`` when given, else NULL.  Headers are validated against the
+    declared export schema; ``infer_types`` instead infers types from the values,
+    at the cost of a full extra pass.
+    """
+    if infer_types:
+        df = read_csv_inferred(spark, path)
+        require_columns(df, EXPORT_COLUMNS, "landed CSV export")
+    else:
+        df = read_csv_declared(spark, path, EXPORT_SCHEMA)
+    file = F.col("_metadata.file_path")
+    modified = F.col("_metadata.file_modification_time")
+    exported_at = F.timestamp_add("MICROSECOND", F.unix_micros(modified), ntz_literal("1970-01-01 00:00:00"))
+    rider = F.regexp_extract(file, rider_pattern, 1).try_cast("long") if rider_pattern else F.lit(None).cast("long")
+    return df.select(
+        rider.alias("rider_id"),
+        F.regexp_extract(file, source_pattern, 1).try_cast("int").alias("source_id"),
+        exported_at.alias("exported_at"),
+        *[F.col(c) for c in EXPORT_COLUMNS],
+    )
+
+
 def rename_export(raw: DataFrame) -> DataFrame:
     """Stage 1: the fifteen export columns under their silver names (one projection).
 
