@@ -23,7 +23,7 @@ from ridelake.plans.trips import MISSING_NUMBER, MISSING_TIME
 QUANTILE_ACCURACY = 10_000
 
 
-def fare_value(gold: DataFrame | None = None) -> Column:
+def fare_value() -> Column:
     """Fare as a double, NULL when missing."""
     return text_number(F.col("ValorPago"), MISSING_NUMBER)
 

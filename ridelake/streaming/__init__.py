@@ -7,6 +7,7 @@ from ridelake.streaming.trips import (
     stream_gold,
     stream_monthly_counts,
     stream_silver,
+    start_trip_streams,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "stream_gold",
     "stream_monthly_counts",
     "stream_silver",
+    "start_trip_streams",
 ]

@@ -89,6 +89,26 @@ def stream_gold(
     return _start(writer, lake.gold_table, checkpoint, available_now)
 
 
+def start_trip_streams(
+    spark: SparkSession,
+    landing: str,
+    lake: Lakehouse,
+    checkpoint_root: str,
+    file_glob: str = "*.parquet",
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start the bronze, silver and gold streams over one landing folder.
+
+    Each layer is its own query with its own checkpoint under
+    ``checkpoint_root``, so each restarts independently and exactly once.
+    """
+    starts = (("bronze", stream_bronze), ("silver", stream_silver), ("gold", stream_gold))
+    return [
+        start(read_landing_stream(spark, landing, file_glob), lake, f"{checkpoint_root}/{layer}", available_now)
+        for layer, start in starts
+    ]
+
+
 def monthly_trip_counts(rows: DataFrame) -> DataFrame:
     """Trips per (year, month) of the parsed request; unparsed requests group as NULL."""
     request = parse_time_text("request_time")

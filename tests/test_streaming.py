@@ -72,3 +72,16 @@ def test_monthly_counts_take_late_rows_into_past_months(spark, landed):
     )
     expected = duck(STREAM_MONTHLY_TRIP_COUNTS_SQL, data_dir("odd"))
     assert rows_of(read_table(spark, table)) == rows_of(expected)
+
+
+def test_all_layer_streams_together(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "s")
+    folder, checkpoints = run_dir(spark, "landing"), run_dir(spark, "ck")
+    for i in range(2):
+        _land_chunk(landed, folder, i)
+        for query in streams.start_trip_streams(spark, folder, lake, checkpoints):
+            query.awaitTermination()
+    bronze = layers.bronze_rows(lake, spark)
+    assert bronze.count() == landed.count() * 2 // CHUNKS
+    assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(bronze)))
+    assert rows_of(layers.silver_rows(lake, spark)) == rows_of(clean_trips(bronze))
