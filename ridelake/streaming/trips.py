@@ -34,10 +34,14 @@ def read_landing_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Stream landed export files matching ``file_glob`` anywhere under ``folder``.
 
     Files may arrive directly in the folder or in per-arrival subfolders.
+    ``max_files_per_trigger`` bounds a micro-batch; ``max_file_age`` (e.g.
+    ``"7d"``) lets the source forget files older than that, which keeps its
+    file log small on a landing folder that lives for years.
     """
     reader = (
         spark.readStream.schema(LANDING_SCHEMA)
@@ -46,6 +50,8 @@ def read_landing_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(folder)
 
 
