@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The exact layout a 19-character time prefix must have to be parsed.
-TIME_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Portuguese weekday names, Sunday first (Spark's dayofweek numbers Sunday as 1).
 WEEKDAYS_PT = ("Domingo", "Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sabado")

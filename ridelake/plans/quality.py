@@ -31,14 +31,15 @@ LATE_AFTER_SECONDS = 90 * 86_400
 TIME_COLUMNS = ("request_time", "begin_trip_time", "dropoff_time")
 
 # Layouts of raw time text, tested in order; the first match names the shape.
+# ``\z`` anchors at the very end (``$`` would also match before a final newline).
 _D = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _T = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 PLACEHOLDER_TIME_TEXT = "1970-01-01 00:00:00 +0000 UTC"
 TIME_SHAPES: list[tuple[str, str]] = [
-    ("utc", f"^{_D} {_T} \\+0000 UTC$"),
-    ("utc_fraction", f"^{_D} {_T}\\.[0-9]{{1,6}} \\+0000 UTC$"),
-    ("offset", f"^{_D} {_T} [+-][0-9]{{4}} [^ ]+$"),
-    ("iso_z", f"^{_D}T{_T}Z$"),
+    ("utc", f"^{_D} {_T} \\+0000 UTC\\z"),
+    ("utc_fraction", f"^{_D} {_T}\\.[0-9]{{1,6}} \\+0000 UTC\\z"),
+    ("offset", f"^{_D} {_T} [+-][0-9]{{4}} [^ ]+\\z"),
+    ("iso_z", f"^{_D}T{_T}Z\\z"),
 ]
 
 

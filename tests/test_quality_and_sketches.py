@@ -136,3 +136,14 @@ def test_late_rows_count_fractions_of_a_second(spark):
     )
     got = {r["rider_id"]: r["lag_days"] for r in quality.late_trip_rows(df).collect()}
     assert got == {2: 90, 4: 364}
+
+
+def test_time_shapes_do_not_accept_a_trailing_newline(spark):
+    from ridelake.plans.quality import time_shape
+
+    # A newline is not the end of the text: the exact "+0000 UTC" layout no longer
+    # matches, and what remains is an offset with a zone name that holds no space.
+    texts = ["2023-01-01 10:00:00 +0000 UTC", "2023-01-01 10:00:00 +0000 UTC\n", "2023-03-11T09:00:00Z\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(time_shape(F.col("t"))).collect()]
+    assert got == ["utc", "offset", "other"]
