@@ -30,7 +30,6 @@ from ridelake.plans.trips import (
     filled_trips,
     gold_record,
     read_landed_trips,
-    typed_record,
     typed_trips,
 )
 from ridelake.session import new_token, run_dir
@@ -227,8 +226,11 @@ def silver_trips_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_trips_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned trips with real types, before text formatting and sentinel fills."""
-    return typed_record(trips_table(spark, data_dir))
+    """Load bronze and the typed silver tables (real types, no sentinels); read them back."""
+    lake = layers.Lakehouse.scratch(spark, "typed")
+    layers.load_bronze(trips_table(spark, data_dir), lake)
+    layers.load_silver_typed(lake, spark)
+    return layers.typed_rows(lake, spark)
 
 
 def gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:

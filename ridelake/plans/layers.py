@@ -33,8 +33,10 @@ from ridelake.plans.trips import (
     LANDING_COLUMNS,
     SILVER_COLUMNS,
     SOURCES,
+    TYPED_COLUMNS,
     clean_trips,
     gold_record,
+    typed_record,
 )
 from ridelake.session import new_token, run_dir
 from ridelake.sinks.tables import (
@@ -79,6 +81,13 @@ class Lakehouse:
     def silver_source(self, source: int) -> str:
         return f"{self.silver}.trips_source_{source}"
 
+    @property
+    def typed_table(self) -> str:
+        return f"{self.silver}.trips_typed"
+
+    def typed_source(self, source: int) -> str:
+        return f"{self.silver}.trips_typed_source_{source}"
+
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "trips", **kwargs) -> Lakehouse:
         """A lakehouse in fresh namespaces under the session's shared folder."""
@@ -170,6 +179,37 @@ def load_silver(lake: Lakehouse, spark: SparkSession, mode: str = "error", load_
     create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
 
 
+def load_silver_typed(lake: Lakehouse, spark: SparkSession, mode: str = "error") -> None:
+    """Optional typed silver: cleaned values with real types and no sentinels, per source.
+
+    For callers who want numbers and timestamps rather than the stored text;
+    same layout as silver (one source-partitioned table, one view per source).
+    """
+    _check_mode(mode)
+    names = [lake.typed_table, *[lake.typed_source(n) for n in lake.sources]]
+    if mode == "error":
+        _refuse_existing(spark, names)
+    typed = typed_record(read_table(spark, lake.bronze_table))
+    write_table(
+        typed,
+        lake.typed_table,
+        "error" if mode == "error" else "replace",
+        lake.table_format,
+        partition_by=["source_id"],
+    )
+    create_source_views(spark, lake.typed_table, lake.typed_source, TYPED_COLUMNS[1:], lake.sources)
+
+
+def typed_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
+    """All typed silver source tables read back, each row led by its ``source_id``."""
+    return union_all(
+        [
+            read_table(spark, lake.typed_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*")
+            for n in lake.sources
+        ]
+    )
+
+
 def gold_frame(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """``UNION ALL`` of the per-source silver tables.
 

@@ -138,6 +138,22 @@ WIDE_COLUMNS: list[str] = [
     "DistanciaPercorridaEmKM",
 ]
 
+# Columns of the typed silver record (real types, no sentinels), led by the source.
+TYPED_COLUMNS: list[str] = [
+    "source_id",
+    "Cidade",
+    "TipoProduto",
+    "StatusCorrida",
+    "request_ts",
+    "wait_minutes",
+    "fare",
+    "DiaViagem",
+    "MesVaigem",
+    "AnoViagem",
+    "DiaDaSemana",
+    "DistanciaPercorridaEmKM",
+]
+
 # Missing-value sentinels written by the fill stage.
 MISSING_TIME = "9999-12-31 00:00:00"
 MISSING_NUMBER = "-1"
