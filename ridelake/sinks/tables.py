@@ -12,10 +12,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.session import new_token
 
 
+# Table formats whose catalogs replace a table atomically (CREATE OR REPLACE).
+ATOMIC_REPLACE_FORMATS = ("delta", "iceberg")
+
+
 class TableExistsError(RuntimeError):
     """Raised when a create would touch a table that already exists."""
 
@@ -78,6 +83,12 @@ def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]
     spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({body})")
 
 
+def table_provider(spark: SparkSession, name: str) -> str:
+    """The table's data source (``parquet``, ``orc``, ``delta``, ...), lower-cased."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Provider'").collect()
+    return rows[0]["data_type"].lower() if rows else ""
+
+
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     rows = spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").collect()
     return {r["key"]: r["value"] for r in rows}
@@ -113,7 +124,8 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
     """
     spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(new)}")
     ns, table = split_name(new)
-    if any(c.isPartition for c in spark.catalog.listColumns(f"{ns}.{table}")):
+    partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{ns}.{table}"))
+    if partitioned and table_provider(spark, new) not in ATOMIC_REPLACE_FORMATS:
         spark.sql(f"MSCK REPAIR TABLE {quote(new)} SYNC PARTITIONS")
     spark.catalog.refreshTable(quote(new))
 
@@ -127,14 +139,24 @@ def replace_table(
 ) -> None:
     """Store ``df`` as ``name``, replacing rows and schema of any table there.
 
-    The new rows go to a staging table in the same namespace.  If that write
-    fails, the staging table (made by this call) is dropped and the old table
-    is untouched.  Otherwise the old table is renamed aside, the staging table
-    takes its name, and the displaced version is dropped.
+    Formats with transactional catalogs (``ATOMIC_REPLACE_FORMATS``) use their
+    own atomic ``CREATE OR REPLACE``.  For plain file tables the new rows go to
+    a staging table in the same namespace.  If that write fails, the staging
+    table (made by this call) is dropped and the old table is untouched.
+    Otherwise the old table is renamed aside, the staging table takes its name,
+    and the displaced version is dropped.
     """
     spark = df.sparkSession
     ns, table = split_name(name)
     ensure_namespace(spark, ns)
+    if fmt.lower() in ATOMIC_REPLACE_FORMATS:
+        writer = df.writeTo(quote(name)).using(fmt)
+        if partition_by:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+        for key, value in (properties or {}).items():
+            writer = writer.tableProperty(key, value)
+        writer.createOrReplace()
+        return
     token = new_token()
     staging = f"{ns}.{table}__staging_{token}"
     try:

@@ -131,3 +131,12 @@ def test_unknown_format_fails_before_touching_anything(spark, ns):
     with pytest.raises((AnalysisException, Exception)):
         create_table(spark.range(3), f"{ns}.d", fmt="no_such_format")
     assert not table_exists(spark, f"{ns}.d")
+
+
+def test_transactional_format_replace_leaves_old_table_when_unavailable(spark, ns):
+    # Delta is not installed here: the atomic replace path must fail cleanly
+    # and leave the existing table as it was.
+    create_table(spark.range(3), f"{ns}.t")
+    with pytest.raises(Exception):
+        replace_table(spark.range(5), f"{ns}.t", fmt="delta")
+    assert _ids(read_table(spark, f"{ns}.t")) == [0, 1, 2]
