@@ -74,3 +74,32 @@ CASES = [
 def test_job_matches_reference_sql(spark, job, reference, folder):
     where = data_dir(folder)
     assert_same_rows(job(spark, where), duck(reference, where))
+
+
+SETTING_SENSITIVE = [
+    (jobs.gold_trips, sql.GOLD_TRIPS_SQL),
+    (jobs.parse_trip_times, sql.PARSE_TRIP_TIMES_SQL),
+    (jobs.wait_minutes, sql.WAIT_MINUTES_SQL),
+    (jobs.weekday_pt_names, sql.WEEKDAY_PT_NAMES_SQL),
+    (jobs.exclude_timestamp, sql.EXCLUDE_TIMESTAMP_SQL),
+    (jobs.late_trip_rows, sql.LATE_TRIP_ROWS_SQL),
+    (jobs.rider_trip_counts, sql.RIDER_TRIP_COUNTS_SQL),
+    (jobs.monthly_spend, sql.MONTHLY_SPEND_SQL),
+    (jobs.stream_monthly_trip_counts, sql.STREAM_MONTHLY_TRIP_COUNTS_SQL),
+]
+
+
+@pytest.fixture
+def ansi_off_in_sao_paulo(spark):
+    old = (spark.conf.get("spark.sql.ansi.enabled"), spark.conf.get("spark.sql.session.timeZone"))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", old[0])
+    spark.conf.set("spark.sql.session.timeZone", old[1])
+
+
+@pytest.mark.parametrize("job, reference", SETTING_SENSITIVE, ids=[j.__name__ for j, _ in SETTING_SENSITIVE])
+def test_results_do_not_depend_on_session_settings(spark, ansi_off_in_sao_paulo, job, reference):
+    where = data_dir("odd")
+    assert_same_rows(job(spark, where), duck(reference, where))
