@@ -2,7 +2,7 @@
 
 Examples::
 
-    spark-submit ridelake_main.py load --landed s3://landing/trip_history/ --mode replace
+    spark-submit run_ridelake.py load --landed s3://landing/trip_history/ --mode replace
     python -m ridelake load --landed /data/trips_data_user*.csv --csv
     python -m ridelake stream --landing /data/landing --checkpoints /shared/ck --once
     python -m ridelake report monthly_spend --output reports.monthly_spend
