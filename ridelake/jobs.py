@@ -45,6 +45,10 @@ from ridelake.sources.files import read_parquet
 from ridelake.streaming import trips as streams
 
 
+# Buckets of the bronze riders table, keyed by rider id.
+RIDER_BUCKETS = (8, ["rider_id"])
+
+
 def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_trips(spark, f"{data_dir}/trip_history.parquet")
 
@@ -79,9 +83,13 @@ def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the rider profile export as a bronze table and read it back."""
+    """Land the rider profile export as a bronze table and read it back.
+
+    The table is bucketed by ``rider_id`` so joins of trips with profiles read
+    it without a shuffle.
+    """
     ns = _scratch_namespace(spark, "bronze")
-    create_table(riders_table(spark, data_dir), f"{ns}.riders")
+    create_table(riders_table(spark, data_dir), f"{ns}.riders", bucket_by=RIDER_BUCKETS)
     return read_table(spark, f"{ns}.riders")
 
 

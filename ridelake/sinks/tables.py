@@ -69,10 +69,14 @@ def _write(
     name: str,
     fmt: str,
     partition_by: Sequence[str] | None,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> None:
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, columns = bucket_by
+        writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
     writer.saveAsTable(quote(name))
 
 
@@ -100,14 +104,20 @@ def create_table(
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
 ) -> None:
-    """Create a managed table from ``df``; an existing table is an error and stays intact."""
+    """Create a managed table from ``df``; an existing table is an error and stays intact.
+
+    ``bucket_by=(n, columns)`` stores rows hashed into ``n`` buckets on
+    ``columns`` (sorted within each bucket), so later joins and aggregations on
+    those columns read the table without shuffling it.
+    """
     spark = df.sparkSession
     ns, _ = split_name(name)
     ensure_namespace(spark, ns)
     if table_exists(spark, name):
         raise TableExistsError(f"table {name} already exists")
-    _write(df, name, fmt, partition_by)
+    _write(df, name, fmt, partition_by, bucket_by)
     set_properties(spark, name, properties or {})
 
 

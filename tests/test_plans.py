@@ -82,3 +82,21 @@ def test_gold_union_reads_each_silver_partition_once(spark):
     plan = plan_of(layers.gold_frame(lake, spark))
     assert plan.count("PartitionFilters: [isnotnull(source_id") == len(lake.sources)
     assert "Exchange" not in plan
+
+
+def test_bucketed_riders_join_without_shuffling_profiles(spark):
+    from ridelake.sinks.tables import create_table, read_table
+
+    lake = layers.Lakehouse.scratch(spark, "plan")
+    name = f"{lake.bronze}.riders"
+    create_table(jobs.riders_table(spark, data_dir("sf0.001")), name, bucket_by=(8, ["rider_id"]))
+    trips = jobs.trips_table(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(quality.rider_trip_counts(trips, read_table(spark, name)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    # One exchange: trips per rider; the bucketed profile side is read in place.
+    assert plan.count("Exchange (") == 1, plan
+    assert "Bucketed: true" in plan
