@@ -45,8 +45,13 @@ from ridelake.sources.files import read_parquet
 from ridelake.streaming import trips as streams
 
 
-# Buckets of the bronze riders table, keyed by rider id.
-RIDER_BUCKETS = (8, ["rider_id"])
+def rider_buckets(spark: SparkSession) -> tuple[int, list[str]]:
+    """Bucketing of the bronze riders table: by rider id, one bucket per shuffle partition.
+
+    Matching the session's shuffle partitions lets the other side of a rider
+    join land in the same partitioning, so neither side is shuffled twice.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions")), ["rider_id"]
 
 
 def trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +94,7 @@ def bronze_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     it without a shuffle.
     """
     ns = _scratch_namespace(spark, "bronze")
-    create_table(riders_table(spark, data_dir), f"{ns}.riders", bucket_by=RIDER_BUCKETS)
+    create_table(riders_table(spark, data_dir), f"{ns}.riders", bucket_by=rider_buckets(spark))
     return read_table(spark, f"{ns}.riders")
 
 
