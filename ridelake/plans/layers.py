@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ridelake.operators.columns import require_columns
 from ridelake.operators.rows import union_all
@@ -43,6 +44,7 @@ from ridelake.sinks.tables import (
     TableExistsError,
     create_view,
     ensure_namespace,
+    quote,
     read_table,
     table_exists,
     table_properties,
@@ -132,10 +134,33 @@ def _is_complete(spark: SparkSession, table: str, load_id: str) -> bool:
     return table_properties(spark, table).get(LOAD_ID_PROPERTY) == load_id
 
 
-def create_source_views(spark: SparkSession, table: str, view_of, columns: list[str], sources) -> None:
+def sources_in(spark: SparkSession, table: str, configured=()) -> list[int]:
+    """Source ids with rows in a source-partitioned table, plus the configured ones.
+
+    Read from the catalog's partition list (metadata only); tables whose
+    partitions the catalog does not track, such as stream-written ones, fall
+    back to the distinct partition values, which Spark takes from file paths.
+    """
+    found: set[int] = set(configured)
+    try:
+        values = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
+    except AnalysisException:
+        values = []
+    if not values:
+        values = [str(r[0]) for r in read_table(spark, table).select("source_id").distinct().collect()]
+    for value in values:
+        if value.lstrip("-").isdigit():
+            found.add(int(value))
+    return sorted(found)
+
+
+def create_source_views(spark: SparkSession, table: str, view_of, columns: list[str], configured=()) -> list[int]:
+    """A view per source (configured or present) selecting that source's partition."""
+    sources = sources_in(spark, table, configured)
     cols = ", ".join(f"`{c}`" for c in columns)
     for n in sources:
         create_view(spark, view_of(n), f"SELECT {cols} FROM {table} WHERE source_id = {int(n)}", replace=True)
+    return sources
 
 
 def load_bronze(landed: DataFrame, lake: Lakehouse, mode: str = "error", load_id: str | None = None) -> None:
@@ -202,20 +227,19 @@ def load_silver_typed(lake: Lakehouse, spark: SparkSession, mode: str = "error")
 
 def typed_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """All typed silver source tables read back, each row led by its ``source_id``."""
+    sources = create_source_views(spark, lake.typed_table, lake.typed_source, TYPED_COLUMNS[1:], lake.sources)
     return union_all(
-        [
-            read_table(spark, lake.typed_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*")
-            for n in lake.sources
-        ]
+        [read_table(spark, lake.typed_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*") for n in sources]
     )
 
 
 def gold_frame(lake: Lakehouse, spark: SparkSession) -> DataFrame:
-    """``UNION ALL`` of the per-source silver tables.
+    """``UNION ALL`` of the per-source silver tables (every source present, none left out).
 
     Each branch scans only its own partition, so the union reads silver once.
     """
-    return union_all([gold_record(read_table(spark, lake.silver_source(n))) for n in lake.sources])
+    sources = create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
+    return union_all([gold_record(read_table(spark, lake.silver_source(n))) for n in sources])
 
 
 def load_gold(lake: Lakehouse, spark: SparkSession) -> None:
@@ -258,16 +282,15 @@ def run_trip_load(
 
 def bronze_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """All bronze source tables read back and concatenated."""
-    return union_all([read_table(spark, lake.bronze_source(n)) for n in lake.sources])
+    sources = create_source_views(spark, lake.bronze_table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
+    return union_all([read_table(spark, lake.bronze_source(n)) for n in sources])
 
 
 def silver_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """All silver source tables read back, each row led by its ``source_id``."""
+    sources = create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
     return union_all(
-        [
-            read_table(spark, lake.silver_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*")
-            for n in lake.sources
-        ]
+        [read_table(spark, lake.silver_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*") for n in sources]
     )
 
 

@@ -146,3 +146,15 @@ def test_products_job_promotes_then_filters_and_reruns(spark):
     stamp = F.lit("2005-07-01 00:00:00").cast("timestamp_ntz")
     expected = catalog.where(F.col("modified_date").isNotNull() & (F.col("modified_date") != stamp))
     assert first == rows_of(expected)
+
+
+def test_rows_of_an_unconfigured_source_are_never_left_out(spark, landed):
+    # A made-up sixth landing source: its rows must reach every layer and gold.
+    extra = landed.where("source_id = 2").limit(7).withColumn("source_id", F.lit(7).cast("int"))
+    with_extra = landed.unionByName(extra)
+    lake = layers.Lakehouse.scratch(spark, "t")
+    gold = layers.run_trip_load(with_extra, lake)
+    assert gold.count() == with_extra.count()
+    assert read_table(spark, lake.bronze_source(7)).count() == 7
+    assert read_table(spark, lake.silver_source(7)).count() == 7
+    assert rows_of(layers.bronze_rows(lake, spark)) == rows_of(with_extra.select(*LANDING_COLUMNS))
