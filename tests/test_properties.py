@@ -112,3 +112,28 @@ def test_wide_stage_has_no_nulls_in_filled_columns(spark, generated):
     ]
     for r in wide:
         assert all(r[c] is not None for c in filled)
+
+
+LATIN = "abcdefghijklmnopqrstuvwxyzáàâãäçéèêëíìîïñóòôõöúùûü"
+spellings = st.text(alphabet=st.sampled_from(list(LATIN) + [" "]), min_size=1, max_size=20)
+
+
+@SLOW
+@given(st.lists(spellings, min_size=1, max_size=30))
+def test_city_key_ignores_case_accents_form_and_outer_spaces(spark, names):
+    import unicodedata
+
+    from ridelake.functions.text import spelling_key
+
+    variants = []
+    for i, name in enumerate(names):
+        for form in (name, name.upper(), unicodedata.normalize("NFD", name), f"  {name} "):
+            variants.append((i, form))
+    df = spark.createDataFrame(variants, "i int, city string")
+    keys = {}
+    for r in df.select("i", spelling_key("city").alias("k")).collect():
+        keys.setdefault(r["i"], set()).add(r["k"])
+    for i, found in keys.items():
+        assert len(found) == 1, (names[i], found)
+        key = found.pop()
+        assert key == key.strip() and "  " not in key and key == key.lower()
