@@ -29,3 +29,30 @@ def test_load_then_report(spark, capsys):
     counts = read_table(spark, f"{prefix}_g.weekday")
     assert sum(r["trips"] for r in counts.collect()) == gold.count()
     assert "gold table" in capsys.readouterr().out
+
+
+def test_stream_once_and_products(spark):
+    from ridelake import jobs
+    from ridelake.plans.layers import Lakehouse, bronze_rows
+    from ridelake.sinks.tables import create_table
+
+    prefix = f"cli_{new_token()}"
+    root = run_dir(spark, "cli")
+    for layer in ("b", "s", "g"):
+        ensure_namespace(spark, f"{prefix}_{layer}", f"{root}/{layer}.db")
+    names = ["--bronze", f"{prefix}_b", "--silver", f"{prefix}_s", "--gold", f"{prefix}_g"]
+    landing = f"{root}/landing"
+    trips = jobs.trips_table(spark, data_dir("sf0.001"))
+    trips.write.parquet(f"{landing}/batch_000")
+
+    args = ["stream", "--landing", landing, "--checkpoints", f"{root}/ck", "--once", *names]
+    assert main(args, spark=spark) == 0
+    lake = Lakehouse(bronze=f"{prefix}_b", silver=f"{prefix}_s", gold=f"{prefix}_g")
+    assert rows_of(bronze_rows(lake, spark)) == rows_of(trips)
+    assert read_table(spark, f"{prefix}_g.trips").count() == trips.count()
+    assert main(args, spark=spark) == 0  # nothing new landed: nothing is appended twice
+    assert read_table(spark, f"{prefix}_g.trips").count() == trips.count()
+
+    create_table(jobs.catalog_table(spark, data_dir("sf0.001")), f"{prefix}_b.products_test")
+    assert main(["products", *names], spark=spark) == 0
+    assert read_table(spark, f"{prefix}_s.products_transform").count() > 0
