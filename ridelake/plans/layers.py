@@ -52,6 +52,8 @@ from ridelake.sinks.tables import (
 )
 
 LOAD_ID_PROPERTY = "ridelake.load_id"
+# Columns rows are clustered by inside each written file (request year, day of year).
+DATE_CLUSTERING = ("AnoViagem", "DiaViagem")
 WRITE_MODES = ("error", "replace", "resume")
 
 
@@ -193,8 +195,12 @@ def load_silver(lake: Lakehouse, spark: SparkSession, mode: str = "error", load_
     bronze = read_table(spark, lake.bronze_table)
     if load_id is None:
         load_id = table_properties(spark, lake.bronze_table).get(LOAD_ID_PROPERTY, "")
+    # The partitioned write sorts each task's rows by source_id anyway; adding the
+    # request date to that local sort (no shuffle) clusters rows by date inside
+    # each file, so date filters skip row groups by their min/max statistics.
+    silver = clean_trips(bronze).sortWithinPartitions("source_id", *DATE_CLUSTERING)
     write_table(
-        clean_trips(bronze),
+        silver,
         lake.silver_table,
         "error" if mode == "error" else "replace",
         lake.table_format,
@@ -243,9 +249,14 @@ def gold_frame(lake: Lakehouse, spark: SparkSession) -> DataFrame:
 
 
 def load_gold(lake: Lakehouse, spark: SparkSession) -> None:
-    """Replace the gold table whole with the union of all silver sources."""
+    """Replace the gold table whole with the union of all silver sources.
+
+    Rows are sorted by request date within each task (a local sort, no
+    shuffle) so the files carry tight date statistics for filtered reads.
+    """
     lake.ensure_namespaces(spark)
-    write_table(gold_frame(lake, spark), lake.gold_table, "replace", lake.table_format)
+    gold = gold_frame(lake, spark).sortWithinPartitions(*DATE_CLUSTERING)
+    write_table(gold, lake.gold_table, "replace", lake.table_format)
 
 
 def run_trip_load(

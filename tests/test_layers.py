@@ -158,3 +158,20 @@ def test_rows_of_an_unconfigured_source_are_never_left_out(spark, landed):
     assert read_table(spark, lake.bronze_source(7)).count() == 7
     assert read_table(spark, lake.silver_source(7)).count() == 7
     assert rows_of(layers.bronze_rows(lake, spark)) == rows_of(with_extra.select(*LANDING_COLUMNS))
+
+
+def test_written_files_are_clustered_by_request_date(spark, landed):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    lake = layers.Lakehouse.scratch(spark, "t")
+    layers.run_trip_load(landed, lake)
+    for table in (lake.gold_table, lake.silver_table):
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+        files = glob.glob(location.removeprefix("file:") + "/**/*.parquet", recursive=True)
+        assert files
+        for path in files:
+            data = pq.read_table(path, columns=["AnoViagem", "DiaViagem"]).to_pylist()
+            keys = [(r["AnoViagem"] is not None, r["AnoViagem"] or 0, r["DiaViagem"] or 0) for r in data]
+            assert keys == sorted(keys), path
