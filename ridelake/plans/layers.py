@@ -157,11 +157,15 @@ def sources_in(spark: SparkSession, table: str, configured=()) -> list[int]:
 
 
 def create_source_views(spark: SparkSession, table: str, view_of, columns: list[str], configured=()) -> list[int]:
-    """A view per source (configured or present) selecting that source's partition."""
+    """A view per source (configured or present) selecting that source's partition.
+
+    Existing views are kept: they name the table, not its files, so they stay
+    valid when the table is replaced.
+    """
     sources = sources_in(spark, table, configured)
     cols = ", ".join(f"`{c}`" for c in columns)
     for n in sources:
-        create_view(spark, view_of(n), f"SELECT {cols} FROM {table} WHERE source_id = {int(n)}", replace=True)
+        create_view(spark, view_of(n), f"SELECT {cols} FROM {table} WHERE source_id = {int(n)}", if_missing=True)
     return sources
 
 

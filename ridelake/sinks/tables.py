@@ -235,7 +235,16 @@ def rename_table(spark: SparkSession, old: str, new: str) -> None:
     _rename(spark, old, new)
 
 
-def create_view(spark: SparkSession, name: str, query: str, replace: bool = False) -> None:
-    """Persist a SQL view in the catalog (used for per-source table names)."""
-    verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
+def create_view(spark: SparkSession, name: str, query: str, replace: bool = False, if_missing: bool = False) -> None:
+    """Persist a SQL view in the catalog (used for per-source table names).
+
+    Views resolve their tables by name when read, so a view keeps working after
+    the table it selects from is replaced.
+    """
+    if replace:
+        verb = "CREATE OR REPLACE VIEW"
+    elif if_missing:
+        verb = "CREATE VIEW IF NOT EXISTS"
+    else:
+        verb = "CREATE VIEW"
     spark.sql(f"{verb} {quote(name)} AS {query}")
