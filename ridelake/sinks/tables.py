@@ -130,7 +130,9 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
 
     Some catalogs move a managed table's folder on rename but keep the old
     partition locations; re-syncing partitions from the new folder fixes that
-    (a listing of partition folders, not a data scan).
+    (a listing of partition folders, not a data scan).  It is needed on every
+    rename, including the displaced table of a swap: otherwise dropping that
+    table would delete partition folders the new table now occupies.
     """
     spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(new)}")
     ns, table = split_name(new)
