@@ -140,3 +140,16 @@ def test_transactional_format_replace_leaves_old_table_when_unavailable(spark, n
     with pytest.raises(Exception):
         replace_table(spark.range(5), f"{ns}.t", fmt="delta")
     assert _ids(read_table(spark, f"{ns}.t")) == [0, 1, 2]
+
+
+def test_failed_replace_of_partitioned_table_keeps_it(spark, ns):
+    df = spark.range(9).withColumn("part", (F.col("id") % 3).cast("int"))
+    replace_table(df, f"{ns}.pp", partition_by=["part"])
+    failing = df.select(F.raise_error(F.lit("boom")).cast("long").alias("id"), "part")
+    with pytest.raises(Exception):
+        replace_table(failing, f"{ns}.pp", partition_by=["part"])
+    back = read_table(spark, f"{ns}.pp")
+    assert _ids(back) == list(range(9))
+    assert back.where("part = 2").count() == 3
+    replace_table(df.where("id >= 6"), f"{ns}.pp", partition_by=["part"])
+    assert _ids(read_table(spark, f"{ns}.pp")) == [6, 7, 8]
