@@ -165,7 +165,7 @@ def create_source_views(spark: SparkSession, table: str, view_of, columns: list[
     sources = sources_in(spark, table, configured)
     cols = ", ".join(f"`{c}`" for c in columns)
     for n in sources:
-        create_view(spark, view_of(n), f"SELECT {cols} FROM {table} WHERE source_id = {int(n)}", if_missing=True)
+        create_view(spark, view_of(n), f"SELECT {cols} FROM {quote(table)} WHERE source_id = {int(n)}", if_missing=True)
     return sources
 
 
