@@ -85,3 +85,21 @@ def test_all_layer_streams_together(spark, landed):
     assert bronze.count() == landed.count() * 2 // CHUNKS
     assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(bronze)))
     assert rows_of(layers.silver_rows(lake, spark)) == rows_of(clean_trips(bronze))
+
+
+def test_batch_failing_mid_write_then_restart_is_exactly_once(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "s")
+    folder, checkpoint = run_dir(spark, "landing"), run_dir(spark, "ck")
+    landed.repartition(4).write.parquet(f"{folder}/batch_000")
+
+    # Tasks reading source 4 fail, as if their executor were lost mid-batch;
+    # tasks of the other sources may already have written files.
+    stream = streams.read_landing_stream(spark, folder)
+    crashing = stream.where(
+        F.coalesce(F.when(F.col("source_id") == 4, F.raise_error(F.lit("executor lost"))).cast("boolean"), F.lit(True))
+    )
+    with pytest.raises(Exception):
+        streams.stream_bronze(crashing, lake, checkpoint).awaitTermination()
+
+    streams.stream_bronze(streams.read_landing_stream(spark, folder), lake, checkpoint).awaitTermination()
+    assert rows_of(layers.bronze_rows(lake, spark)) == rows_of(landed)
