@@ -175,3 +175,16 @@ def test_written_files_are_clustered_by_request_date(spark, landed):
             data = pq.read_table(path, columns=["AnoViagem", "DiaViagem"]).to_pylist()
             keys = [(r["AnoViagem"] is not None, r["AnoViagem"] or 0, r["DiaViagem"] or 0) for r in data]
             assert keys == sorted(keys), path
+
+
+@pytest.mark.parametrize("mode", ["error", "replace", "resume"])
+def test_load_failing_mid_write_can_be_rerun(spark, landed, mode):
+    lake = layers.Lakehouse.scratch(spark, "t")
+    # Tasks holding source 4 fail part-way, as if their executor were lost.
+    crashing = landed.where(
+        F.coalesce(F.when(F.col("source_id") == 4, F.raise_error(F.lit("executor lost"))).cast("boolean"), F.lit(True))
+    )
+    with pytest.raises(Exception):
+        layers.run_trip_load(crashing, lake, mode=mode, load_id="first")
+    gold = layers.run_trip_load(landed, lake, mode=mode, load_id="second")
+    assert rows_of(gold) == rows_of(gold_record(clean_trips(landed)))
