@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from ridelake.functions.numbers import text_number
 from ridelake.plans.trips import MISSING_NUMBER, MISSING_TIME
 
-# Accuracy of percentile sketches: rank error at most 1/10,000 of the group.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of percentile sketches: rank error at most 1/1,000 of the group, ten times
+# inside a 1% tolerance, with per-group sketches (shipped by every task) kept small.
+QUANTILE_ACCURACY = 1_000
 
 
 def fare_value() -> Column:
