@@ -186,6 +186,7 @@ def load_bronze(landed: DataFrame, lake: Lakehouse, mode: str = "error", load_id
         lake.table_format,
         partition_by=["source_id"],
         properties=props,
+        run_id=props[LOAD_ID_PROPERTY],
     )
     create_source_views(spark, lake.bronze_table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
 
@@ -210,6 +211,7 @@ def load_silver(lake: Lakehouse, spark: SparkSession, mode: str = "error", load_
         lake.table_format,
         partition_by=["source_id"],
         properties={LOAD_ID_PROPERTY: load_id},
+        run_id=load_id or None,
     )
     create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
 
@@ -252,7 +254,7 @@ def gold_frame(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     return union_all([gold_record(read_table(spark, lake.silver_source(n))) for n in sources])
 
 
-def load_gold(lake: Lakehouse, spark: SparkSession) -> None:
+def load_gold(lake: Lakehouse, spark: SparkSession, load_id: str | None = None) -> None:
     """Replace the gold table whole with the union of all silver sources.
 
     Rows are sorted by request date within each task (a local sort, no
@@ -260,7 +262,7 @@ def load_gold(lake: Lakehouse, spark: SparkSession) -> None:
     """
     lake.ensure_namespaces(spark)
     gold = gold_frame(lake, spark).sortWithinPartitions(*DATE_CLUSTERING)
-    write_table(gold, lake.gold_table, "replace", lake.table_format)
+    write_table(gold, lake.gold_table, "replace", lake.table_format, run_id=load_id)
 
 
 def run_trip_load(
@@ -291,7 +293,7 @@ def run_trip_load(
         load_silver(lake, spark, mode if mode == "error" else "replace", load_id)
     else:
         create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
-    load_gold(lake, spark)
+    load_gold(lake, spark, load_id)
     return read_table(spark, lake.gold_table)
 
 

@@ -9,6 +9,7 @@ is two catalog renames; it assumes one writer per table at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +149,7 @@ def replace_table(
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
+    run_id: str | None = None,
 ) -> None:
     """Store ``df`` as ``name``, replacing rows and schema of any table there.
 
@@ -157,6 +159,11 @@ def replace_table(
     table (made by this call) is dropped and the old table is untouched.
     Otherwise the old table is renamed aside, the staging table takes its name,
     and the displaced version is dropped.
+
+    ``run_id`` names the staging and displaced tables after a run (a load id)
+    instead of a fresh token, so a run resumed after a hard stop finds what its
+    own interrupted attempt left: a partial staging table is dropped, and a
+    table left renamed aside mid-swap is first put back under its name.
     """
     spark = df.sparkSession
     ns, table = split_name(name)
@@ -169,8 +176,11 @@ def replace_table(
             writer = writer.tableProperty(key, value)
         writer.createOrReplace()
         return
-    token = new_token()
+    token = _identifier(run_id) if run_id else new_token()
     staging = f"{ns}.{table}__staging_{token}"
+    displaced = f"{ns}.{table}__replaced_{token}"
+    if run_id:
+        _recover_interrupted_swap(spark, name, staging, displaced)
     try:
         _write(df, staging, fmt, partition_by)
         set_properties(spark, staging, properties or {})
@@ -180,7 +190,6 @@ def replace_table(
     if not table_exists(spark, name):
         _rename(spark, staging, name)
         return
-    displaced = f"{ns}.{table}__replaced_{token}"
     _rename(spark, name, displaced)
     try:
         _rename(spark, staging, name)
@@ -191,6 +200,20 @@ def replace_table(
     _drop_if_exists(spark, displaced)
 
 
+def _identifier(text: str) -> str:
+    return re.sub(r"[^0-9A-Za-z_]", "_", text)
+
+
+def _recover_interrupted_swap(spark: SparkSession, name: str, staging: str, displaced: str) -> None:
+    """Undo what an interrupted attempt of the same run left behind."""
+    if table_exists(spark, displaced):
+        if table_exists(spark, name):
+            _drop_if_exists(spark, displaced)
+        else:
+            _rename(spark, displaced, name)
+    _drop_if_exists(spark, staging)
+
+
 def overwrite_table(
     df: DataFrame,
     name: str,
@@ -210,12 +233,13 @@ def write_table(
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
+    run_id: str | None = None,
 ) -> None:
     """Create (``mode="error"``) or replace (``mode="replace"``) a table."""
     if mode == "error":
         create_table(df, name, fmt, partition_by, properties)
     elif mode == "replace":
-        replace_table(df, name, fmt, partition_by, properties)
+        replace_table(df, name, fmt, partition_by, properties, run_id)
     else:
         raise ValueError(f"unknown write mode {mode!r}; use 'error' or 'replace'")
 

@@ -188,3 +188,22 @@ def test_load_failing_mid_write_can_be_rerun(spark, landed, mode):
         layers.run_trip_load(crashing, lake, mode=mode, load_id="first")
     gold = layers.run_trip_load(landed, lake, mode=mode, load_id="second")
     assert rows_of(gold) == rows_of(gold_record(clean_trips(landed)))
+
+
+@pytest.mark.parametrize("left", ["partial_staging", "renamed_aside"])
+def test_resume_clears_what_a_hard_stop_left(spark, landed, left):
+    lake = layers.Lakehouse.scratch(spark, "t")
+    load_id = "load_2024_06_01"
+    layers.run_trip_load(landed.where("source_id <= 3"), lake, mode="replace", load_id="earlier")
+    # Leftovers as a killed driver would leave them mid-replace of silver.
+    staging = f"{lake.silver}.trips__staging_{load_id}"
+    clean_trips(landed.limit(11)).write.partitionBy("source_id").saveAsTable(staging)
+    if left == "renamed_aside":
+        spark.sql(f"ALTER TABLE {lake.silver_table} RENAME TO {lake.silver}.trips__replaced_{load_id}")
+        spark.sql(f"MSCK REPAIR TABLE {lake.silver}.trips__replaced_{load_id} SYNC PARTITIONS")
+
+    layers.run_trip_load(landed, lake, mode="resume", load_id=load_id)
+    names = {t.name for t in spark.catalog.listTables(lake.silver) if not t.isTemporary}
+    assert not [n for n in names if "__" in n]
+    assert rows_of(layers.silver_rows(lake, spark)) == rows_of(clean_trips(landed))
+    assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(landed)))
