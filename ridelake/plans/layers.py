@@ -15,8 +15,10 @@ rebuilds every layer.  ``"resume"`` keeps a layer whose table was completed for
 the same load id and rebuilds the rest, so a load stopped part-way can be
 restarted without lost or doubled rows.  Tables only appear under their final
 name once fully written (see :func:`ridelake.sinks.tables.replace_table`), so a
-half-written table is never mistaken for a complete one.  Gold is always
-replaced whole.
+half-written table is never mistaken for a complete one; staging tables are named
+after the load id, so the resumed load also clears the partial staging table (or
+restores a table left renamed aside) that its interrupted attempt left.  Gold is
+always replaced whole.
 """
 
 from __future__ import annotations
