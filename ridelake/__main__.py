@@ -6,6 +6,7 @@ Examples::
     python -m ridelake load --landed /data/trips_data_user*.csv --csv
     python -m ridelake stream --landing /data/landing --checkpoints /shared/ck --once
     python -m ridelake report monthly_spend --output reports.monthly_spend
+    python -m ridelake check --bronze bronze --silver silver --gold gold
     python -m ridelake products --bronze bronze --silver silver
 """
 
@@ -70,6 +71,9 @@ def parser() -> argparse.ArgumentParser:
     report.add_argument("--output", required=True, help="namespace.table to replace with the report")
     _add_lake_options(report)
 
+    check = sub.add_parser("check", help="reconcile bronze, silver and gold row counts; exit 1 on a mismatch")
+    _add_lake_options(check)
+
     prod = sub.add_parser("products", help="promote products_test and store products_transform")
     prod.add_argument("--stamp-column", default="modified_date")
     _add_lake_options(prod)
@@ -95,6 +99,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         gold = read_table(spark, lake.gold_table)
         replace_table(REPORTS[args.name](gold), args.output, lake.table_format)
         print(f"report {args.name} stored as {args.output}")
+    elif args.command == "check":
+        problems = layers.check_load(lake, spark)
+        for problem in problems:
+            print(problem)
+        if problems:
+            return 1
+        print("load is consistent")
     elif args.command == "products":
         kept = products.silver_products(spark, lake.bronze, lake.silver, args.stamp_column, table_format=lake.table_format)
         print(f"{lake.silver}.products_transform: {kept.count()} rows")

@@ -323,3 +323,21 @@ def layer_row_counts(lake: Lakehouse, spark: SparkSession) -> DataFrame:
         F.coalesce("bronze_rows", F.lit(0)).cast("long").alias("bronze_rows"),
         F.coalesce("silver_rows", F.lit(0)).cast("long").alias("silver_rows"),
     )
+
+
+def check_load(lake: Lakehouse, spark: SparkSession) -> list[str]:
+    """Problems found when reconciling a finished load; empty when it is consistent.
+
+    Bronze and silver must hold the same rows per source (cleaning keeps every
+    row) and gold as many rows as silver.  Counts come from two small
+    aggregations and one count; nothing is collected but per-source totals.
+    """
+    problems = [
+        f"source {r['source_id']}: bronze has {r['bronze_rows']} rows, silver {r['silver_rows']}"
+        for r in layer_row_counts(lake, spark).where("bronze_rows <> silver_rows").collect()
+    ]
+    silver_total = read_table(spark, lake.silver_table).count()
+    gold_total = read_table(spark, lake.gold_table).count()
+    if gold_total != silver_total:
+        problems.append(f"gold has {gold_total} rows, silver {silver_total}")
+    return problems
