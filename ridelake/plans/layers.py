@@ -69,6 +69,10 @@ class Lakehouse:
     table_format: str = "parquet"
     sources: tuple[int, ...] = field(default=SOURCES)
 
+    def __post_init__(self) -> None:
+        if len({self.bronze, self.silver, self.gold}) != 3:
+            raise ValueError("bronze, silver and gold need three distinct namespaces (each holds a 'trips' table)")
+
     @property
     def bronze_table(self) -> str:
         return f"{self.bronze}.trips"

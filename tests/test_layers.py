@@ -207,3 +207,8 @@ def test_resume_clears_what_a_hard_stop_left(spark, landed, left):
     assert not [n for n in names if "__" in n]
     assert rows_of(layers.silver_rows(lake, spark)) == rows_of(clean_trips(landed))
     assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(landed)))
+
+
+def test_layers_need_distinct_namespaces():
+    with pytest.raises(ValueError):
+        layers.Lakehouse(bronze="lake", silver="lake", gold="gold")
