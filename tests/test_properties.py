@@ -137,3 +137,35 @@ def test_city_key_ignores_case_accents_form_and_outer_spaces(spark, names):
         assert len(found) == 1, (names[i], found)
         key = found.pop()
         assert key == key.strip() and "  " not in key and key == key.lower()
+
+
+dedup_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", None]),
+        st.sampled_from([1, 2, None]),
+        st.integers(0, 3),
+        st.one_of(st.none(), st.sampled_from([-1.0, 0.0, 2.5, 7.0])),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SLOW
+@given(dedup_rows)
+def test_keep_latest_matches_brute_force(spark, rows):
+    from ridelake.operators.rows import keep_latest
+
+    df = spark.createDataFrame(rows, "k1 string, k2 int, at int, fare double")
+    got = [tuple(r) for r in keep_latest(df, ["k1", "k2"], ["at", "fare"]).collect()]
+    best = {}
+    for k1, k2, at, fare in rows:
+        rank = (at, fare is not None, fare if fare is not None else 0.0)
+        if (k1, k2) not in best or rank > best[(k1, k2)][0]:
+            best[(k1, k2)] = (rank, (k1, k2, at, fare))
+    want = [v[1] for v in best.values()]
+
+    def order(t):
+        return tuple((x is None, x if x is not None else 0) for x in t)
+
+    assert sorted(got, key=order) == sorted(want, key=order)
