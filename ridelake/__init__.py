@@ -15,6 +15,7 @@ Subpackages:
 - ``plans``: the trip cleaning spec, layer jobs, quality checks and reports.
 - ``streaming``: incremental versions of the layer loads.
 - ``jobs``: runnable jobs that take ``(spark, data_dir)``.
+- ``__main__``: the command line (``python -m ridelake load|stream|report|check|products``).
 """
 
 __version__ = "0.1.0"
