@@ -6,10 +6,15 @@ page or piece, with digests that make results comparable without carrying their
 
 from __future__ import annotations
 
+import os
+
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import exact_dedup, secrets
+from ridelake.llm import exact_dedup, packing, secrets, simhash, tokens
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +25,21 @@ def _count_of(kind: str) -> Column:
     return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
 
 
+def _tokenizer() -> str:
+    return tokens.tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and its group of near-duplicates."""
+    groups = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of documents by token count, with totals for every context limit."""
+    return tokens.token_lengths(_table(spark, data_dir, "documents"), _tokenizer(), extra_tokens=1)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, and every text's digest."""
     docs = _table(spark, data_dir, "documents")
@@ -27,6 +47,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(docs).join(digests, "doc_id", "left")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer(), END_ID).drop("ids")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, their places, and how many look live."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents"))
