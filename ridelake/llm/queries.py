@@ -11,7 +11,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import exact_dedup, packing, secrets, simhash, tokens
+from ridelake.llm import decontamination, exact_dedup, packing, secrets, simhash, tokens
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -52,6 +52,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), _tokenizer(), END_ID).drop("ids")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document, and whether they make it unfit for training."""
+    hits = decontamination.benchmark_hits(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+    return hits.select(
+        "doc_id",
+        "n_words",
+        decontamination.hit_words().alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+    ).withColumn("contaminated", decontamination.is_contaminated())
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, their places, and how many look live."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents"))
