@@ -11,7 +11,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import decontamination, exact_dedup, packing, secrets, simhash, tokens
+from ridelake.llm import decontamination, exact_dedup, packing, secrets, simhash, tokens, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -35,6 +35,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all documents, whose labels no model sees."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw the labels of four fifths."""
+    docs, seen = _table(spark, data_dir, "documents"), ~held_out(F.col("doc_id"))
+    model = toxicity.train(docs.where(seen), _table(spark, data_dir, "labels").where(seen))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of documents by token count, with totals for every context limit."""
     return tokens.token_lengths(_table(spark, data_dir, "documents"), _tokenizer(), extra_tokens=1)
