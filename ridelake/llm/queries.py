@@ -11,7 +11,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import decontamination, exact_dedup, packing, secrets, simhash, tokens, toxicity
+from ridelake.llm import decontamination, exact_dedup, packing, repeated_passages, secrets, simhash, tokens, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -69,6 +69,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), _tokenizer(), END_ID).drop("ids")
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and the digest of what remains."""
+    found = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document, and whether they make it unfit for training."""
     hits = decontamination.benchmark_hits(
