@@ -112,7 +112,7 @@ def pack(
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         encoder = TokenEncoder(tokenizer)
         for batch in batches:
-            texts = encoder.encode(batch.column(1).to_pylist())
+            texts = encoder.encode(batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), texts, strict=True):
                 ids = np.append(ids, np.array([end_id], "<u4"))
                 for start in range(0, len(ids), window):

@@ -11,13 +11,14 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import decontamination, exact_dedup, packing, repeated_passages, secrets, simhash, tokens, toxicity
+from ridelake.llm import decontamination, exact_dedup, main_text, packing, repeated_passages, secrets, simhash, tokens, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 
-def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, whole."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -25,13 +26,14 @@ def _count_of(kind: str) -> Column:
     return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
 
 
-def _tokenizer() -> str:
+def tokenizer() -> str:
+    """The tokenizer that counts and packs tokens, from the folder that TOKENIZER_DIR names."""
     return tokens.tokenizer_json(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and its group of near-duplicates."""
-    groups = simhash.near_duplicates(_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -42,8 +44,8 @@ def held_out(doc_id: Column) -> Column:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that saw the labels of four fifths."""
-    docs, seen = _table(spark, data_dir, "documents"), ~held_out(F.col("doc_id"))
-    model = toxicity.train(docs.where(seen), _table(spark, data_dir, "labels").where(seen))
+    docs, seen = table(spark, data_dir, "documents"), ~held_out(F.col("doc_id"))
+    model = toxicity.train(docs.where(seen), table(spark, data_dir, "labels").where(seen))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id",
         F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
@@ -52,26 +54,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = main_text.extract_main_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of documents by token count, with totals for every context limit."""
-    return tokens.token_lengths(_table(spark, data_dir, "documents"), _tokenizer(), extra_tokens=1)
+    return tokens.token_lengths(table(spark, data_dir, "documents"), tokenizer(), extra_tokens=1)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts, and every text's digest."""
-    docs = _table(spark, data_dir, "documents")
+    docs = table(spark, data_dir, "documents")
     digests = docs.groupBy("doc_id").agg(F.min(exact_dedup.text_digest(F.col("text"))).alias("text_sha256"))
     return exact_dedup.exact_duplicates(docs).join(digests, "doc_id", "left")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
-    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer(), END_ID).drop("ids")
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer(), END_ID).drop("ids")
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and the digest of what remains."""
-    found = repeated_passages.remove_repeated(_table(spark, data_dir, "documents"))
+    found = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
         "n_bytes",
@@ -84,7 +92,7 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document, and whether they make it unfit for training."""
     hits = decontamination.benchmark_hits(
-        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
     )
     return hits.select(
         "doc_id",
@@ -97,7 +105,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, their places, and how many look live."""
-    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    found = secrets.find_secrets(table(spark, data_dir, "documents"))
     counts = [_count_of(kind).alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
     return found.select(
         "doc_id",

@@ -12,9 +12,12 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 from tokenizers import Tokenizer
 
+from ridelake.llm.common import saved
+
 #: Distinct words whose ids a worker remembers before it starts dropping unused ones.
-REMEMBERED_WORDS = 400_000
-WORDS_PER_CALL = 1000
+REMEMBERED_WORDS = 600_000
+WORDS_PER_TEXT = 50
+TEXTS_AT_ONCE = 32
 LENGTHS_PER_BLOCK = 1024
 
 
@@ -28,49 +31,74 @@ class TokenEncoder:
     """Encodes texts; ids are those of the tokenizer on the whole text.
 
     Tokenizers that drop white space see a text as a row of separate words, so each
-    distinct word is encoded once and its ids are reused.  Others get whole texts.
+    distinct word is encoded once and its ids are reused.  Where they also ignore case and
+    set punctuation apart, so do words that differ in no more than that.  Others get
+    whole texts.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        ids = [self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "b", "a b", " a\n\n b ")]
-        self.by_word = ids[0] + ids[1] == ids[2] == ids[3]
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
+        a, b, comma = self._whole("ab"), self._whole("b"), self._whole(",")
+        marks = [mark for mark in "~^|" if len(self._whole(mark)) == 1]
+        self.by_word = bool(marks) and all(self._whole(text) == a + b for text in ("ab b", " ab\n\n b "))
+        self.folds = self._whole("Ab, B") == a + comma + b
+        self.mark = marks[0] if marks else ""
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Many words at a time, parted by a mark of one id that none of them holds."""
+        mark = self.mark.encode()
+        plain = [word for word in words if mark not in word]
+        groups = [plain[at : at + WORDS_PER_TEXT] for at in range(0, len(plain), WORDS_PER_TEXT)]
+        texts = [(b" %b " % mark).join(group).decode() for group in groups]
+        between = self._whole(self.mark)[0]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, "<u4")
+            ends = [-4, *(4 * np.flatnonzero(ids == between)).tolist(), 4 * len(ids)]
+            ids = ids.tobytes()
+            self.words.update((w, ids[a + 4 : b]) for w, a, b in zip(group, ends, ends[1:], strict=False))
+        for word in words:
+            if mark in word:
+                self.words[word] = np.array(self._whole(word.decode()), "<u4").tobytes()
+
+    def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``; those long unused make room."""
         if len(self.words) > REMEMBERED_WORDS:
             self.older, self.words = self.words, {}
-        new = []
-        for word in words - {""}:
-            if word not in self.words:
-                if ids := self.older.get(word):
-                    self.words[word] = ids
-                else:
-                    new.append(word)
-        self.words[""] = b""
-        for at in range(0, len(new), WORDS_PER_CALL):
-            part = new[at : at + WORDS_PER_CALL]
-            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = 4 * np.searchsorted(found.word_ids, np.arange(len(part) + 1))
-            self.words.update((w, ids[a:b]) for w, a, b in zip(part, ends.tolist(), ends[1:].tolist()))
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        known, older = self.words, self.older
+        known[b""] = b""
+        new = [word for word in words if word not in known]
+        known.update((word, older[word]) for word in new if word in older)
+        new = [word for word in new if word not in known]
+        if self.folds:
+            ended = [word for word in new if word[-1] in b",." and word[-2:-1].isalnum()]
+            new = {word for word in new if word[-1] not in b",." or not word[-2:-1].isalnum()}
+            new.update(word[:-1] for word in ended)
+            new.update((b",", b"."))
+            self._encode_words([word for word in new if word not in known])
+            known.update((word, known[word[:-1]] + known[word[-1:]]) for word in ended)
+        else:
+            self._encode_words(new)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        for text in texts:
-            if not self.by_word:
-                yield np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
-                continue
-            words = (text or "").replace("\n", " ").split(" ")
-            try:
-                ids = b"".join(map(self.words.__getitem__, words))
-            except KeyError:
-                self._learn(set(words))
-                ids = b"".join(map(self.words.__getitem__, words))
-            yield np.frombuffer(ids, "<u4")
+        if not self.by_word:
+            for text in texts.to_pylist():
+                yield np.array(self._whole(text or ""), "<u4")
+            return
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            rows = []
+            for text in texts.slice(at, TEXTS_AT_ONCE).cast(pa.binary()).to_pylist():
+                text = (text or b"").replace(b"\n", b" ")
+                rows.append((text.lower() if self.folds else text).split(b" "))
+            self._learn(set().union(*rows))
+            for words in rows:
+                yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<u4")
 
 
 def token_lengths(docs: DataFrame, tokenizer: str, text_col: str = "text", extra_tokens: int = 0) -> DataFrame:
@@ -91,12 +119,12 @@ def token_lengths(docs: DataFrame, tokenizer: str, text_col: str = "text", extra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = TokenEncoder(tokenizer), Counter()
         for batch in batches:
-            seen.update(len(ids) + extra_tokens for ids in encoder.encode(batch.column(0).to_pylist()))
+            seen.update(len(ids) + extra_tokens for ids in encoder.encode(batch.column(0)))
         yield pa.RecordBatch.from_pydict(
             {"tokens": pa.array(seen.keys(), pa.int64()), "documents": pa.array(seen.values(), pa.int64())}
         )
 
-    counts = (
+    counts = saved(
         docs.select(text_col).mapInArrow(count, "tokens long, documents long")
         .groupBy("tokens").agg(F.sum("documents").alias("documents"))
         .withColumn("block", F.floor(F.col("tokens") / LENGTHS_PER_BLOCK))
