@@ -21,6 +21,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id`` (bigint) and ``text`` (string) of every row, and nothing else.
+
+    Columns that fit are passed on as they are: Spark then sees that two joins of one
+    query shuffle the same texts, and does so once.
+    """
+    docs = docs.select(id_col, text_col)
+    if docs.dtypes == [("doc_id", "bigint"), ("text", "string")]:
+        return docs
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
 def without_space(text: Column) -> Column:
     """``text`` less its ASCII white space; null counts as empty."""
     return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), ASCII_SPACE, F.coalesce(text, F.lit("")))

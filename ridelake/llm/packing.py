@@ -11,7 +11,7 @@ import pyspark.sql.functions as F
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ridelake.llm.common import saved
+from ridelake.llm.common import ids_and_texts, saved
 from ridelake.llm.tokens import TokenEncoder
 
 WINDOW = 2048
@@ -136,7 +136,7 @@ def pack(
 
         return run
 
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = ids_and_texts(docs, id_col, text_col)
     first = saved(docs.mapInArrow(packed(encoded, 0, close=False), SPARK_PIECE))
     left = first.where("sequence_id IS NULL")
     tasks = 1 + left.count() // MERGE_PIECES

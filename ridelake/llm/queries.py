@@ -11,7 +11,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import decontamination, exact_dedup, main_text, packing, repeated_passages, secrets, simhash, tokens, toxicity
+from ridelake.llm import decontamination, exact_dedup, main_text, packing, personal_data, repeated_passages, secrets, simhash, tokens, toxicity
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -77,6 +77,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(table(spark, data_dir, "documents"), tokenizer(), END_ID).drop("ids")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and places, those of the rules and more."""
+    docs = table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    order = {kind: rank for rank, kind in enumerate(personal_data.KINDS)}
+    ranks = F.create_map(*(F.lit(x) for pair in order.items() for x in pair))
+
+    def listed(spans: Column) -> Column:
+        ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], ranks[s["kind"]], s["end"], s["kind"])))
+        return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(_count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.concat("base", "added")).alias("spans"),
+    )
+
+
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and the digest of what remains."""
     found = repeated_passages.remove_repeated(table(spark, data_dir, "documents"))

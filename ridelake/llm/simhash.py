@@ -11,7 +11,7 @@ import pyspark.sql.functions as F
 import xxhash
 from pyspark.sql import DataFrame
 
-from ridelake.llm.common import components, saved
+from ridelake.llm.common import components, ids_and_texts, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -161,7 +161,7 @@ def fingerprints(
                 [batch.column(0), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "fingerprint"]
             )
 
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = ids_and_texts(docs, id_col, text_col)
     return docs.mapInArrow(run, "doc_id long, fingerprint long")
 
 

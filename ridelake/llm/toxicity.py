@@ -12,6 +12,8 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
+from ridelake.llm.common import ids_and_texts
+
 #: Texts read to fit the classifier, at most.
 MAX_POSITIVES, MAX_UNLABELLED = 4000, 8000
 FEATURES = 512
@@ -162,5 +164,5 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
             scores = [model.score(find(text)) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = ids_and_texts(docs, id_col, text_col)
     return docs.mapInArrow(run, "doc_id long, score double")
