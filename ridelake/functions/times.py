@@ -42,8 +42,12 @@ def parse_time_text(c: Column | str) -> Column:
 
 
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
-    """Signed whole seconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Signed whole seconds from ``start`` to ``end``; NULL if either is NULL.
+
+    Subtracting clock times gives an interval without a detour through the session's
+    zone, whose daylight-saving gaps would move times inside them.
+    """
+    return (_col(end) - _col(start)).cast("interval second").cast("long")
 
 
 def minutes_text(seconds: Column | str) -> Column:

@@ -258,9 +258,19 @@ def trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.run_trip_load(trips_table(spark, data_dir), lake, mode="replace")
 
 
+def reload_source(spark: SparkSession, data_dir: str, source: int = 4) -> DataFrame:
+    """Load all sources, then a corrected export of one, with one row per trip; returns gold."""
+    landed = trips_table(spark, data_dir)
+    lake = layers.Lakehouse.scratch(spark, "reload")
+    layers.run_trip_load(landed, lake)
+    corrected = quality.dedup_trip_exports(landed.where(F.col("source_id") == source))
+    return layers.load_sources(corrected, lake, mode="replace")
+
+
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the landed trips carry each export column the silver job needs."""
-    return column_presence(spark, trips_table(spark, data_dir), EXPORT_COLUMNS)
+    embedded = read_parquet(spark, f"{data_dir}/trip_history.parquet")
+    return column_presence(spark, embedded, EXPORT_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +406,9 @@ def approx_fare_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_landing_stream(spark, data_dir, file_glob="trip_history.parquet")
+    # A pattern that only the export's own name meets: streams read a folder, and this
+    # reads the export whether it is one file or a folder of part files.
+    return streams.read_landing_stream(spark, f"{data_dir}/trip_history.parque[t]", file_glob=None)
 
 
 def stream_bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,11 +43,14 @@ from ridelake.plans.trips import (
 )
 from ridelake.session import new_token, run_dir
 from ridelake.sinks.tables import (
+    ATOMIC_REPLACE_FORMATS,
     TableExistsError,
     create_view,
     ensure_namespace,
     quote,
     read_table,
+    set_properties,
+    switch_partitions,
     table_exists,
     table_properties,
     write_table,
@@ -114,9 +117,18 @@ class Lakehouse:
 
 
 def load_id_of(df: DataFrame) -> str:
-    """Fingerprint of the files behind ``df``; landed files are immutable once landed."""
-    files = sorted(df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:24]
+    """Fingerprint of the files behind ``df``: their names, sizes and times of change.
+
+    An export replaced under its old name thus makes another load.  Tasks fold the files
+    into one number; frames without files are known by their plan's input names.
+    """
+    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
+    try:
+        files = df.select(F.xxhash64(*file).cast("decimal(38,0)").alias("file")).distinct()
+        known = str(tuple(files.agg(F.count("*"), F.sum("file")).first()))
+    except AnalysisException:
+        known = "\n".join(sorted(df.inputFiles()))
+    return hashlib.sha256(known.encode()).hexdigest()[:24]
 
 
 def _check_mode(mode: str) -> None:
@@ -136,6 +148,53 @@ def _refuse_existing(spark: SparkSession, names: list[str]) -> None:
         raise TableExistsError(f"table(s) already exist: {', '.join(existing)}")
 
 
+def _landed_sources(landed: DataFrame) -> list[int]:
+    """The sources of a load; a row without one is an error, since no partition would hold it."""
+    sources = [r[0] for r in landed.select("source_id").distinct().collect()]
+    if None in sources:
+        raise ValueError("landed trip export has rows without a source_id")
+    return sorted(sources)
+
+
+def _loaded_before(lake: Lakehouse, spark: SparkSession) -> bool:
+    """Whether bronze and silver hold the same finished load, as file tables."""
+    if lake.table_format in ATOMIC_REPLACE_FORMATS:
+        return False
+    tables = (lake.bronze_table, lake.silver_table)
+    ids = {table_properties(spark, t).get(LOAD_ID_PROPERTY) if table_exists(spark, t) else None for t in tables}
+    return len(ids) == 1 and None not in ids
+
+
+def load_sources(landed: DataFrame, lake: Lakehouse, mode: str = "error", load_id: str | None = None) -> DataFrame:
+    """Load the sources that ``landed`` holds into an existing lakehouse; returns gold.
+
+    ``"error"`` lands sources not yet there beside the others and refuses any that is;
+    ``"replace"`` puts the export in place of all that its sources held.  Other sources'
+    bronze and silver files are not touched: each load is written to a folder of its own,
+    and only then do its sources' partitions point there.  Gold is built anew.
+    """
+    if mode not in ("error", "replace"):
+        raise ValueError(f"unknown write mode {mode!r}; use 'error' or 'replace'")
+    spark, sources = landed.sparkSession, _landed_sources(landed)
+    load_id = load_id or load_id_of(landed)
+    there = sorted({*sources} & {*sources_in(spark, lake.bronze_table)})
+    if mode == "error" and there:
+        raise TableExistsError(f"source(s) already landed: {', '.join(map(str, there))}")
+    rows = landed.select(*LANDING_COLUMNS)
+    switch_partitions(rows, lake.bronze_table, "source_id", sources, lake.table_format)
+    bronze = read_table(spark, lake.bronze_table).where(F.col("source_id").isin(sources))
+    silver = clean_trips(bronze).sortWithinPartitions("source_id", *DATE_CLUSTERING)
+    switch_partitions(silver, lake.silver_table, "source_id", sources, lake.table_format)
+    for table, view_of, columns in (
+        (lake.bronze_table, lake.bronze_source, LANDING_COLUMNS),
+        (lake.silver_table, lake.silver_source, SILVER_COLUMNS),
+    ):
+        set_properties(spark, table, {LOAD_ID_PROPERTY: load_id})
+        create_source_views(spark, table, view_of, columns, sources)
+    load_gold(lake, spark, load_id)
+    return read_table(spark, lake.gold_table)
+
+
 def _is_complete(spark: SparkSession, table: str, load_id: str) -> bool:
     if not table_exists(spark, table):
         return False
@@ -252,12 +311,8 @@ def typed_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
 
 
 def gold_frame(lake: Lakehouse, spark: SparkSession) -> DataFrame:
-    """``UNION ALL`` of the per-source silver tables (every source present, none left out).
-
-    Each branch scans only its own partition, so the union reads silver once.
-    """
-    sources = create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
-    return union_all([gold_record(read_table(spark, lake.silver_source(n))) for n in sources])
+    """The silver rows of every source, whatever its number, in one scan."""
+    return gold_record(read_table(spark, lake.silver_table))
 
 
 def load_gold(lake: Lakehouse, spark: SparkSession, load_id: str | None = None) -> None:
@@ -280,7 +335,8 @@ def run_trip_load(
     """Run bronze, silver and gold in order and return the gold table read back.
 
     In ``"error"`` mode every bronze and silver name is checked before the
-    first write.  In ``"resume"`` mode a layer already completed for this
+    first write.  Where a load was finished before, both modes go through
+    :func:`load_sources` and leave sources alone that ``landed`` lacks.  In ``"resume"`` mode a layer already completed for this
     ``load_id`` is kept; a rebuilt bronze forces a rebuilt silver.
     """
     _check_mode(mode)
@@ -288,6 +344,8 @@ def run_trip_load(
     require_columns(landed, LANDING_COLUMNS, "landed trip export")
     load_id = load_id or load_id_of(landed)
     lake.ensure_namespaces(spark)
+    if mode != "resume" and _loaded_before(lake, spark):
+        return load_sources(landed, lake, mode, load_id)
     if mode == "error":
         _refuse_existing(spark, _layer_names(lake, "bronze") + _layer_names(lake, "silver"))
     redo = mode != "resume" or not _is_complete(spark, lake.bronze_table, load_id)

@@ -188,26 +188,26 @@ def rider_trip_counts(raw: DataFrame, riders: DataFrame) -> DataFrame:
 def late_trip_rows(raw: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Rows that landed more than ``late_after_seconds`` after the parsed request.
 
-    The lag is measured in microseconds, so a landing a fraction of a second
-    past the limit counts as late; ``lag_days`` is whole days, rounded down.
+    The lag is an exact interval between clock times, so a landing a fraction of a
+    second past the limit counts as late; ``lag_days`` is whole days, rounded down.
     """
     request = parse_time_text("request_time")
-    lag = F.timestamp_diff("MICROSECOND", request, F.col("exported_at"))
+    lag = F.col("exported_at") - request
     out = raw.select(
         "rider_id",
         "source_id",
         "request_time",
         request.alias("request_ts"),
         "exported_at",
-        lag.alias("_lag_us"),
+        lag.alias("_lag"),
     )
-    return out.where(F.col("_lag_us") > F.lit(late_after_seconds * 1_000_000)).select(
+    return out.where(F.col("_lag") > F.make_dt_interval(secs=F.lit(late_after_seconds))).select(
         "rider_id",
         "source_id",
         "request_time",
         "request_ts",
         "exported_at",
-        F.floor(F.col("_lag_us") / F.lit(86_400 * 1_000_000)).cast("long").alias("lag_days"),
+        F.col("_lag").cast("interval day").cast("long").alias("lag_days"),
     )
 
 

@@ -298,3 +298,10 @@ PRODUCT_CATALOG_SQL = "SELECT * FROM product_catalog"
 CITY_SPELLINGS_SQL = """SELECT city, regexp_replace(trim(lower(strip_accents(city))), ' +', ' ', 'g') AS city_key,
     count(*) AS rows
 FROM trip_history WHERE city IS NOT NULL GROUP BY city"""
+
+# Gold after source 4 was loaded again from an export with one row per trip.
+RELOADED_GOLD_SQL = f"""WITH reloaded AS (
+    SELECT * FROM trip_history WHERE source_id <> 4
+    UNION ALL SELECT * FROM ({DEDUP_TRIP_EXPORTS_SQL}) WHERE source_id = 4
+)
+{GOLD_TRIPS_SQL.replace('FROM trip_history', 'FROM reloaded')}"""

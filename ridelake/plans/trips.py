@@ -42,7 +42,7 @@ from ridelake.functions.times import (
     weekday_pt,
 )
 from ridelake.operators.columns import derive_columns, rename_columns, require_columns, select_columns
-from ridelake.sources.files import read_csv_declared, read_csv_inferred
+from ridelake.sources.files import read_csv_declared, read_csv_inferred, source_number
 
 # Landing sources of trip exports; source n lands as its own export file.
 SOURCES: tuple[int, ...] = (1, 2, 3, 4, 5)
@@ -210,7 +210,7 @@ def landed_csv_trips(
     rider = F.regexp_extract(file, rider_pattern, 1).try_cast("long") if rider_pattern else F.lit(None).cast("long")
     return df.select(
         rider.alias("rider_id"),
-        F.regexp_extract(file, source_pattern, 1).try_cast("int").alias("source_id"),
+        source_number(source_pattern).alias("source_id"),
         exported_at.alias("exported_at"),
         *[F.col(c) for c in EXPORT_COLUMNS],
     )

@@ -71,8 +71,11 @@ def _write(
     fmt: str,
     partition_by: Sequence[str] | None,
     bucket_by: tuple[int, Sequence[str]] | None = None,
+    folder: str | None = None,
 ) -> None:
     writer = df.write.format(fmt).mode("errorifexists")
+    if folder:
+        writer = writer.option("path", folder)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
@@ -106,9 +109,12 @@ def create_table(
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
     bucket_by: tuple[int, Sequence[str]] | None = None,
+    folder: str | None = None,
 ) -> None:
     """Create a managed table from ``df``; an existing table is an error and stays intact.
 
+    With ``folder`` the table lies there instead and its files outlive it.
+
     ``bucket_by=(n, columns)`` stores rows hashed into ``n`` buckets on
     ``columns`` (sorted within each bucket), so later joins and aggregations on
     those columns read the table without shuffling it.
@@ -118,7 +124,7 @@ def create_table(
     ensure_namespace(spark, ns)
     if table_exists(spark, name):
         raise TableExistsError(f"table {name} already exists")
-    _write(df, name, fmt, partition_by, bucket_by)
+    _write(df, name, fmt, partition_by, bucket_by, folder)
     set_properties(spark, name, properties or {})
 
 
@@ -150,6 +156,7 @@ def replace_table(
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
     run_id: str | None = None,
+    folder: str | None = None,
 ) -> None:
     """Store ``df`` as ``name``, replacing rows and schema of any table there.
 
@@ -158,7 +165,8 @@ def replace_table(
     a staging table in the same namespace.  If that write fails, the staging
     table (made by this call) is dropped and the old table is untouched.
     Otherwise the old table is renamed aside, the staging table takes its name,
-    and the displaced version is dropped.
+    and the displaced version is dropped.  With ``folder`` the new version lies there,
+    so that renames move no files.
 
     ``run_id`` names the staging and displaced tables after a run (a load id)
     instead of a fresh token, so a run resumed after a hard stop finds what its
@@ -182,7 +190,7 @@ def replace_table(
     if run_id:
         _recover_interrupted_swap(spark, name, staging, displaced)
     try:
-        _write(df, staging, fmt, partition_by)
+        _write(df, staging, fmt, partition_by, folder=folder)
         set_properties(spark, staging, properties or {})
     except BaseException:
         _drop_if_exists(spark, staging)
@@ -200,6 +208,29 @@ def replace_table(
     _drop_if_exists(spark, displaced)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that a catalog table names as its own."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/")
+
+
+def switch_partitions(df: DataFrame, name: str, column: str, values: Sequence[int], fmt: str = "parquet") -> None:
+    """Put ``df`` in place of the partitions ``values`` of a table partitioned by ``column``.
+
+    Rows are written to a new folder beside the table's; then each partition is pointed
+    at its part of it.  No file is moved or deleted: a failed write changes nothing, other
+    partitions stay as they are, and readers that began earlier still find their files.
+    """
+    spark = df.sparkSession
+    folder = f"{table_location(spark, name)}-loads/{new_token()}"
+    df.write.format(fmt).partitionBy(column).save(folder)
+    for value in values:
+        part, where = f"PARTITION (`{column}` = {int(value)})", f"LOCATION '{folder}/{column}={int(value)}'"
+        spark.sql(f"ALTER TABLE {quote(name)} ADD IF NOT EXISTS {part} {where}")
+        spark.sql(f"ALTER TABLE {quote(name)} {part} SET {where}")
+    spark.catalog.refreshTable(quote(name))
+
+
 def _identifier(text: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", text)
 
@@ -235,11 +266,20 @@ def write_table(
     properties: Mapping[str, str] | None = None,
     run_id: str | None = None,
 ) -> None:
-    """Create (``mode="error"``) or replace (``mode="replace"``) a table."""
+    """Create (``mode="error"``) or replace (``mode="replace"``) a table.
+
+    Every attempt writes to a new folder of the namespace, so what a stopped one left
+    behind is never in the way, and a replaced version's files stay for its readers.
+    """
+    ns, table = split_name(name)
+    ensure_namespace(df.sparkSession, ns)
+    folder = None
+    if fmt.lower() not in ATOMIC_REPLACE_FORMATS:
+        folder = f"{df.sparkSession.catalog.getDatabase(ns).locationUri.rstrip('/')}/{table}-{new_token()}"
     if mode == "error":
-        create_table(df, name, fmt, partition_by, properties)
+        create_table(df, name, fmt, partition_by, properties, folder=folder)
     elif mode == "replace":
-        replace_table(df, name, fmt, partition_by, properties, run_id)
+        replace_table(df, name, fmt, partition_by, properties, run_id, folder)
     else:
         raise ValueError(f"unknown write mode {mode!r}; use 'error' or 'replace'")
 

@@ -10,24 +10,33 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# CSV settings shared by every landed export: keep spaces, empty fields are NULL.
+# CSV settings shared by every landed export: keep spaces, empty fields are NULL, and a
+# quote inside a quoted field is doubled, so a backslash is an ordinary character.
 _CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "quote": '"',
+    "escape": '"',
 }
 
 
 def _with_source(df: DataFrame, file_pattern: str | None) -> DataFrame:
     if file_pattern is None:
         return df
-    source = F.regexp_extract(F.col("_metadata.file_path"), file_pattern, 1)
-    return df.select(source.cast("int").alias("source_id"), *[F.col(f"`{c}`") for c in df.columns])
+    return df.select(source_number(file_pattern).alias("source_id"), *[F.col(f"`{c}`") for c in df.columns])
+
+
+def source_number(file_pattern: str) -> Column:
+    """Source number in each row's file name; a file without one stops the load, naming it."""
+    file = F.col("_metadata.file_path")
+    number = F.regexp_extract(file, file_pattern, 1).try_cast("int")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit("no source number in the name of "), file)).cast("int"))
 
 
 class CsvHeaderError(ValueError):
@@ -69,15 +78,19 @@ def read_csv_inferred(
     spark: SparkSession,
     path: str | list[str],
     source_pattern: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files with a header, inferring column types from the values.
 
+    ``multi_line`` reads line breaks inside quoted fields; turn it off for files known to
+    have none, which Spark can then split among tasks.
+
     Inference costs an extra full pass over the files; prefer
     :func:`read_csv_declared` when the layout is known.  With
     ``source_pattern`` (a regex whose first group is the source number in the
     file path) a leading ``source_id`` column is added.
     """
-    df = spark.read.options(**_CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    df = spark.read.options(**_CSV_OPTIONS).options(inferSchema=True, multiLine=multi_line).csv(path)
     return _with_source(df, source_pattern)
 
 
@@ -87,9 +100,12 @@ def read_csv_declared(
     schema: StructType,
     source_pattern: str | None = None,
     validate_headers: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files against a declared schema, validating every header.
 
+    ``multi_line`` is as in :func:`read_csv_inferred`.
+
     Every file's header must list the declared names in the declared order;
     otherwise :class:`CsvHeaderError` names the missing or misplaced column
     before anything is read, instead of binding values to the wrong column.
@@ -100,7 +116,7 @@ def read_csv_declared(
         check_csv_headers(csv_headers(spark, path), schema.fieldNames())
     df = (
         spark.read.options(**_CSV_OPTIONS)
-        .option("enforceSchema", "false")
+        .options(enforceSchema=False, multiLine=multi_line)
         .schema(schema)
         .csv(path)
     )

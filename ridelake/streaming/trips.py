@@ -32,26 +32,19 @@ from ridelake.sinks.tables import replace_table
 def read_landing_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str = "*.parquet",
+    file_glob: str | None = "*.parquet",
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
 ) -> DataFrame:
     """Stream landed export files matching ``file_glob`` anywhere under ``folder``.
 
-    Files may arrive directly in the folder or in per-arrival subfolders.
-    ``max_files_per_trigger`` bounds a micro-batch; ``max_file_age`` (e.g.
-    ``"7d"``) lets the source forget files older than that, which keeps its
-    file log small on a landing folder that lives for years.
+    Files may arrive directly in the folder or in per-arrival subfolders, however late;
+    ``file_glob=None`` takes every file.  ``max_files_per_trigger`` bounds a micro-batch.
     """
-    reader = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("recursiveFileLookup", "true")
-    )
+    reader = spark.readStream.schema(LANDING_SCHEMA).option("recursiveFileLookup", "true")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(folder)
 
 

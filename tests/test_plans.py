@@ -75,13 +75,13 @@ def test_source_table_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(source_id" in plan and "(source_id#" in plan
 
 
-def test_gold_union_reads_each_silver_partition_once(spark):
+def test_gold_reads_silver_in_one_scan(spark):
     lake = layers.Lakehouse.scratch(spark, "plan")
     layers.load_bronze(jobs.trips_table(spark, data_dir("sf0.001")), lake)
     layers.load_silver(lake, spark)
     plan = plan_of(layers.gold_frame(lake, spark))
-    assert plan.count("PartitionFilters: [isnotnull(source_id") == len(lake.sources)
-    assert "Exchange" not in plan
+    assert plan.count("Scan parquet") == plan.count("* ColumnarToRow") + 1 == 2, plan
+    assert "Exchange" not in plan and "Union" not in plan
 
 
 def test_bucketed_riders_join_without_shuffling_profiles(spark):
