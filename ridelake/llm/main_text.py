@@ -32,7 +32,9 @@ INLINE = frozenset(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}}
 ENDED_BY["th"] = ENDED_BY["td"]
 VOID = frozenset("hr br area base col embed param track".split())
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcaption article main".split())
+PROSE = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th pre blockquote figure figcaption article main".split()
+)
 OTHER_PARTS = frozenset("nav aside form menu dialog footer".split())
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
@@ -146,8 +148,8 @@ def extract_main_text(
     Element subtrees are hashed and counted per host; those on at least ``min_pages`` pages
     and ``min_share`` of a host's pages are its template and go.  So do menus, headers,
     footers, sidebars, notices, adverts, forms and reader comments that only one page has,
-    known by their elements, classes and roles.  Paragraphs, headings and lists' items of an
-    article always stay, however many pages share them.
+    known by their elements, classes and roles.  Paragraphs, headings, lists and tables of
+    an article always stay, however many pages share them.
 
     Null pages give an empty text.  Pages with a null or odd url share the host "".
     Repeated rows count as pages of their own.  Tasks count their own pages' subtrees before
