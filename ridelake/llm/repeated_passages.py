@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from ridelake.llm.common import saved
+from ridelake.llm.common import ids_and_texts, saved
 
 DEPTH = 25
 MATCH = 2 * DEPTH
@@ -33,7 +33,7 @@ SHARD_BYTES = 16 << 20
 BASE = 0x9E3779B97F4A7C15
 CODES = np.random.default_rng(25).integers(0, 2**64, 256, np.uint64)
 #: Bytes kept of each column of a record: bucket, string in it, document, start and length.
-WIDTHS = (4, 6, 8, 4, 4)
+WIDTHS = (4, 5, 8, 4, 4)
 DEALT = "shard long, open binary, settled binary"
 
 
@@ -127,7 +127,7 @@ def _deal(columns: list[np.ndarray], shards: int) -> Iterator[dict]:
     bucket, string, *rest = columns
     shard = (bucket >> np.uint64(32)) % np.uint64(shards)
     bucket = bucket & np.uint64(2**32 - 1)
-    string = string & np.uint64(2**48 - 1)
+    string = string & np.uint64(2**40 - 1)
     order, _, first = _first_holders(bucket + (shard << np.uint64(32)), string, rest[0])
     columns = [c[order] for c in (bucket, string, *rest)]
     shard = shard[order]
@@ -172,12 +172,14 @@ def _settle(buckets: int) -> Callable:
 
 
 def _by_document(frame: pd.DataFrame) -> pd.DataFrame:
-    """Places per document: starts and lengths in turn."""
+    """Places per document: starts and lengths in turn, adjoining ones as one."""
     found: dict[int, dict[str, list]] = {}
     for side in ("open", "settled"):
         doc, start, length = _unpack(list(frame[side]), WIDTHS[2:])
         order = np.lexsort((start, doc))
-        doc, places = doc[order], np.stack([start[order], length[order]], axis=1)
+        doc, start, end = doc[order], start[order], (start + length)[order]
+        new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != end[:-1]))[: len(doc)]
+        doc, places = doc[new], np.stack([start[new], end[np.append(new[1:], True)[: len(new)]] - start[new]], axis=1)
         edges = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[: len(doc)]), len(doc))
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             found.setdefault(int(doc[a]), {"open": [], "settled": []})[side] = places[a:b].ravel().tolist()
@@ -207,7 +209,7 @@ def _refine(records: DataFrame, shards: int) -> DataFrame:
     places = "shard long, open binary, settled binary"
     settled = records.groupBy("shard").applyInPandas(_settle(shards), places)
     return settled.groupBy("shard").applyInPandas(
-        _by_document, "doc_id long, open array<long>, settled array<long>"
+        _by_document, "doc_id long, open array<int>, settled array<int>"
     )
 
 
@@ -233,7 +235,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Tasks send only the first holder of each string they meet, so a passage in a third of
     all documents reaches its shard once per slice of text.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = ids_and_texts(docs, id_col, text_col)
     named = docs.where("doc_id IS NOT NULL")
     size = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
@@ -284,7 +286,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     whole = named.join(found.select("doc_id", "settled"), "doc_id", "left").join(
         last.select("doc_id", F.col("settled").alias("more")), "doc_id", "left"
     )
-    none = F.lit(None).cast("array<long>")
+    none = F.lit(None).cast("array<int>")
     rest = docs.where("doc_id IS NULL").select("doc_id", "text", none.alias("settled"), none.alias("more"))
     return whole.union(rest).mapInArrow(
         cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
