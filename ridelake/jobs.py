@@ -23,7 +23,7 @@ from ridelake.functions.times import elapsed_seconds, minutes_text, parse_time_t
 from ridelake.operators.columns import column_presence
 from ridelake.operators.rows import exclude_timestamp as drop_stamped_rows
 from ridelake.operators.rows import preview_rows as ordered_preview
-from ridelake.plans import layers, products, quality, reports
+from ridelake.plans import accounts, layers, products, quality, reports
 from ridelake.plans.trips import (
     EXPORT_COLUMNS,
     clean_trips,
@@ -351,6 +351,21 @@ def rider_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rider_trip_counts(trips_table(spark, data_dir), riders_table(spark, data_dir))
 
 
+def fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.fare_corrections(trips_table(spark, data_dir))
+
+
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.peak_concurrent_trips(trips_table(spark, data_dir))
+
+
+def silver_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed rider profiles into the silver rider table and read it back."""
+    ns = _scratch_namespace(spark, "silver")
+    create_table(accounts.clean_riders(riders_table(spark, data_dir)), f"{ns}.riders")
+    return read_table(spark, f"{ns}.riders")
+
+
 # Gold reports
 
 

@@ -305,3 +305,42 @@ RELOADED_GOLD_SQL = f"""WITH reloaded AS (
     UNION ALL SELECT * FROM ({DEDUP_TRIP_EXPORTS_SQL}) WHERE source_id = 4
 )
 {GOLD_TRIPS_SQL.replace('FROM trip_history', 'FROM reloaded')}"""
+
+_TRIP_IDENTITY = """rider_id, source_id, city, product_type, status, request_time, begin_trip_time,
+    begintrip_lat, begintrip_lng, begintrip_address, dropoff_time, dropoff_lat, dropoff_lng,
+    dropoff_address, distance, fare_currency"""
+
+FARE_CORRECTIONS_SQL = f"""SELECT rider_id, source_id, request_time, previous_exported_at, exported_at,
+    previous_fare, fare, fare - previous_fare AS fare_change
+FROM (SELECT *, lag(exported_at) OVER w AS previous_exported_at, lag(fare) OVER w AS previous_fare
+    FROM (SELECT {_TRIP_IDENTITY}, exported_at, max(fare_amount) AS fare FROM trip_history GROUP BY ALL)
+    WINDOW w AS (PARTITION BY {_TRIP_IDENTITY} ORDER BY exported_at))
+WHERE previous_exported_at IS NOT NULL AND fare IS DISTINCT FROM previous_fare"""
+
+
+def _utc(column: str) -> str:
+    offset = f"regexp_extract(substr({column}, 20), '[+-][0-9]{{4}}')"
+    minutes = f"try_cast({offset}[2:3] AS INT) * 60 + try_cast({offset}[4:5] AS INT)"
+    sign = f"CASE WHEN {offset}[1:1] = '-' THEN -1 ELSE 1 END"
+    return f"{_parsed(column)} - to_minutes(coalesce(({sign}) * ({minutes}), 0))"
+
+
+# Trips under way are counted at every begin, where alone a peak can start.
+PEAK_CONCURRENT_TRIPS_SQL = f"""WITH t AS (
+    SELECT row_number() OVER () AS n, * FROM (
+        SELECT rider_id, {_utc('begin_trip_time')} AS b, {_utc('dropoff_time')} AS e
+        FROM ({DEDUP_TRIP_EXPORTS_SQL}) WHERE status = 'completed') WHERE e > b),
+c AS (SELECT x.rider_id, x.n, x.b, count(*) AS running
+    FROM t x JOIN t y ON x.rider_id = y.rider_id AND y.b <= x.b AND y.e > x.b GROUP BY ALL)
+SELECT rider_id, count(*) AS trips, max(running) AS peak_trips,
+    min(b) FILTER (running = most) AS peak_at
+FROM (SELECT *, max(running) OVER (PARTITION BY rider_id) AS most FROM c) GROUP BY rider_id"""
+
+CLEAN_RIDERS_SQL = """SELECT rider_id,
+    nullif(trim(regexp_replace(full_name, '[ \\t\\n\\r]+', ' ', 'g')), '') AS full_name,
+    nullif(lower(trim(email, ' ' || chr(9) || chr(10) || chr(13))), '') AS email,
+    CASE WHEN length(digits) IN (10, 11) THEN '+55' || digits
+        WHEN length(digits) IN (12, 13) AND digits LIKE '55%' THEN '+' || digits END AS phone,
+    home_city, regexp_replace(trim(lower(strip_accents(home_city))), ' +', ' ', 'g') AS home_city_key,
+    rider_type, signup_at, updated_at
+FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM riders)"""
