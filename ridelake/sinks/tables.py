@@ -73,6 +73,8 @@ def _write(
     bucket_by: tuple[int, Sequence[str]] | None = None,
     folder: str | None = None,
 ) -> None:
+    if bucket_by:
+        df = df.repartition(bucket_by[0], *bucket_by[1])  # one file per bucket, not one per task and bucket
     writer = df.write.format(fmt).mode("errorifexists")
     if folder:
         writer = writer.option("path", folder)
