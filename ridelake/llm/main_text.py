@@ -12,8 +12,13 @@ import pyspark.sql.functions as F
 import xxhash
 from pyspark.sql import DataFrame
 
+from ridelake.llm.common import saved
+
 #: A subtree belongs to a site's template if so many of its pages have it, and this share.
 MIN_PAGES, MIN_SHARE = 5, 0.1
+#: Hosts with at least this share of all pages, which can't be more than its inverse, have
+#: their templates sent to every task instead of their pages to one.
+LARGE_SHARE = 0.002
 
 #: Comments; elements whose content isn't markup; tags, whose quoted values may hold ">".
 MARKUP = re.compile(
@@ -153,7 +158,8 @@ def extract_main_text(
 
     Null pages give an empty text.  Pages with a null or odd url share the host "".
     Repeated rows count as pages of their own.  Tasks count their own pages' subtrees before
-    the shuffle, so a host with a third of all pages costs no more than others.
+    the shuffle, and pages of the largest hosts are not moved at all, so a host with a third
+    of all pages costs no more than others.
     """
     pages = pages.select(
         F.col(id_col).alias("page_id"),
@@ -175,8 +181,9 @@ def extract_main_text(
                 }
             )
 
-    sizes = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
-    templates = (
+    sizes = saved(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
+    large = LARGE_SHARE * (sizes.agg(F.sum("host_pages")).first()[0] or 0)
+    templates = saved(
         pages.select("host", "html").mapInArrow(count, "host string, subtree long, pages long")
         .groupBy("host", "subtree").agg(F.sum("pages").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -194,7 +201,9 @@ def extract_main_text(
             )
 
     kind = pages.schema["page_id"].dataType.simpleString()
+    many = F.broadcast(sizes.where(F.col("host_pages") >= large).select("host").join(templates, "host", "left"))
     return (
-        pages.join(templates, "host", "left").select("page_id", "url", "html", "template")
+        pages.join(many, "host").unionByName(pages.join(many, "host", "left_anti").join(templates, "host", "left"))
+        .select("page_id", "url", "html", "template")
         .mapInArrow(extract, f"page_id {kind}, url string, text string")
     )
