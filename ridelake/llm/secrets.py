@@ -23,7 +23,7 @@ BASE_KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20, ("AKIA",)),
     "hex": (r"[0-9a-f]{24,}", 0, 24, ()),
 }
-#: Formats that services give their own keys; reported only where one owner holds them.
+#: Formats that services give their own keys; reported only where they are not copied around.
 ISSUED_KINDS = {
     "issued": (
         r"gh[opsur]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}"
@@ -84,19 +84,21 @@ def find_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     max_owners: int = 1,
+    max_repositories: int = 5,
 ) -> DataFrame:
     """Find secrets in whole texts and count who holds each of them in the corpus.
 
     Returns one row per input row: ``doc_id``, ``base`` (spans of the three general
-    kinds), ``issued`` (spans of keys in services' own formats, only those that at most
-    ``max_owners`` owners hold), ``n_live`` and ``n_copied`` (distinct secrets of the row
-    that stay with at most ``max_owners`` owners, and those that spread further, as
-    examples do).  A span has start, end (exclusive, in code points), kind, rank and the
+    kinds), ``issued`` (spans of keys in services' own formats, only live ones), ``n_live``
+    and ``n_copied`` (distinct secrets of the row that stay with at most ``max_owners``
+    owners and in at most ``max_repositories`` repositories, and those that spread further,
+    as examples do).  A span has start, end (exclusive, in code points), kind, rank and the
     secret's hash.
 
-    Null texts have no secrets.  A null owner or repository isn't counted as one.  Rows
-    that repeat an id each get their own spans.  Holders are counted in two steps, first
-    per secret and owner, so a secret in a third of all rows is summed before the shuffle.
+    Null texts have no secrets.  A null owner or repository isn't counted as one, so
+    repositories alone decide on a secret without a known owner.  Rows that repeat an id
+    each get their own spans.  Distinct holders are spread over all tasks before they are
+    counted, so a secret in a third of all rows costs no more than others.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = [(kind, rank, *rule) for rank, (kind, rule) in enumerate((BASE_KINDS | ISSUED_KINDS).items())]
@@ -118,16 +120,16 @@ def find_secrets(
     held = rows.where(F.size("base") + F.size("issued") > 0).select(
         "doc_id", "repository", "owner", F.explode(F.concat("base", "issued")["secret"]).alias("secret")
     ).distinct()
-    owners = (
-        held.groupBy("secret", "owner").agg(F.count_distinct("repository").alias("repositories"))
-        .groupBy("secret").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
+    holders = held.groupBy("secret").agg(
+        F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
+    is_live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     live = (
-        held.select("doc_id", "secret").distinct().join(owners, "secret")
+        held.select("doc_id", "secret").distinct().join(holders, "secret")
         .groupBy("doc_id")
         .agg(
-            F.collect_list(F.when(F.col("owners") <= max_owners, F.col("secret"))).alias("live"),
-            F.count_if(F.col("owners") > max_owners).alias("n_copied"),
+            F.collect_list(F.when(is_live, F.col("secret"))).alias("live"),
+            F.count_if(~is_live).alias("n_copied"),
         )
     )
     none = F.lit([]).cast("array<bigint>")

@@ -97,6 +97,15 @@ def test_secrets(spark):
     ]
 
 
+@pytest.mark.parametrize("owner", ["ann", None])
+def test_secret_in_many_repositories_is_copied(spark, owner):
+    example, own = "ghp_" + "xY2" * 12, "ghp_" + "aB3" * 12
+    texts = [(i, f"use {example}" + f" {own}" * (i < 2), owner) for i in range(20)]
+    found = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string, source string"))
+    got = {r["doc_id"]: (len(r["issued"]), r["n_live"], r["n_copied"]) for r in found.collect()}
+    assert got == {i: (1, 1, 1) if i < 2 else (0, 0, 1) for i in range(20)}
+
+
 def _private(rng):
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     card = digits(15)
