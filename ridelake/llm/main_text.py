@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ridelake.llm.common import saved
 
-#: A subtree belongs to a site's template if so many of its pages have it, and this share.
+#: A subtree belongs to a site's template if so many of its distinct pages have it, and this share.
 MIN_PAGES, MIN_SHARE = 5, 0.1
 #: Hosts with at least this share of all pages, which can't be more than its inverse, have
 #: their templates sent to every task instead of their pages to one.
@@ -139,6 +138,10 @@ class Page:
         inside = [text for text, article in self.blocks if article]
         return "\n\n".join(inside or [text for text, _ in self.blocks])
 
+    def text_hash(self) -> int:
+        """The same for all copies of a page, whatever menus and adverts surround their text."""
+        return xxhash.xxh64_intdigest(self.text().encode("utf-8", "replace")) % PRIME
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -150,16 +153,16 @@ def extract_main_text(
 ) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page, its blocks parted by empty lines.
 
-    Element subtrees are hashed and counted per host; those on at least ``min_pages`` pages
+    Element subtrees are hashed and counted per host; those on at least ``min_pages`` distinct pages
     and ``min_share`` of a host's pages are its template and go.  So do menus, headers,
     footers, sidebars, notices, adverts, forms and reader comments that only one page has,
     known by their elements, classes and roles.  Paragraphs, headings, lists and tables of
     an article always stay, however many pages share them.
 
     Null pages give an empty text.  Pages with a null or odd url share the host "".
-    Repeated rows count as pages of their own.  Tasks count their own pages' subtrees before
-    the shuffle, and pages of the largest hosts are not moved at all, so a host with a third
-    of all pages costs no more than others.
+    Pages of equal text count once, so a page's own text stays however often it is stored.
+    Pages of the largest hosts are not moved, so a host with a third of all pages costs no
+    more than others.
     """
     pages = pages.select(
         F.col(id_col).alias("page_id"),
@@ -170,22 +173,24 @@ def extract_main_text(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: Counter = Counter()
+            seen = set()
             for host, source in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                seen.update((host, subtree) for subtree in Page(source).subtrees)
+                page = Page(source)
+                text = page.text_hash()
+                seen.update((host, subtree, text) for subtree in page.subtrees)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "host": pa.array([host for host, _ in seen], pa.string()),
-                    "subtree": pa.array([subtree for _, subtree in seen], pa.int64()),
-                    "pages": pa.array(seen.values(), pa.int64()),
+                    "host": pa.array([host for host, _, _ in seen], pa.string()),
+                    "subtree": pa.array([subtree for _, subtree, _ in seen], pa.int64()),
+                    "text": pa.array([text for _, _, text in seen], pa.int64()),
                 }
             )
 
     sizes = saved(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
     large = LARGE_SHARE * (sizes.agg(F.sum("host_pages")).first()[0] or 0)
     templates = saved(
-        pages.select("host", "html").mapInArrow(count, "host string, subtree long, pages long")
-        .groupBy("host", "subtree").agg(F.sum("pages").alias("pages"))
+        pages.select("host", "html").mapInArrow(count, "host string, subtree long, text long")
+        .groupBy("host", "subtree").agg(F.count_distinct("text").alias("pages"))
         .where(F.col("pages") >= min_pages)
         .join(sizes, "host")
         .where(F.col("pages") >= min_share * F.col("host_pages"))

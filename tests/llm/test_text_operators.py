@@ -164,3 +164,11 @@ def test_page_texts(spark):
     want = {i: f"T{i}\n\nOne <{i} two\n\nSame line\n\na\n\nb" for i in range(8)} | {20 + i: f"Only {i}" for i in range(8)}
     assert got == want | {40: "", 41: "", 42: "a < b\n\nc\n\ndeep", None: "x"}
     assert re.fullmatch(main_text.HOST + ".*", "//a.b/c")[1] == "a.b"
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    bodies = {0: "<p>Own text</p><p>More of it</p>", 1: "<article><div><p>Own text</p><p>More of it</p></div></article>"}
+    pages = [(i, f"//copies{i % 2}.example/", f"<nav>{i}</nav>{bodies[i % 2]}") for i in range(24)]
+    pages += [(100 + i, f"//copies{i % 2}.example/", f"<p>Other {i}</p>") for i in range(24)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Own text\n\nMore of it" for i in range(24)} | {100 + i: f"Other {i}" for i in range(24)}
