@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import pyarrow as pa
 import pyspark.sql.functions as F
@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 
 from ridelake.llm.common import saved
 
-#: A subtree belongs to a site's template if so many of its distinct pages have it, and this share.
-MIN_PAGES, MIN_SHARE = 5, 0.1
-#: Hosts with at least this share of all pages, which can't be more than its inverse, have
-#: their templates sent to every task instead of their pages to one.
-LARGE_SHARE = 0.002
+#: A subtree belongs to a site's template if so many of its distinct pages have it.
+MIN_PAGES = 5
+#: Up to so many subtrees of templates are sent to every task; more are joined to their pages.
+MOST_SENT = 200_000
 
 #: Comments; elements whose content isn't markup; tags, whose quoted values may hold ">".
 MARKUP = re.compile(
@@ -61,12 +60,15 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 class Page:
-    """Text blocks of a page, and a hash of every subtree that a template may hold: any without an article."""
+    """Text blocks of a page, and its subtrees that a template may hold: any without an article.
 
-    def __init__(self, source: str | None, template: frozenset[int] = frozenset()):
+    ``subtrees`` has their hashes, and whether they hold text that isn't left out anyway.
+    """
+
+    def __init__(self, source: str | None, template: Set[int] = frozenset()):
         self.template = template
         self.blocks: list[tuple[str, bool]] = []
-        self.subtrees: set[int] = set()
+        self.subtrees: dict[int, bool] = {}
         self.piece: list[str] = []
         self.open: list[tuple[str, bool, int, int, int, int]] = []
         self.others = self.articles = self.events = self.state = self.articles_begun = 0
@@ -101,7 +103,7 @@ class Page:
             self.articles -= name in ("article", "main")
             if begun == self.articles_begun and (name not in PROSE or not self.articles):
                 subtree = (self.state - state * pow(BASE, self.events - events, PRIME)) % PRIME
-                self.subtrees.add(subtree)
+                self.subtrees[subtree] = self.subtrees.get(subtree, False) or len(self.blocks) > blocks
                 if subtree in self.template:
                     del self.blocks[blocks:]
             if name == tag:
@@ -149,20 +151,20 @@ def extract_main_text(
     url_col: str = "url",
     html_col: str = "html",
     min_pages: int = MIN_PAGES,
-    min_share: float = MIN_SHARE,
+    most_sent: int = MOST_SENT,
 ) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page, its blocks parted by empty lines.
 
-    Element subtrees are hashed and counted per host; those on at least ``min_pages`` distinct pages
-    and ``min_share`` of a host's pages are its template and go.  So do menus, headers,
+    Element subtrees are hashed and counted per host; those on at least ``min_pages`` distinct
+    pages of a host are its template and go, however many pages it has.  So do menus, headers,
     footers, sidebars, notices, adverts, forms and reader comments that only one page has,
     known by their elements, classes and roles.  Paragraphs, headings, lists and tables of
     an article always stay, however many pages share them.
 
     Null pages give an empty text.  Pages with a null or odd url share the host "".
     Pages of equal text count once, so a page's own text stays however often it is stored.
-    Pages of the largest hosts are not moved, so a host with a third of all pages costs no
-    more than others.
+    Pages stay where they are while templates have at most ``most_sent`` subtrees with text;
+    beyond that each page is joined with those of its own, so no task holds a whole template.
     """
     pages = pages.select(
         F.col(id_col).alias("page_id"),
@@ -171,44 +173,55 @@ def extract_main_text(
         F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), HOST, 1)).alias("host"),
     )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = set()
-            for host, source in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            texts, subtrees = [], []
+            for source in batch.column("html").to_pylist():
                 page = Page(source)
-                text = page.text_hash()
-                seen.update((host, subtree, text) for subtree in page.subtrees)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "host": pa.array([host for host, _, _ in seen], pa.string()),
-                    "subtree": pa.array([subtree for _, subtree, _ in seen], pa.int64()),
-                    "text": pa.array([text for _, _, text in seen], pa.int64()),
-                }
+                texts.append(page.text_hash())
+                subtrees.append(list(page.subtrees.items()))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("host"),
+                    batch.column("copy"),
+                    pa.array(texts, pa.int64()),
+                    pa.array(subtrees, pa.map_(pa.int64(), pa.bool_())),
+                ],
+                ["host", "copy", "text", "subtrees"],
             )
 
-    sizes = saved(pages.groupBy("host").agg(F.count("*").alias("host_pages")))
-    large = LARGE_SHARE * (sizes.agg(F.sum("host_pages")).first()[0] or 0)
+    keyed = pages.select("host", "html", F.xxhash64("host", "html").alias("copy"))
+    parts = keyed.mapInArrow(read, "host string, copy long, text long, subtrees map<long,boolean>").select(
+        "host", "copy", "text", F.explode("subtrees").alias("subtree", "shows")
+    )
     templates = saved(
-        pages.select("host", "html").mapInArrow(count, "host string, subtree long, text long")
-        .groupBy("host", "subtree").agg(F.count_distinct("text").alias("pages"))
-        .where(F.col("pages") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .groupBy("host").agg(F.collect_list("subtree").alias("template"))
+        parts.groupBy("host", "subtree")
+        .agg(F.count_distinct("text").alias("pages"), F.max("shows").alias("shows"))
+        .where((F.col("pages") >= min_pages) & F.col("shows"))
+        .select("host", "subtree")
     )
+    sent: dict[str, set[int]] = {}
+    if templates.count() <= most_sent:
+        for host, subtree in templates.collect():
+            sent.setdefault(host, set()).add(subtree)
+        pages = pages.withColumn("template", F.lit(None).cast("array<bigint>"))
+    else:
+        own = (
+            parts.where("shows").select("host", "copy", "subtree").distinct()
+            .join(templates, ["host", "subtree"])
+            .groupBy("copy").agg(F.collect_list("subtree").alias("template"))
+        )
+        pages = pages.withColumn("copy", F.xxhash64("host", "html")).join(own, "copy", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources, templates = batch.column("html").to_pylist(), batch.column("template").to_pylist()
-            texts = [Page(s, frozenset(t or ())).text() for s, t in zip(sources, templates, strict=True)]
+            columns = (batch.column(name).to_pylist() for name in ("host", "html", "template"))
+            texts = [Page(source, sent.get(host) or set(own or ())).text() for host, source, own in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    many = F.broadcast(sizes.where(F.col("host_pages") >= large).select("host").join(templates, "host", "left"))
-    return (
-        pages.join(many, "host").unionByName(pages.join(many, "host", "left_anti").join(templates, "host", "left"))
-        .select("page_id", "url", "html", "template")
-        .mapInArrow(extract, f"page_id {kind}, url string, text string")
+    return pages.select("page_id", "url", "host", "html", "template").mapInArrow(
+        extract, f"page_id {kind}, url string, text string"
     )

@@ -166,6 +166,14 @@ def test_page_texts(spark):
     assert re.fullmatch(main_text.HOST + ".*", "//a.b/c")[1] == "a.b"
 
 
+@pytest.mark.parametrize("most_sent", [0, main_text.MOST_SENT])
+def test_template_of_a_small_section_goes(spark, most_sent):
+    pages = [(i, "//large.example/", f"<div>Section {i % 40}</div><p>Own {i}</p>") for i in range(240)]
+    frame = spark.createDataFrame([*pages, pages[0]], "page_id long, url string, html string")
+    got = [tuple(r) for r in main_text.extract_main_text(frame, most_sent=most_sent).select("page_id", "text").collect()]
+    assert sorted(got) == sorted([(0, "Own 0"), *((i, f"Own {i}") for i in range(240))])
+
+
 def test_copies_of_a_page_are_no_template(spark):
     bodies = {0: "<p>Own text</p><p>More of it</p>", 1: "<article><div><p>Own text</p><p>More of it</p></div></article>"}
     pages = [(i, f"//copies{i % 2}.example/", f"<nav>{i}</nav>{bodies[i % 2]}") for i in range(24)]
