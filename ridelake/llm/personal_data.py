@@ -9,9 +9,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
+import xxhash
 from pyspark.sql import DataFrame
 
-from ridelake.llm.common import ids_and_texts
+from ridelake.llm.common import ids_and_texts, saved
 from ridelake.llm.sequence_tagger import PAD, Tagger, encoded
 
 KINDS = ("email", "ip", "card", "phone")
@@ -25,7 +26,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
 #: Characters that the tagger sees at a time, and by which its windows advance.
 WINDOW, STEP = 96, 48
-#: Windows read to train it, at most.
+#: Distinct windows read to train it, at most.
 TRAIN_WINDOWS = 4000
 LEAST_CHARS = 7
 SPANS = "array<struct<kind:string,start:long,end:long>>"
@@ -154,32 +155,57 @@ def fit(windows: list[tuple[str, list[Span]]], steps: int = 250) -> Tagger | Non
     return tagger
 
 
+def _rank(part: str) -> int:
+    return xxhash.xxh64_intdigest(part.encode("utf-8", "replace")) >> 1
+
+
 def train(docs: DataFrame, text_col: str = "text", max_windows: int = TRAIN_WINDOWS, steps: int = 250) -> Tagger | None:
     """Train a tagger on what the rules label in ``docs``.
 
-    At most ``max_windows`` windows are read, chosen by a hash of their text; windows with
-    digits that are no personal data teach it what to leave.
+    At most ``max_windows`` distinct windows are read, chosen by a hash of their text: half of
+    them with labelled spans and half without, or more of one kind if the other has fewer.
+    Windows with digits that are no personal data teach it what to leave.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds: tuple[dict[str, list[int]], ...] = ({}, {})
         for batch in batches:
-            parts, labels = [], []
             for text in batch.column(0).to_pylist():
                 spans = rule_spans(text)
                 for start, _ in windows_of(text):
                     cut = [s for s in spans if s[0] < start + WINDOW and s[2] > start]
                     if all(s[0] >= start and s[2] <= start + WINDOW for s in cut):
                         flat = [x for s in cut for x in (s[0] - start, s[1], s[2] - start)]
-                        parts.append(text[start : start + WINDOW])
-                        labels.append(flat)
+                        kinds[bool(flat)][text[start : start + WINDOW]] = flat
+                for own in kinds:
+                    if len(own) > 4 * max_windows:
+                        for part in sorted(own, key=_rank)[max_windows:]:
+                            del own[part]
+        for own in kinds:
+            parts = sorted(own, key=_rank)[:max_windows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(parts, pa.string()), pa.array(labels, pa.list_(pa.int64()))], ["part", "spans"]
+                [
+                    pa.array(parts, pa.string()),
+                    pa.array(map(_rank, parts), pa.int64()),
+                    pa.array([own[part] for part in parts], pa.list_(pa.int64())),
+                ],
+                ["part", "rank", "spans"],
             )
 
     texts = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
-    found = texts.mapInArrow(label, "part string, spans array<long>").orderBy(F.xxhash64("part"), "part").limit(max_windows)
-    rows = [(r["part"], [tuple(r["spans"][i : i + 3]) for i in range(0, len(r["spans"]), 3)]) for r in found.collect()]
-    return fit(rows, steps)
+    found = saved(
+        texts.mapInArrow(label, "part string, rank long, spans array<long>")
+        .groupBy("part", "rank").agg(F.max("spans").alias("spans"))
+    )
+    some, none = (
+        [
+            (r["part"], [tuple(r["spans"][i : i + 3]) for i in range(0, len(r["spans"]), 3)])
+            for r in found.where(kind).orderBy("rank", "part").limit(max_windows).collect()
+        ]
+        for kind in ("size(spans) > 0", "size(spans) = 0")
+    )
+    some = some[: max(max_windows // 2, max_windows - len(none))]
+    return fit(some + none[: max_windows - len(some)], steps)
 
 
 def find_personal_data(

@@ -133,6 +133,14 @@ def test_personal_data(spark):
     assert personal_data.train(docs.limit(0)) is None
 
 
+def test_tagger_learns_from_rare_spans_among_copies(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "fit", lambda windows, steps: windows)
+    texts = [(f"order {i % 300} of the day",) for i in range(3000)] + [(f"ask kim{i}@mail.example.com",) for i in range(3)]
+    windows = personal_data.train(spark.createDataFrame(texts, "text string"), max_windows=40)
+    assert len({part for part, _ in windows}) == len(windows) == 40
+    assert sorted(part for part, spans in windows if spans) == [f"ask kim{i}@mail.example.com" for i in range(3)]
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("aeioustrn") for _ in range(6)) for _ in range(300)]
