@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,8 @@ def tagged_spans(text: str, windows: list[tuple[int, int]], tags: np.ndarray) ->
     """Spans from overlapping windows' tags.
 
     Of the windows that see a character, the one with most text on both sides of it
-    decides; spans are then read off the whole stretch, so none ends at a window's edge.
+    decides; spans are then read off the whole stretch, so none ends where only one of
+    several windows does.
     """
     decided: dict[int, tuple[int, int]] = {}
     for (start, _), row in zip(windows, tags, strict=True):
@@ -118,6 +120,41 @@ def tagged_spans(text: str, windows: list[tuple[int, int]], tags: np.ndarray) ->
     return [s for s in spans if s[2] - s[0] >= LEAST_CHARS and TRIGGER.search(text, s[0], s[2])]
 
 
+def _beyond(text: str, windows: list[tuple[int, int]], spans: list[Span], many: int) -> list[tuple[int, int]]:
+    """Up to ``many`` more windows on each side where a span reaches the end of what windows cover."""
+    starts = sorted(start for start, _ in windows)
+
+    def covered(at: int) -> bool:
+        before = bisect_right(starts, at)
+        return before > 0 and at < starts[before - 1] + WINDOW
+
+    more = set()
+    for start, _, end in spans:
+        if end < len(text) and not covered(end):
+            more.update(range(end - STEP, min(len(text), end + (many - 1) * STEP), STEP))
+        if start > 0 and not covered(start - 1):
+            more.update(max(0, start - STEP * n) for n in range(1, many + 1))
+    return [(start, 0) for start in sorted(more)]
+
+
+def find_tagged(texts: list[str], tagger: Tagger) -> list[list[Span]]:
+    """Spans that the tagger finds in each text near triggers, followed to their ends however long."""
+    windows: list[list[tuple[int, int]]] = [[] for _ in texts]
+    tags: list[list[np.ndarray]] = [[] for _ in texts]
+    spans: list[list[Span]] = [[] for _ in texts]
+    more, many = {i: windows_of(text) for i, text in enumerate(texts)}, 1
+    while more := {i: own for i, own in more.items() if own}:
+        parts = [texts[i][start : start + WINDOW] for i, own in more.items() for start, _ in own]
+        rows = (row for at in range(0, len(parts), 512) for row in tagger.tag(_rows(parts[at : at + 512])))
+        for i, own in more.items():
+            windows[i] += own
+            tags[i] += islice(rows, len(own))
+            spans[i] = tagged_spans(texts[i], windows[i], np.array(tags[i]))
+        more = {i: _beyond(texts[i], windows[i], spans[i], many) for i in more}
+        many *= 2
+    return spans
+
+
 def touches(span: Span, others: list[Span]) -> bool:
     """Whether ``span`` shares a character with any of ``others``, which are in order."""
     near = others[: bisect_left(others, (span[2],))]
@@ -226,14 +263,10 @@ def find_personal_data(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            windows = [windows_of(text) if tagger else [] for text in texts]
-            parts = [text[start : start + WINDOW] for text, own in zip(texts, windows, strict=True) for start, _ in own]
-            tags = [row for at in range(0, len(parts), 512) for row in tagger.tag(_rows(parts[at : at + 512]))]
-            base, added, at = [], [], 0
-            for text, own in zip(texts, windows, strict=True):
+            tagged = find_tagged(texts, tagger) if tagger else [[] for _ in texts]
+            base, added = [], []
+            for text, more in zip(texts, tagged, strict=True):
                 rules = rule_spans(text) if TRIGGER.search(text) else []
-                more = tagged_spans(text, own, tags[at : at + len(own)])
-                at += len(own)
                 base.append(listed(rules))
                 added.append(listed([s for s in more if not touches(s, rules)]))
             yield pa.RecordBatch.from_arrays(

@@ -141,6 +141,20 @@ def test_tagger_learns_from_rare_spans_among_copies(spark, monkeypatch):
     assert sorted(part for part, spans in windows if spans) == [f"ask kim{i}@mail.example.com" for i in range(3)]
 
 
+def test_long_spans_are_followed_to_their_ends():
+    class Marked:
+        """Tags every character but spaces as part of an address."""
+
+        def tag(self, rows):
+            space = personal_data._rows([" "])[0, 0]
+            return np.where((rows == space) | (rows == personal_data.PAD), 0, 2)
+
+    for before, after in [(2, 31), (2, 900), (300, 5), (700, 700)]:
+        address = "k" * before + "7" + "m" * 18 + "(at)" + "x" * after
+        text = "so " * 50 + address + " and" * 50
+        assert personal_data.find_tagged([text, ""], Marked()) == [[(150, 0, 150 + len(address))], []]
+
+
 def test_toxicity(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("aeioustrn") for _ in range(6)) for _ in range(300)]
