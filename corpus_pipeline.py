@@ -46,7 +46,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lay the remaining documents' tokens out in training sequences."""
-    return packing.pack(docs, queries.tokenizer(), queries.END_ID).drop("ids")
+    return packing.pack(docs, queries.tokenizer(), queries.END_ID, with_ids=True)
 
 
 STAGES = [

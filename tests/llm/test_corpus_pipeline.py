@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 from support import data_dir
 
@@ -33,6 +34,7 @@ def test_stages_drop_what_they_are_for(spark, tmp_path):
     assert left == {i for i in range(400) if i % 10} - {2} | {1002}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == left
+    assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in packed.collect())
 
 
 def test_every_query_takes_the_odd_tables(spark):
