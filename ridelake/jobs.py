@@ -264,7 +264,19 @@ def reload_source(spark: SparkSession, data_dir: str, source: int = 4) -> DataFr
     lake = layers.Lakehouse.scratch(spark, "reload")
     layers.run_trip_load(landed, lake)
     corrected = quality.dedup_trip_exports(landed.where(F.col("source_id") == source))
-    return layers.load_sources(corrected, lake, mode="replace")
+    return layers.run_trip_load(corrected, lake, mode="replace")
+
+
+def storage_cleanup(spark: SparkSession, data_dir: str, source: int = 4) -> DataFrame:
+    """Replace one source twice, delete the files no layer shows, and count what is left."""
+    landed = trips_table(spark, data_dir)
+    lake = layers.Lakehouse.scratch(spark, "cleanup")
+    layers.run_trip_load(landed, lake)
+    for _ in range(2):
+        corrected = quality.dedup_trip_exports(landed.where(F.col("source_id") == source))
+        layers.run_trip_load(corrected, lake, mode="replace")
+    layers.clean_up(lake, spark)
+    return layers.stored_rows(lake, spark)
 
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,70 +1,67 @@
 """Bronze, silver and gold loads of the trip history.
 
-Storage layout.  Each layer keeps one physical table partitioned by
-``source_id`` and, for every landing source, a catalog view
-``<layer>.trips_source_<n>`` that selects that source's partition.  One Spark
-job therefore reads the landed exports once and writes all sources, instead of
-one full scan per source, while every source still has its own table name;
-reading a source view touches only its partition (partition pruning).  Writes
-are narrow: no shuffle, so a source holding a large share of rows is split
-across as many tasks as its input has splits.
-
-Write modes.  ``"error"`` (the default) refuses to touch any existing bronze or
-silver table and checks all of them before anything is written.  ``"replace"``
-rebuilds every layer.  ``"resume"`` keeps a layer whose table was completed for
-the same load id and rebuilds the rest, so a load stopped part-way can be
-restarted without lost or doubled rows.  Tables only appear under their final
-name once fully written (see :func:`ridelake.sinks.tables.replace_table`), so a
-half-written table is never mistaken for a complete one; staging tables are named
-after the load id, so the resumed load also clears the partial staging table (or
-restores a table left renamed aside) that its interrupted attempt left.  Gold is
-always replaced whole.
+Storage layout.  Each layer is a :class:`~ridelake.sinks.parts.PartedTable`: every load
+writes rows of its own, partitioned by ``source_id``, and the layer's name is a view over
+the parts that count now.  A view per source, ``<layer>.trips_source_<n>``, reads only that
+source's partitions.  One Spark job reads the landed exports once and writes all their
+sources; writes are narrow, so a source holding a large share of rows is split across as
+many tasks as its input has splits.
+
+A load touches only the sources it brings, in every mode.  ``"error"`` (the default)
+refuses sources already landed, ``"replace"`` puts the export in place of all that its
+sources held, and ``"resume"`` does the same but goes on where an earlier attempt at the
+load stopped.  All three layers are written before the first one shows anything, and each
+then changes in one step.
+
+Loads can be undone one by one (:func:`undo_load`), riders erased (:func:`erase_riders`),
+and files that no layer shows deleted (:func:`clean_up`).  Silver and gold store each row's
+rider for that, out of the readers' sight.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ridelake.operators.columns import require_columns
 from ridelake.operators.rows import union_all
 from ridelake.plans.trips import (
     LANDING_COLUMNS,
+    LANDING_SCHEMA,
+    OWNER_COLUMNS,
     SILVER_COLUMNS,
     SOURCES,
     TYPED_COLUMNS,
-    clean_trips,
     gold_record,
+    owned_trips,
     typed_record,
 )
 from ridelake.session import new_token, run_dir
+from ridelake.sinks.parts import ABANDONED_AFTER_SECONDS, Part, PartedTable, UnknownLoadError
 from ridelake.sinks.tables import (
-    ATOMIC_REPLACE_FORMATS,
     TableExistsError,
     create_view,
     ensure_namespace,
     quote,
     read_table,
-    set_properties,
-    switch_partitions,
+    replace_table,
     table_exists,
-    table_properties,
-    write_table,
 )
 
-LOAD_ID_PROPERTY = "ridelake.load_id"
 # Columns rows are clustered by inside each written file (request year, day of year).
 DATE_CLUSTERING = ("AnoViagem", "DiaViagem")
 WRITE_MODES = ("error", "replace", "resume")
+FILE_FORMATS = ("parquet", "orc")
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Namespaces and table format of one trip lakehouse."""
+    """Namespaces and file format of one trip lakehouse."""
 
     bronze: str = "bronze"
     silver: str = "silver"
@@ -75,6 +72,8 @@ class Lakehouse:
     def __post_init__(self) -> None:
         if len({self.bronze, self.silver, self.gold}) != 3:
             raise ValueError("bronze, silver and gold need three distinct namespaces (each holds a 'trips' table)")
+        if self.table_format not in FILE_FORMATS:
+            raise ValueError(f"unknown table format {self.table_format!r}; layers are stored as one of {FILE_FORMATS}")
 
     @property
     def bronze_table(self) -> str:
@@ -111,24 +110,45 @@ class Lakehouse:
             ensure_namespace(spark, ns, f"{root}/{layer}.db")
         return lake
 
-    def ensure_namespaces(self, spark: SparkSession) -> None:
-        for ns in (self.bronze, self.silver, self.gold):
-            ensure_namespace(spark, ns)
+    # The layers' stored parts
+
+    def bronze_parts(self, spark: SparkSession) -> PartedTable:
+        return PartedTable(spark, self.bronze_table, LANDING_SCHEMA, LANDING_COLUMNS, self.table_format)
+
+    def silver_parts(self, spark: SparkSession) -> PartedTable:
+        schema = owned_trips(_no_trips(spark)).schema
+        return PartedTable(spark, self.silver_table, schema, ["source_id", *SILVER_COLUMNS], self.table_format)
+
+    def gold_parts(self, spark: SparkSession) -> PartedTable:
+        schema = owned_trips(_no_trips(spark)).schema
+        return PartedTable(spark, self.gold_table, schema, SILVER_COLUMNS, self.table_format)
+
+    def typed_parts(self, spark: SparkSession) -> PartedTable:
+        schema = typed_record(_no_trips(spark), OWNER_COLUMNS).schema
+        return PartedTable(spark, self.typed_table, schema, TYPED_COLUMNS, self.table_format)
+
+    def layers(self, spark: SparkSession) -> list[PartedTable]:
+        """Every layer that has been loaded, bronze first."""
+        made = (self.bronze_parts(spark), self.silver_parts(spark), self.typed_parts(spark), self.gold_parts(spark))
+        return [table for table in made if table.exists()]
+
+
+def _no_trips(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], LANDING_SCHEMA)
 
 
 def load_id_of(df: DataFrame) -> str:
     """Fingerprint of the files behind ``df``: their names, sizes and times of change.
 
-    An export replaced under its old name thus makes another load.  Tasks fold the files
-    into one number; frames without files are known by their plan's input names.
+    An export replaced under its old name thus makes another load.  Only the files are
+    listed; no row is read.  A frame without files gets an id of its own.
     """
-    file = [F.col(f"_metadata.{part}") for part in ("file_path", "file_size", "file_modification_time")]
-    try:
-        files = df.select(F.xxhash64(*file).cast("decimal(38,0)").alias("file")).distinct()
-        known = str(tuple(files.agg(F.count("*"), F.sum("file")).first()))
-    except AnalysisException:
-        known = "\n".join(sorted(df.inputFiles()))
-    return hashlib.sha256(known.encode()).hexdigest()[:24]
+    names = [unquote(name) for name in df.inputFiles()]
+    if not names:
+        return new_token()
+    files = df.sparkSession.read.format("binaryFile").load(names)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha256(str(tuple(files.agg(F.count("*"), F.sum(file)).first())).encode()).hexdigest()[:24]
 
 
 def _check_mode(mode: str) -> None:
@@ -136,194 +156,118 @@ def _check_mode(mode: str) -> None:
         raise ValueError(f"unknown write mode {mode!r}; use one of {WRITE_MODES}")
 
 
-def _layer_names(lake: Lakehouse, layer: str) -> list[str]:
-    if layer == "bronze":
-        return [lake.bronze_table, *[lake.bronze_source(n) for n in lake.sources]]
-    return [lake.silver_table, *[lake.silver_source(n) for n in lake.sources]]
-
-
-def _refuse_existing(spark: SparkSession, names: list[str]) -> None:
-    existing = [n for n in names if table_exists(spark, n)]
-    if existing:
-        raise TableExistsError(f"table(s) already exist: {', '.join(existing)}")
-
-
-def _landed_sources(landed: DataFrame) -> list[int]:
+def _landed_sources(landed: DataFrame) -> set[int]:
     """The sources of a load; a row without one is an error, since no partition would hold it."""
-    sources = [r[0] for r in landed.select("source_id").distinct().collect()]
+    sources = {r[0] for r in landed.select("source_id").distinct().collect()}
     if None in sources:
         raise ValueError("landed trip export has rows without a source_id")
-    return sorted(sources)
+    return sources
+
+
+def _refuse_landed(landed: DataFrame, tables: Sequence[PartedTable]) -> None:
+    """An error if any of the export's sources has rows in ``tables``; an empty table costs nothing."""
+    there = {source for table in tables for source in table.state().sources()}
+    known = sorted(there & _landed_sources(landed)) if there else []
+    if known:
+        raise TableExistsError(f"source(s) already landed: {', '.join(map(str, known))}")
 
 
-def _loaded_before(lake: Lakehouse, spark: SparkSession) -> bool:
-    """Whether bronze and silver hold the same finished load, as file tables."""
-    if lake.table_format in ATOMIC_REPLACE_FORMATS:
-        return False
-    tables = (lake.bronze_table, lake.silver_table)
-    ids = {table_properties(spark, t).get(LOAD_ID_PROPERTY) if table_exists(spark, t) else None for t in tables}
-    return len(ids) == 1 and None not in ids
+def sources_in(table: PartedTable, configured=()) -> list[int]:
+    """Source ids with rows in a layer, plus the configured ones."""
+    return sorted({*configured, *table.state().sources()})
 
 
-def load_sources(landed: DataFrame, lake: Lakehouse, mode: str = "error", load_id: str | None = None) -> DataFrame:
-    """Load the sources that ``landed`` holds into an existing lakehouse; returns gold.
+def create_source_views(table: PartedTable, view_of: Callable[[int], str], columns: list[str], configured=()) -> list[int]:
+    """A view per source (configured or present) of that source's rows.
 
-    ``"error"`` lands sources not yet there beside the others and refuses any that is;
-    ``"replace"`` puts the export in place of all that its sources held.  Other sources'
-    bronze and silver files are not touched: each load is written to a folder of its own,
-    and only then do its sources' partitions point there.  Gold is built anew.
+    Existing views are kept: they name the layer, not its files, so they stay valid
+    whatever is loaded.
     """
-    if mode not in ("error", "replace"):
-        raise ValueError(f"unknown write mode {mode!r}; use 'error' or 'replace'")
-    spark, sources = landed.sparkSession, _landed_sources(landed)
-    load_id = load_id or load_id_of(landed)
-    there = sorted({*sources} & {*sources_in(spark, lake.bronze_table)})
-    if mode == "error" and there:
-        raise TableExistsError(f"source(s) already landed: {', '.join(map(str, there))}")
-    rows = landed.select(*LANDING_COLUMNS)
-    switch_partitions(rows, lake.bronze_table, "source_id", sources, lake.table_format)
-    bronze = read_table(spark, lake.bronze_table).where(F.col("source_id").isin(sources))
-    silver = clean_trips(bronze).sortWithinPartitions("source_id", *DATE_CLUSTERING)
-    switch_partitions(silver, lake.silver_table, "source_id", sources, lake.table_format)
-    for table, view_of, columns in (
-        (lake.bronze_table, lake.bronze_source, LANDING_COLUMNS),
-        (lake.silver_table, lake.silver_source, SILVER_COLUMNS),
-    ):
-        set_properties(spark, table, {LOAD_ID_PROPERTY: load_id})
-        create_source_views(spark, table, view_of, columns, sources)
-    load_gold(lake, spark, load_id)
-    return read_table(spark, lake.gold_table)
+    sources = sources_in(table, configured)
+    cols = ", ".join(f"`{c}`" for c in columns)
+    for n in sources:
+        query = f"SELECT {cols} FROM {quote(table.name)} WHERE source_id = {int(n)}"
+        create_view(table.spark, view_of(n), query, if_missing=True)
+    return sources
 
 
-def _is_complete(spark: SparkSession, table: str, load_id: str) -> bool:
-    if not table_exists(spark, table):
-        return False
-    return table_properties(spark, table).get(LOAD_ID_PROPERTY) == load_id
+def _source_views(lake: Lakehouse, spark: SparkSession) -> None:
+    create_source_views(lake.bronze_parts(spark), lake.bronze_source, LANDING_COLUMNS, lake.sources)
+    create_source_views(lake.silver_parts(spark), lake.silver_source, SILVER_COLUMNS, lake.sources)
 
 
-def sources_in(spark: SparkSession, table: str, configured=()) -> list[int]:
-    """Source ids with rows in a source-partitioned table, plus the configured ones.
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rows sorted by request date within each task, by source first as the writer needs them.
 
-    Read from the catalog's partition list (metadata only); tables whose
-    partitions the catalog does not track, such as stream-written ones, fall
-    back to the distinct partition values, which Spark takes from file paths.
-    """
-    found: set[int] = set(configured)
-    try:
-        values = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()]
-    except AnalysisException:
-        values = []
-    if not values:
-        values = [str(r[0]) for r in read_table(spark, table).select("source_id").distinct().collect()]
-    for value in values:
-        if value.lstrip("-").isdigit():
-            found.add(int(value))
-    return sorted(found)
-
-
-def create_source_views(spark: SparkSession, table: str, view_of, columns: list[str], configured=()) -> list[int]:
-    """A view per source (configured or present) selecting that source's partition.
-
-    Existing views are kept: they name the table, not its files, so they stay
-    valid when the table is replaced.
+    A local sort, no shuffle: files carry tight date statistics, and readers skip by them.
     """
-    sources = sources_in(spark, table, configured)
-    cols = ", ".join(f"`{c}`" for c in columns)
-    for n in sources:
-        create_view(spark, view_of(n), f"SELECT {cols} FROM {quote(table)} WHERE source_id = {int(n)}", if_missing=True)
-    return sources
+    return rows.sortWithinPartitions("source_id", *DATE_CLUSTERING)
+
+
+def _silver(bronze: DataFrame) -> DataFrame:
+    return _by_date(owned_trips(bronze))
 
 
 def load_bronze(landed: DataFrame, lake: Lakehouse, mode: str = "error", load_id: str | None = None) -> None:
-    """Land raw export rows unchanged: one partitioned table, one view per source."""
+    """Land raw export rows unchanged, beside or in place of what their sources held."""
     _check_mode(mode)
     spark = landed.sparkSession
     require_columns(landed, LANDING_COLUMNS, "landed trip export")
-    lake.ensure_namespaces(spark)
+    table = lake.bronze_parts(spark)
     if mode == "error":
-        _refuse_existing(spark, _layer_names(lake, "bronze"))
-    rows = landed.select(*LANDING_COLUMNS)
-    props = {LOAD_ID_PROPERTY: load_id or load_id_of(landed)}
-    write_table(
-        rows,
-        lake.bronze_table,
-        "error" if mode == "error" else "replace",
-        lake.table_format,
-        partition_by=["source_id"],
-        properties=props,
-        run_id=props[LOAD_ID_PROPERTY],
-    )
-    create_source_views(spark, lake.bronze_table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
+        _refuse_landed(landed, [table])
+    load_id = load_id or load_id_of(landed)
+    table.put(table.write(landed.select(*LANDING_COLUMNS), load_id), load_id)
+    create_source_views(table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
 
 
 def load_silver(lake: Lakehouse, spark: SparkSession, mode: str = "error", load_id: str | None = None) -> None:
-    """Clean every bronze row into the silver record: one table, one view per source."""
+    """Clean every bronze row into the silver record, in place of all that silver held."""
     _check_mode(mode)
-    lake.ensure_namespaces(spark)
-    if mode == "error":
-        _refuse_existing(spark, _layer_names(lake, "silver"))
-    bronze = read_table(spark, lake.bronze_table)
-    if load_id is None:
-        load_id = table_properties(spark, lake.bronze_table).get(LOAD_ID_PROPERTY, "")
-    # The partitioned write sorts each task's rows by source_id anyway; adding the
-    # request date to that local sort (no shuffle) clusters rows by date inside
-    # each file, so date filters skip row groups by their min/max statistics.
-    silver = clean_trips(bronze).sortWithinPartitions("source_id", *DATE_CLUSTERING)
-    write_table(
-        silver,
-        lake.silver_table,
-        "error" if mode == "error" else "replace",
-        lake.table_format,
-        partition_by=["source_id"],
-        properties={LOAD_ID_PROPERTY: load_id},
-        run_id=load_id or None,
-    )
-    create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
+    bronze, table = lake.bronze_parts(spark), lake.silver_parts(spark)
+    if mode == "error" and table.state().parts:
+        raise TableExistsError(f"table {table.name} already exists")
+    load_id = load_id or new_token()
+    table.put(table.write(_silver(bronze.rows()), load_id), load_id, whole=True)
+    create_source_views(table, lake.silver_source, SILVER_COLUMNS, lake.sources)
 
 
 def load_silver_typed(lake: Lakehouse, spark: SparkSession, mode: str = "error") -> None:
     """Optional typed silver: cleaned values with real types and no sentinels, per source.
 
-    For callers who want numbers and timestamps rather than the stored text;
-    same layout as silver (one source-partitioned table, one view per source).
+    For callers who want numbers and timestamps rather than the stored text; same layout
+    as silver.
     """
     _check_mode(mode)
-    names = [lake.typed_table, *[lake.typed_source(n) for n in lake.sources]]
-    if mode == "error":
-        _refuse_existing(spark, names)
-    typed = typed_record(read_table(spark, lake.bronze_table))
-    write_table(
-        typed,
-        lake.typed_table,
-        "error" if mode == "error" else "replace",
-        lake.table_format,
-        partition_by=["source_id"],
-    )
-    create_source_views(spark, lake.typed_table, lake.typed_source, TYPED_COLUMNS[1:], lake.sources)
+    table, load_id = lake.typed_parts(spark), new_token()
+    if mode == "error" and table.state().parts:
+        raise TableExistsError(f"table {table.name} already exists")
+    rows = typed_record(lake.bronze_parts(spark).rows(), OWNER_COLUMNS)
+    table.put(table.write(rows, load_id), load_id, whole=True)
+    create_source_views(table, lake.typed_source, TYPED_COLUMNS[1:], lake.sources)
+
+
+def _read_back(table: PartedTable, view_of: Callable[[int], str], columns: list[str], lake: Lakehouse) -> DataFrame:
+    """Rows of all source views, each led by its ``source_id``."""
+    sources = create_source_views(table, view_of, columns, lake.sources)
+    read = [read_table(table.spark, view_of(n)).select(F.lit(n).cast("int").alias("source_id"), "*") for n in sources]
+    return union_all(read)
 
 
 def typed_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """All typed silver source tables read back, each row led by its ``source_id``."""
-    sources = create_source_views(spark, lake.typed_table, lake.typed_source, TYPED_COLUMNS[1:], lake.sources)
-    return union_all(
-        [read_table(spark, lake.typed_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*") for n in sources]
-    )
+    return _read_back(lake.typed_parts(spark), lake.typed_source, TYPED_COLUMNS[1:], lake)
 
 
 def gold_frame(lake: Lakehouse, spark: SparkSession) -> DataFrame:
-    """The silver rows of every source, whatever its number, in one scan."""
+    """The silver rows of every source, whatever its number."""
     return gold_record(read_table(spark, lake.silver_table))
 
 
 def load_gold(lake: Lakehouse, spark: SparkSession, load_id: str | None = None) -> None:
-    """Replace the gold table whole with the union of all silver sources.
-
-    Rows are sorted by request date within each task (a local sort, no
-    shuffle) so the files carry tight date statistics for filtered reads.
-    """
-    lake.ensure_namespaces(spark)
-    gold = gold_frame(lake, spark).sortWithinPartitions(*DATE_CLUSTERING)
-    write_table(gold, lake.gold_table, "replace", lake.table_format, run_id=load_id)
+    """Store the union of all silver sources in place of all that gold held."""
+    table, load_id = lake.gold_parts(spark), load_id or new_token()
+    table.put(table.write(_by_date(lake.silver_parts(spark).rows()), load_id), load_id, whole=True)
 
 
 def run_trip_load(
@@ -332,47 +276,108 @@ def run_trip_load(
     mode: str = "error",
     load_id: str | None = None,
 ) -> DataFrame:
-    """Run bronze, silver and gold in order and return the gold table read back.
+    """Bring the sources that ``landed`` holds through bronze, silver and gold; returns gold.
 
-    In ``"error"`` mode every bronze and silver name is checked before the
-    first write.  Where a load was finished before, both modes go through
-    :func:`load_sources` and leave sources alone that ``landed`` lacks.  In ``"resume"`` mode a layer already completed for this
-    ``load_id`` is kept; a rebuilt bronze forces a rebuilt silver.
+    No mode touches other sources.  In ``"resume"`` mode a layer that an earlier attempt at
+    this ``load_id`` wrote to its end is used as it is; where a later load has meanwhile
+    replaced a source, that one stays.
     """
     _check_mode(mode)
     spark = landed.sparkSession
     require_columns(landed, LANDING_COLUMNS, "landed trip export")
     load_id = load_id or load_id_of(landed)
-    lake.ensure_namespaces(spark)
-    if mode != "resume" and _loaded_before(lake, spark):
-        return load_sources(landed, lake, mode, load_id)
+    bronze, silver, gold = lake.bronze_parts(spark), lake.silver_parts(spark), lake.gold_parts(spark)
     if mode == "error":
-        _refuse_existing(spark, _layer_names(lake, "bronze") + _layer_names(lake, "silver"))
-    redo = mode != "resume" or not _is_complete(spark, lake.bronze_table, load_id)
-    if redo:
-        load_bronze(landed, lake, mode if mode == "error" else "replace", load_id)
-    else:
-        create_source_views(spark, lake.bronze_table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
-    if redo or not _is_complete(spark, lake.silver_table, load_id):
-        load_silver(lake, spark, mode if mode == "error" else "replace", load_id)
-    else:
-        create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
-    load_gold(lake, spark, load_id)
+        _refuse_landed(landed, [bronze, silver])
+    sources = _landed_sources(landed) if mode == "resume" else set()
+
+    rows, unshown = landed.select(*LANDING_COLUMNS), []
+    for table, made in ((bronze, lambda rows: rows), (silver, _silver), (gold, _by_date)):
+        parts: list[Part] | None = None
+        if mode == "resume" and sources <= table.has_load(load_id):
+            parts = [p for p in table.brought(load_id) if p.source in sources]
+            sources = {p.source for p in parts}
+        else:
+            if mode == "resume":
+                parts = table.finished(load_id, sources)
+            if parts is None:
+                parts = table.write(made(rows), load_id)
+            unshown.append((table, parts))
+        rows = table.rows(parts)
+    for table, parts in unshown:
+        table.put(parts, load_id)
+    _source_views(lake, spark)
     return read_table(spark, lake.gold_table)
 
 
+def undo_load(lake: Lakehouse, spark: SparkSession, load_id: str) -> None:
+    """Take back one load: its sources hold again, in every layer, what they held before it.
+
+    Sources that were loaded again since keep that later load.  Undoing twice changes
+    nothing more; a load that was never made, or whose predecessors were cleaned up, is an
+    :class:`~ridelake.sinks.parts.UnknownLoadError` and changes nothing.
+    """
+    found = [table for table in lake.layers(spark) if table.can_undo(load_id)]
+    if not found:
+        raise UnknownLoadError(f"no load {load_id} that can be undone")
+    for table in found:
+        table.undo(load_id)
+
+
+def erase_riders(lake: Lakehouse, spark: SparkSession, riders: DataFrame, profiles: str | None = None) -> None:
+    """Remove all rows of the riders in ``riders.rider_id`` from every layer and its earlier versions.
+
+    ``profiles`` names a table of rider profiles that lose theirs as well.  Rows of other
+    riders stay, even where they equal an erased one in all that readers see.  Riders without
+    rows are no error.  No load may run meanwhile; one that was stopped must start again.
+    """
+    for table in lake.layers(spark):
+        table.erase("rider_id", riders)
+    if profiles and table_exists(spark, profiles):
+        stored = read_table(spark, profiles)
+        replace_table(stored.join(riders.select("rider_id").distinct(), "rider_id", "left_anti"), profiles)
+
+
+def clean_up(lake: Lakehouse, spark: SparkSession, abandoned_after: float = ABANDONED_AFTER_SECONDS) -> None:
+    """Delete all files that no layer shows; earlier loads can then no longer be undone.
+
+    Files of loads that may still run, begun less than ``abandoned_after`` seconds ago, stay.
+    """
+    for table in lake.layers(spark):
+        table.clean_up(abandoned_after)
+
+
+def stored_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
+    """Rows that bronze, silver and gold show, and rows in all their files, by layer and source.
+
+    Gold is one row, without a source.
+    """
+    counts = []
+    for layer, table in (("bronze", lake.bronze_parts(spark)), ("silver", lake.silver_parts(spark)), ("gold", lake.gold_parts(spark))):
+        shown = table.rows().groupBy("source_id").agg(F.count("*").alias("table_rows"))
+        both = shown.join(table.stored_rows(), "source_id", "full_outer")
+        if layer == "gold":
+            both = both.agg(F.sum("table_rows").alias("table_rows"), F.sum("stored_rows").alias("stored_rows"))
+            both = both.withColumn("source_id", F.lit(None).cast("int"))
+        counts.append(
+            both.select(
+                F.lit(layer).alias("layer"),
+                "source_id",
+                *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("table_rows", "stored_rows")),
+            )
+        )
+    return union_all(counts)
+
+
 def bronze_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """All bronze source tables read back and concatenated."""
-    sources = create_source_views(spark, lake.bronze_table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
+    sources = create_source_views(lake.bronze_parts(spark), lake.bronze_source, LANDING_COLUMNS, lake.sources)
     return union_all([read_table(spark, lake.bronze_source(n)) for n in sources])
 
 
 def silver_rows(lake: Lakehouse, spark: SparkSession) -> DataFrame:
     """All silver source tables read back, each row led by its ``source_id``."""
-    sources = create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
-    return union_all(
-        [read_table(spark, lake.silver_source(n)).select(F.lit(n).cast("int").alias("source_id"), "*") for n in sources]
-    )
+    return _read_back(lake.silver_parts(spark), lake.silver_source, SILVER_COLUMNS, lake)
 
 
 def layer_row_counts(lake: Lakehouse, spark: SparkSession) -> DataFrame:

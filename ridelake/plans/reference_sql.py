@@ -306,6 +306,14 @@ RELOADED_GOLD_SQL = f"""WITH reloaded AS (
 )
 {GOLD_TRIPS_SQL.replace('FROM trip_history', 'FROM reloaded')}"""
 
+# Rows of every layer and source once source 4 holds one row per trip and old files are gone.
+STORAGE_CLEANUP_SQL = f"""WITH held AS (
+    SELECT source_id, count(*) AS n FROM trip_history WHERE source_id <> 4 GROUP BY ALL
+    UNION ALL SELECT source_id, count(*) FROM ({DEDUP_TRIP_EXPORTS_SQL}) WHERE source_id = 4 GROUP BY ALL
+)
+SELECT layer, source_id, n AS table_rows, n AS stored_rows FROM held, (VALUES ('bronze'), ('silver')) AS l(layer)
+UNION ALL SELECT 'gold', NULL, sum(n)::BIGINT, sum(n)::BIGINT FROM held"""
+
 _TRIP_IDENTITY = """rider_id, source_id, city, product_type, status, request_time, begin_trip_time,
     begintrip_lat, begintrip_lng, begintrip_address, dropoff_time, dropoff_lat, dropoff_lng,
     dropoff_address, distance, fare_currency"""

@@ -154,6 +154,9 @@ TYPED_COLUMNS: list[str] = [
     "DistanciaPercorridaEmKM",
 ]
 
+# Whose trip a row is and where it landed.
+OWNER_COLUMNS: tuple[str, ...] = ("rider_id", "source_id")
+
 # Missing-value sentinels written by the fill stage.
 MISSING_TIME = "9999-12-31 00:00:00"
 MISSING_NUMBER = "-1"
@@ -277,9 +280,11 @@ def _fill(c, sentinel: str):
     return F.coalesce(c.cast("string"), F.lit(sentinel))
 
 
-def filled_trips(typed: DataFrame) -> DataFrame:
+def filled_trips(typed: DataFrame, lead: tuple[str, ...] = ("source_id",)) -> DataFrame:
     """Stage 4: render typed values as stored text with sentinels (the twenty-column stage).
 
+    ``lead`` are the columns that stand before the twenty.
+
     Columns not kept by silver are dropped again by Catalyst's column pruning
     when only the silver record is written.
     """
@@ -300,7 +305,7 @@ def filled_trips(typed: DataFrame) -> DataFrame:
             "TempoDeEsperaViagem": _fill(minutes_text("wait_seconds"), MISSING_NUMBER),
         },
     )
-    return select_columns(filled, ["source_id", *WIDE_COLUMNS])
+    return select_columns(filled, [*lead, *WIDE_COLUMNS])
 
 
 def silver_record(filled: DataFrame, keep_source: bool = True) -> DataFrame:
@@ -314,11 +319,20 @@ def clean_trips(raw: DataFrame, keep_source: bool = True) -> DataFrame:
     return silver_record(filled_trips(typed_trips(raw)), keep_source)
 
 
-def typed_record(raw: DataFrame) -> DataFrame:
+def owned_trips(raw: DataFrame) -> DataFrame:
+    """Silver rows led by rider and source, as the layers store them.
+
+    Readers don't see the rider; it is there so that a rider's rows can be found again.
+    """
+    filled = filled_trips(typed_trips(raw), OWNER_COLUMNS)
+    return filled.select(*OWNER_COLUMNS, *[F.col(f"`{c}`") for c in SILVER_COLUMNS])
+
+
+def typed_record(raw: DataFrame, lead: tuple[str, ...] = ("source_id",)) -> DataFrame:
     """Raw export rows -> typed silver values, no text formatting or sentinel fills."""
     typed = typed_trips(raw)
     return typed.select(
-        "source_id",
+        *lead,
         "Cidade",
         "TipoProduto",
         "StatusCorrida",

@@ -1,5 +1,6 @@
-"""Table sinks with create / replace / rename semantics."""
+"""Table sinks: create, replace and rename, and tables kept in parts per load and source."""
 
+from ridelake.sinks.parts import PartedTable, UnknownLoadError
 from ridelake.sinks.tables import (
     TableExistsError,
     TableMissingError,
@@ -12,12 +13,13 @@ from ridelake.sinks.tables import (
     replace_table,
     table_exists,
     table_properties,
-    write_table,
 )
 
 __all__ = [
+    "PartedTable",
     "TableExistsError",
     "TableMissingError",
+    "UnknownLoadError",
     "create_table",
     "create_view",
     "ensure_namespace",
@@ -27,5 +29,4 @@ __all__ = [
     "replace_table",
     "table_exists",
     "table_properties",
-    "write_table",
 ]

@@ -210,29 +210,6 @@ def replace_table(
     _drop_if_exists(spark, displaced)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """The folder that a catalog table names as its own."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"].rstrip("/")
-
-
-def switch_partitions(df: DataFrame, name: str, column: str, values: Sequence[int], fmt: str = "parquet") -> None:
-    """Put ``df`` in place of the partitions ``values`` of a table partitioned by ``column``.
-
-    Rows are written to a new folder beside the table's; then each partition is pointed
-    at its part of it.  No file is moved or deleted: a failed write changes nothing, other
-    partitions stay as they are, and readers that began earlier still find their files.
-    """
-    spark = df.sparkSession
-    folder = f"{table_location(spark, name)}-loads/{new_token()}"
-    df.write.format(fmt).partitionBy(column).save(folder)
-    for value in values:
-        part, where = f"PARTITION (`{column}` = {int(value)})", f"LOCATION '{folder}/{column}={int(value)}'"
-        spark.sql(f"ALTER TABLE {quote(name)} ADD IF NOT EXISTS {part} {where}")
-        spark.sql(f"ALTER TABLE {quote(name)} {part} SET {where}")
-    spark.catalog.refreshTable(quote(name))
-
-
 def _identifier(text: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", text)
 
@@ -259,33 +236,6 @@ def overwrite_table(
     replace_table(df, name, fmt, partition_by)
 
 
-def write_table(
-    df: DataFrame,
-    name: str,
-    mode: str = "error",
-    fmt: str = "parquet",
-    partition_by: Sequence[str] | None = None,
-    properties: Mapping[str, str] | None = None,
-    run_id: str | None = None,
-) -> None:
-    """Create (``mode="error"``) or replace (``mode="replace"``) a table.
-
-    Every attempt writes to a new folder of the namespace, so what a stopped one left
-    behind is never in the way, and a replaced version's files stay for its readers.
-    """
-    ns, table = split_name(name)
-    ensure_namespace(df.sparkSession, ns)
-    folder = None
-    if fmt.lower() not in ATOMIC_REPLACE_FORMATS:
-        folder = f"{df.sparkSession.catalog.getDatabase(ns).locationUri.rstrip('/')}/{table}-{new_token()}"
-    if mode == "error":
-        create_table(df, name, fmt, partition_by, properties, folder=folder)
-    elif mode == "replace":
-        replace_table(df, name, fmt, partition_by, properties, run_id, folder)
-    else:
-        raise ValueError(f"unknown write mode {mode!r}; use 'error' or 'replace'")
-
-
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
     """Rename a table within its namespace.
 

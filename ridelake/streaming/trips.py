@@ -4,11 +4,11 @@ Exports land as Parquet files in a landing folder.  Each stream reads them with
 the declared landing schema (no inference) and keeps its progress in a
 checkpoint folder, so a stopped stream restarts where it left off.
 
-Bronze, silver and gold append through Spark's file sink into catalog tables
-(``toTable``).  The sink commits every micro-batch to its own metadata log and
-readers only see committed files, so a batch replayed after a failure never
-doubles rows: exactly-once without any bookkeeping of ours.  Cleaning is
-row-local, so results never depend on batch boundaries.
+Bronze, silver and gold append each micro-batch to their layer as a part of its own,
+which readers see once it is whole.  A batch replayed after a failure takes the place of
+its first attempt, so rows are never doubled, and single sources can be replaced, undone or
+erased like those of any other load.  Cleaning is row-local, so results never depend on
+batch boundaries.
 
 Monthly counts are a stateful aggregation keyed by calendar month.  It uses no
 watermark on purpose: rows may land years after their trip and must still be
@@ -19,13 +19,16 @@ idempotent when a batch is replayed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.times import parse_time_text
 from ridelake.plans.layers import Lakehouse, create_source_views
-from ridelake.plans.trips import LANDING_COLUMNS, LANDING_SCHEMA, SILVER_COLUMNS, clean_trips, gold_record
+from ridelake.plans.trips import LANDING_COLUMNS, LANDING_SCHEMA, SILVER_COLUMNS, owned_trips
+from ridelake.sinks.parts import PartedTable
 from ridelake.sinks.tables import replace_table
 
 
@@ -48,44 +51,46 @@ def read_landing_stream(
     return reader.parquet(folder)
 
 
-def _start(writer, table: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
+def _append(
+    stream: DataFrame, table: PartedTable, checkpoint: str, available_now: bool, made: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Append ``made(batch)`` of every micro-batch to a layer; the checkpoint names the stream."""
+    table.ensure()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(made(batch), checkpoint, batch_id)
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.toTable(table)
+    return writer.start()
 
 
 def stream_bronze(
     stream: DataFrame, lake: Lakehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append arriving export rows, unchanged, to the source-partitioned bronze table."""
-    spark = stream.sparkSession
-    lake.ensure_namespaces(spark)
-    writer = stream.select(*LANDING_COLUMNS).writeStream.format(lake.table_format).partitionBy("source_id")
-    query = _start(writer, lake.bronze_table, checkpoint, available_now)
-    create_source_views(spark, lake.bronze_table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
+    """Append arriving export rows, unchanged, to bronze."""
+    table = lake.bronze_parts(stream.sparkSession)
+    query = _append(stream, table, checkpoint, available_now, lambda rows: rows.select(*LANDING_COLUMNS))
+    create_source_views(table, lake.bronze_source, LANDING_COLUMNS, lake.sources)
     return query
 
 
 def stream_silver(
     stream: DataFrame, lake: Lakehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Clean arriving export rows and append them to the source-partitioned silver table."""
-    spark = stream.sparkSession
-    lake.ensure_namespaces(spark)
-    writer = clean_trips(stream).writeStream.format(lake.table_format).partitionBy("source_id")
-    query = _start(writer, lake.silver_table, checkpoint, available_now)
-    create_source_views(spark, lake.silver_table, lake.silver_source, SILVER_COLUMNS, lake.sources)
+    """Clean arriving export rows and append them to silver."""
+    table = lake.silver_parts(stream.sparkSession)
+    query = _append(stream, table, checkpoint, available_now, owned_trips)
+    create_source_views(table, lake.silver_source, SILVER_COLUMNS, lake.sources)
     return query
 
 
 def stream_gold(
     stream: DataFrame, lake: Lakehouse, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Clean arriving export rows and append the gold record to the gold table."""
-    lake.ensure_namespaces(stream.sparkSession)
-    writer = gold_record(clean_trips(stream)).writeStream.format(lake.table_format)
-    return _start(writer, lake.gold_table, checkpoint, available_now)
+    """Clean arriving export rows and append them to gold."""
+    return _append(stream, lake.gold_parts(stream.sparkSession), checkpoint, available_now, owned_trips)
 
 
 def start_trip_streams(

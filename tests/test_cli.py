@@ -61,8 +61,6 @@ def test_stream_once_and_products(spark):
 def test_check_reports_a_load_that_lost_rows(spark, capsys):
     from ridelake import jobs
     from ridelake.plans import layers
-    from ridelake.plans.trips import clean_trips
-    from ridelake.sinks.tables import replace_table
 
     lake = layers.Lakehouse.scratch(spark, "chk")
     names = ["--bronze", lake.bronze, "--silver", lake.silver, "--gold", lake.gold]
@@ -70,7 +68,9 @@ def test_check_reports_a_load_that_lost_rows(spark, capsys):
     assert main(["check", *names], spark=spark) == 0
     assert layers.check_load(lake, spark) == []
     # Simulate a broken silver table that lost source 3's rows.
-    broken = clean_trips(read_table(spark, lake.bronze_table)).where("source_id <> 3")
-    replace_table(broken, lake.silver_table, partition_by=["source_id"])
+    silver = lake.silver_parts(spark)
+    state = silver.state()
+    state.parts = [p for p in state.parts if p.source != 3]
+    silver.publish(state)
     assert main(["check", *names], spark=spark) == 1
     assert "source 3: bronze has" in capsys.readouterr().out

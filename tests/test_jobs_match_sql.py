@@ -67,6 +67,7 @@ CASES = [
     (jobs.stream_gold_trips, sql.GOLD_TRIPS_SQL),
     (jobs.stream_monthly_trip_counts, sql.STREAM_MONTHLY_TRIP_COUNTS_SQL),
     (jobs.reload_source, sql.RELOADED_GOLD_SQL),
+    (jobs.storage_cleanup, sql.STORAGE_CLEANUP_SQL),
     (jobs.fare_corrections, sql.FARE_CORRECTIONS_SQL),
     (jobs.peak_concurrent_trips, sql.PEAK_CONCURRENT_TRIPS_SQL),
     (jobs.silver_riders, sql.CLEAN_RIDERS_SQL),

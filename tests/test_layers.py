@@ -9,8 +9,9 @@ from support import data_dir, rows_of
 from ridelake import jobs
 from ridelake.operators.columns import MissingColumnsError
 from ridelake.plans import layers
-from ridelake.plans.trips import LANDING_COLUMNS, SILVER_COLUMNS, clean_trips, gold_record
-from ridelake.sinks.tables import TableExistsError, read_table, replace_table
+from ridelake.plans.trips import LANDING_COLUMNS, SILVER_COLUMNS, clean_trips, gold_record, owned_trips
+from ridelake.sinks.parts import short_name
+from ridelake.sinks.tables import TableExistsError, read_table
 
 
 @pytest.fixture
@@ -75,29 +76,51 @@ def test_failed_gold_replace_keeps_previous_gold(spark, landed):
     lake = layers.Lakehouse.scratch(spark, "t")
     layers.run_trip_load(landed, lake)
     before = rows_of(read_table(spark, lake.gold_table))
-    broken = read_table(spark, lake.gold_table).select(F.raise_error(F.lit("stop")).alias("x"))
+    broken = landed.withColumn("city", F.raise_error(F.lit("stop")).cast("string"))
     with pytest.raises(Exception):
-        replace_table(broken, lake.gold_table)
+        layers.run_trip_load(broken, lake, mode="replace")
     assert rows_of(read_table(spark, lake.gold_table)) == before
 
 
-@pytest.mark.parametrize("stop_after", ["nothing", "half_bronze", "bronze", "half_silver", "silver"])
+def _half_written(table, rows, load_id):
+    """Leave a load's table as a killed driver leaves it: some sources written, none shown."""
+    name = f"{table.base}__{short_name(load_id)}_half"
+    table.begin(name)
+    table.insert(rows.where("source_id >= 4"), name)
+
+
+STOPS = ["nothing", "half_bronze", "bronze", "half_silver", "silver", "half_gold", "gold", "bronze_shown", "silver_shown"]
+
+
+def _stop_load(spark, landed, lake, load_id, stop):
+    """Run a load up to ``stop``, and no step further."""
+    rows = landed.select(*LANDING_COLUMNS)
+    steps = [
+        ("bronze", lake.bronze_parts(spark), rows),
+        ("silver", lake.silver_parts(spark), owned_trips(rows)),
+        ("gold", lake.gold_parts(spark), owned_trips(rows)),
+    ]
+    written = []
+    for name, table, made in steps if stop != "nothing" else []:
+        if stop == f"half_{name}":
+            return _half_written(table, made, load_id)
+        written.append((name, table, table.write(made, load_id)))
+        if stop == name:
+            return
+    for name, table, parts in written:
+        table.put(parts, load_id)
+        if stop == f"{name}_shown":
+            return
+
+
+@pytest.mark.parametrize("stop_after", STOPS)
 def test_resume_after_a_stop_matches_one_clean_run(spark, landed, stop_after):
     reference = layers.Lakehouse.scratch(spark, "ref")
     layers.run_trip_load(landed, reference)
     expected = _snapshot(spark, reference)
 
     lake = layers.Lakehouse.scratch(spark, "t")
-    load_id = layers.load_id_of(landed)
-    if stop_after == "half_bronze":
-        landed.where("source_id <= 2").write.partitionBy("source_id").saveAsTable(lake.bronze_table)
-    if stop_after in ("bronze", "half_silver", "silver"):
-        layers.load_bronze(landed, lake, load_id=load_id)
-    if stop_after == "half_silver":
-        half = clean_trips(spark.table(lake.bronze_table)).where("source_id >= 4")
-        half.write.partitionBy("source_id").saveAsTable(lake.silver_table)
-    if stop_after == "silver":
-        layers.load_silver(lake, spark, load_id=load_id)
+    _stop_load(spark, landed, lake, layers.load_id_of(landed), stop_after)
 
     layers.run_trip_load(landed, lake, mode="resume")
     got = _snapshot(spark, lake)
@@ -167,8 +190,8 @@ def test_written_files_are_clustered_by_request_date(spark, landed):
 
     lake = layers.Lakehouse.scratch(spark, "t")
     layers.run_trip_load(landed, lake)
-    for table in (lake.gold_table, lake.silver_table):
-        location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    for namespace in (lake.gold, lake.silver):
+        location = spark.catalog.getDatabase(namespace).locationUri
         files = glob.glob(location.removeprefix("file:") + "/**/*.parquet", recursive=True)
         assert files
         for path in files:
@@ -190,23 +213,20 @@ def test_load_failing_mid_write_can_be_rerun(spark, landed, mode):
     assert rows_of(gold) == rows_of(gold_record(clean_trips(landed)))
 
 
-@pytest.mark.parametrize("left", ["partial_staging", "renamed_aside"])
-def test_resume_clears_what_a_hard_stop_left(spark, landed, left):
+@pytest.mark.parametrize("stop", ["half_silver", "gold"])
+def test_what_a_hard_stop_left_never_shows_and_is_cleaned_up(spark, landed, stop):
     lake = layers.Lakehouse.scratch(spark, "t")
-    load_id = "load_2024_06_01"
     layers.run_trip_load(landed.where("source_id <= 3"), lake, mode="replace", load_id="earlier")
-    # Leftovers as a killed driver would leave them mid-replace of silver.
-    staging = f"{lake.silver}.trips__staging_{load_id}"
-    clean_trips(landed.limit(11)).write.partitionBy("source_id").saveAsTable(staging)
-    if left == "renamed_aside":
-        spark.sql(f"ALTER TABLE {lake.silver_table} RENAME TO {lake.silver}.trips__replaced_{load_id}")
-        spark.sql(f"MSCK REPAIR TABLE {lake.silver}.trips__replaced_{load_id} SYNC PARTITIONS")
-
-    layers.run_trip_load(landed, lake, mode="resume", load_id=load_id)
-    names = {t.name for t in spark.catalog.listTables(lake.silver) if not t.isTemporary}
-    assert not [n for n in names if "__" in n]
+    _stop_load(spark, landed, lake, "stopped", stop)
+    assert read_table(spark, lake.gold_table).count() == landed.where("source_id <= 3").count()
+
+    layers.run_trip_load(landed, lake, mode="resume", load_id="stopped")
     assert rows_of(layers.silver_rows(lake, spark)) == rows_of(clean_trips(landed))
     assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(landed)))
+    layers.clean_up(lake, spark, abandoned_after=0)
+    assert layers.stored_rows(lake, spark).where("table_rows <> stored_rows").count() == 0
+    names = {t.name for t in spark.catalog.listTables(lake.silver) if not t.isTemporary}
+    assert len([n for n in names if "__" in n]) == 1
 
 
 def test_layers_need_distinct_namespaces():

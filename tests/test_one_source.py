@@ -12,8 +12,11 @@ from support import data_dir, rows_of
 from ridelake import jobs
 from ridelake.functions.times import elapsed_seconds
 from ridelake.plans import layers
-from ridelake.plans.trips import EXPORT_COLUMNS, landed_csv_trips
-from ridelake.sinks.tables import TableExistsError, read_table
+from ridelake.plans.trips import EXPORT_COLUMNS, LANDING_COLUMNS, clean_trips, gold_record, landed_csv_trips
+from ridelake.session import run_dir
+from ridelake.sinks.parts import UnknownLoadError
+from ridelake.sinks.tables import TableExistsError, create_table, read_table
+from ridelake.streaming import trips as streams
 
 
 @pytest.fixture
@@ -52,6 +55,159 @@ def test_a_new_source_lands_beside_the_others_and_a_known_one_is_refused(spark,
     assert _sources(spark, lake) == before
 
 
+def _others(spark, lake, source):
+    """What every layer holds of the other sources."""
+    bronze = read_table(spark, lake.bronze_table).where(F.col("source_id") != source)
+    silver = read_table(spark, lake.silver_table).where(F.col("source_id") != source)
+    gold = lake.gold_parts(spark).rows().where(F.col("source_id") != source)
+    return rows_of(bronze), rows_of(silver), rows_of(gold)
+
+
+def _streamed(spark, landed, lake):
+    folder, checkpoints = run_dir(spark, "landing"), run_dir(spark, "ck")
+    landed.write.parquet(f"{folder}/first")
+    for query in streams.start_trip_streams(spark, folder, lake, checkpoints):
+        query.awaitTermination()
+    return folder, checkpoints
+
+
+@pytest.mark.parametrize("before", ["complete load", "half shown load", "streams"])
+@pytest.mark.parametrize("mode", ["replace", "resume"])
+def test_no_mode_touches_other_sources(spark, landed, before, mode):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    if before == "streams":
+        _streamed(spark, landed, lake)
+    else:
+        layers.run_trip_load(landed, lake)
+    if before == "half shown load":
+        bronze = lake.bronze_parts(spark)
+        bronze.put(bronze.write(landed.where("source_id = 4"), "stopped"), "stopped")
+    expected = _others(spark, lake, 4)
+    gold = layers.run_trip_load(landed.where("source_id = 4").limit(6), lake, mode=mode, load_id="corrected")
+    assert _others(spark, lake, 4) == expected
+    assert gold.count() == landed.where("source_id != 4").count() + 6
+    assert layers.check_load(lake, spark) == []
+
+
+def test_one_export_file_resumes_source_by_source(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    for n in (1, 2, 2):
+        gold = layers.run_trip_load(landed.where(F.col("source_id") == n), lake, mode="resume")
+    assert gold.count() == landed.where("source_id <= 2").count()
+
+
+def test_resuming_an_old_load_keeps_the_later_one(spark, landed):
+    lake, fourth = layers.Lakehouse.scratch(spark, "one"), landed.where("source_id = 4")
+    bronze = lake.bronze_parts(spark)
+    bronze.put(bronze.write(fourth, "old"), "old")  # stopped before silver showed anything
+    layers.run_trip_load(fourth.limit(5), lake, mode="replace", load_id="later")
+    assert layers.run_trip_load(fourth, lake, mode="resume", load_id="old").count() == 5
+    assert layers.check_load(lake, spark) == []
+
+
+def test_readers_find_whole_loads_at_every_step(spark, landed, monkeypatch):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    layers.run_trip_load(landed, lake)
+    counts, spark_sql = set(), type(spark).sql
+
+    def watched(session, query, *args, **kwargs):
+        counts.add(spark_sql(spark, f"SELECT count(*) FROM {lake.gold_table}").first()[0])
+        return spark_sql(session, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    layers.run_trip_load(landed.where("source_id IN (1, 4)").limit(9), lake, mode="replace")
+    monkeypatch.undo()
+    assert counts == {landed.count(), read_table(spark, lake.gold_table).count()}
+
+
+def test_streams_go_on_after_a_correction(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    folder, checkpoints = _streamed(spark, landed, lake)
+    layers.run_trip_load(landed.where("source_id = 1").limit(3), lake, mode="replace", load_id="fix")
+    for part, expected in (("second", 3 + 2), ("third", 3 + 4)):
+        landed.where("source_id = 1").limit(2).write.parquet(f"{folder}/{part}")
+        for query in streams.start_trip_streams(spark, folder, lake, checkpoints):
+            query.awaitTermination()
+        assert lake.gold_parts(spark).rows().where("source_id = 1").count() == expected
+    layers.undo_load(lake, spark, "fix")
+    assert lake.gold_parts(spark).rows().where("source_id = 1").count() == landed.where("source_id = 1").count() + 4
+
+
+def test_a_replayed_batch_is_not_added_twice(spark, landed):
+    bronze = layers.Lakehouse.scratch(spark, "one").bronze_parts(spark)
+    for batch in (0, 0, 1, 1, 0):
+        bronze.append(landed.select(*LANDING_COLUMNS), "stream", batch)
+    assert bronze.rows().count() == 2 * landed.count()
+
+
+def test_undo_restores_one_load_and_keeps_later_ones(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    layers.run_trip_load(landed, lake, load_id="all")
+    before = _sources(spark, lake)
+    layers.run_trip_load(landed.where("source_id = 1").withColumn("fare_amount", F.lit(None).cast("double")), lake, "replace", "bad")
+    layers.run_trip_load(landed.where("source_id = 2").limit(4), lake, "replace", "good")
+    for _ in range(2):
+        layers.undo_load(lake, spark, "bad")
+        after = _sources(spark, lake)
+        assert {n: after[n] for n in (1, 3, 4, 5)} == {n: before[n] for n in (1, 3, 4, 5)}
+        assert sum(after[2][0].values()) == sum(after[2][1].values()) == 4
+    with pytest.raises(UnknownLoadError, match="never made"):
+        layers.undo_load(lake, spark, "never made")
+    assert _sources(spark, lake) == after
+
+
+def test_undo_passes_over_loads_undone_before(spark, landed):
+    lake, first = layers.Lakehouse.scratch(spark, "one"), landed.where("source_id = 1")
+    layers.run_trip_load(first, lake, load_id="all")
+    layers.run_trip_load(first.limit(3), lake, "replace", "bad")
+    layers.run_trip_load(first.limit(5), lake, "replace", "worse")
+    layers.undo_load(lake, spark, "bad")
+    assert read_table(spark, lake.gold_table).count() == 5
+    layers.undo_load(lake, spark, "worse")
+    assert read_table(spark, lake.gold_table).count() == first.count()
+
+
+def test_erased_riders_are_gone_from_every_file(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    _streamed(spark, landed.where("source_id = 2"), lake)
+    layers.run_trip_load(landed.where("source_id != 2"), lake)
+    layers.load_silver_typed(lake, spark)
+    asked = landed.select("rider_id").distinct().orderBy("rider_id").limit(9).union(spark.range(-1, 0)).persist()
+    # A made-up rider whose trips equal those of an erased one in all that readers see.
+    twin = landed.join(asked, "rider_id", "left_semi").withColumn("rider_id", F.lit(-7).cast("long")).withColumn("source_id", F.lit(6))
+    layers.run_trip_load(twin.select(*LANDING_COLUMNS), lake, load_id="twin")
+    layers.run_trip_load(landed.where("source_id = 1").limit(3), lake, "replace", "fix")
+    kept = landed.unionByName(twin).join(asked, "rider_id", "left_anti")
+    create_table(landed.select("rider_id").distinct(), f"{lake.bronze}.riders")
+    for _ in range(2):
+        layers.erase_riders(lake, spark, asked, profiles=f"{lake.bronze}.riders")
+        for table in lake.layers(spark):
+            for name in table.tables():
+                assert read_table(spark, f"{table.namespace}.{name}").join(asked, "rider_id", "left_semi").count() == 0
+        assert read_table(spark, f"{lake.bronze}.riders").join(asked, "rider_id", "left_semi").count() == 0
+        assert layers.check_load(lake, spark) == []
+    layers.undo_load(lake, spark, "fix")
+    assert rows_of(read_table(spark, lake.bronze_table)) == rows_of(kept.select(*LANDING_COLUMNS))
+    assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(kept)))
+
+
+def test_clean_up_leaves_shown_rows_and_running_loads(spark, landed):
+    lake = layers.Lakehouse.scratch(spark, "one")
+    layers.run_trip_load(landed, lake)
+    layers.run_trip_load(landed.where("source_id = 4").limit(8), lake, "replace", "fix")
+    running = lake.bronze_parts(spark).write(landed.limit(2), "running")
+    before = _sources(spark, lake)
+    for _ in range(2):
+        layers.clean_up(lake, spark)
+        assert _sources(spark, lake) == before
+        left = layers.stored_rows(lake, spark).agg(F.sum(F.col("stored_rows") - F.col("table_rows"))).first()[0]
+        assert left == lake.bronze_parts(spark).rows(running).count() == 2
+    with pytest.raises(UnknownLoadError):
+        layers.undo_load(lake, spark, "fix")
+    layers.clean_up(lake, spark, abandoned_after=0)
+    assert layers.stored_rows(lake, spark).where("stored_rows <> table_rows").count() == 0
+
+
 def test_resume_passes_a_folder_that_the_catalog_does_not_know(spark, landed):
     lake = layers.Lakehouse.scratch(spark, "one")
     for table in (lake.bronze_table, lake.silver_table):

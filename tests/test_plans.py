@@ -70,9 +70,13 @@ def test_rider_joins_aggregate_before_joining(spark):
 
 def test_source_table_prunes_partitions(spark):
     lake = layers.Lakehouse.scratch(spark, "plan")
-    layers.load_bronze(jobs.trips_table(spark, data_dir("sf0.001")), lake)
+    trips = jobs.trips_table(spark, data_dir("sf0.001"))
+    layers.load_bronze(trips, lake)
+    layers.load_bronze(trips.where("source_id = 4").limit(4), lake, mode="replace")
     plan = plan_of(spark.table(lake.bronze_source(4)))
-    assert "PartitionFilters: [isnotnull(source_id" in plan and "(source_id#" in plan
+    # Of both loads, only the later one's files of source 4 are read.
+    read = re.findall(r"Location: \S+ \[([^]]*)\]", plan)
+    assert sorted(p.rpartition("/")[2] for p in read) == ["", "source_id=4"], plan
 
 
 def test_gold_reads_silver_in_one_scan(spark):
