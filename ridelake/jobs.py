@@ -23,7 +23,7 @@ from ridelake.functions.times import elapsed_seconds, minutes_text, parse_time_t
 from ridelake.operators.columns import column_presence
 from ridelake.operators.rows import exclude_timestamp as drop_stamped_rows
 from ridelake.operators.rows import preview_rows as ordered_preview
-from ridelake.plans import accounts, layers, products, quality, reports
+from ridelake.plans import accounts, layers, places, pricing, products, quality, reports
 from ridelake.plans.trips import (
     EXPORT_COLUMNS,
     clean_trips,
@@ -371,6 +371,30 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.peak_concurrent_trips(trips_table(spark, data_dir))
 
 
+def rider_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.rider_statements(trips_table(spark, data_dir))
+
+
+def trips_against_price_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.trips_against_price_cards(trips_table(spark, data_dir), catalog_table(spark, data_dir))
+
+
+def fare_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.fare_forecast(trips_table(spark, data_dir))
+
+
+def rider_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.rider_top_places(trips_table(spark, data_dir))
+
+
+def shareable_pickup_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.shareable_pickup_map(trips_table(spark, data_dir))
+
+
+def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return places.pickup_zones(trips_table(spark, data_dir))
+
+
 def silver_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed rider profiles into the silver rider table and read it back."""
     ns = _scratch_namespace(spark, "silver")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.text import spelling_key
 from ridelake.functions.times import parse_time_text
+from ridelake.plans.pricing import currency_code
 from ridelake.plans.quality import dedup_trip_exports
 from ridelake.plans.trips import EXPORT_COLUMNS
 
@@ -37,6 +38,34 @@ def fare_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
+def rider_statements(raw: DataFrame) -> DataFrame:
+    """Monthly statement per rider and currency: new trips, fares charged, corrections, balance.
+
+    A trip's first export books its fare, each later one the change since the export before,
+    in the month that the export landed.  Closed months therefore never change.
+    """
+    exports = raw.groupBy(*TRIP_IDENTITY, "exported_at").agg(F.coalesce(F.max("fare_amount"), F.lit(0.0)).alias("fare"))
+    before = F.lag("fare").over(Window.partitionBy(*TRIP_IDENTITY).orderBy("exported_at"))
+    booked = exports.select(
+        "rider_id",
+        currency_code("fare_currency").alias("currency"),
+        F.year("exported_at").alias("year"),
+        F.month("exported_at").alias("month"),
+        "fare",
+        before.alias("before"),
+    )
+    first = F.col("before").isNull()
+    months = booked.groupBy("rider_id", "currency", "year", "month").agg(
+        F.count_if(first).alias("new_trips"),
+        F.coalesce(F.sum(F.when(first, F.col("fare"))), F.lit(0.0)).alias("charged"),
+        F.coalesce(F.sum(F.col("fare") - F.col("before")), F.lit(0.0)).alias("corrected"),
+    )
+    so_far = Window.partitionBy("rider_id", "currency").orderBy("year", "month")
+    months = months.withColumn("balance", F.sum(F.col("charged") + F.col("corrected")).over(so_far))
+    amounts = {name: F.round(name, 2) + F.lit(0.0) for name in ("charged", "corrected", "balance")}
+    return months.withColumns(amounts)
+
+
 def utc_moment(text: str) -> Column:
     """A time text as a UTC clock time: its clock less the first offset written behind it."""
     behind = F.substring(text, 20, 1_000_000)

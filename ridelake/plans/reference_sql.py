@@ -352,3 +352,66 @@ CLEAN_RIDERS_SQL = """SELECT rider_id,
     home_city, regexp_replace(trim(lower(strip_accents(home_city))), ' +', ' ', 'g') AS home_city_key,
     rider_type, signup_at, updated_at
 FROM (SELECT *, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM riders)"""
+
+_CURRENCY = "coalesce(upper(trim(fare_currency)), 'BRL')"
+_CITY_KEY = "regexp_replace(trim(lower(strip_accents(city))), ' +', ' ', 'g')"
+
+TRIPS_AGAINST_PRICE_CARDS_SQL = f"""WITH cards AS (
+    SELECT *, {_CITY_KEY} AS city_key FROM product_catalog WHERE active
+    QUALIFY row_number() OVER (PARTITION BY product_code, city_key ORDER BY modified_date DESC NULLS LAST, product_id DESC) = 1
+)
+SELECT rider_id, source_id, exported_at, t.city, product_type, request_time, product_id, fare_amount, expected_fare,
+    CASE WHEN {_CURRENCY} = 'BRL' THEN fare_amount - expected_fare END AS fare_difference
+FROM (SELECT t.*, c.product_id, base_fare + per_km * (distance::FLOAT::DOUBLE * 1.60934::DOUBLE)
+        + per_minute * ((epoch(dropoff_ts) - epoch(begin_ts)) / 60) AS expected_fare
+    FROM (SELECT *, {_CITY_KEY} AS city_key FROM ({TRIPS_PARSED_SQL}) WHERE status = 'completed') t
+    LEFT JOIN cards c ON c.product_code = t.product_type AND c.city_key = t.city_key) t"""
+
+RIDER_TOP_PLACES_SQL = f"""WITH trips AS (SELECT * FROM ({DEDUP_TRIP_EXPORTS_SQL}) WHERE status = 'completed'),
+visits AS (
+    SELECT rider_id, begintrip_lat AS lat, begintrip_lng AS lng, 1 AS pickup FROM trips
+    UNION ALL SELECT rider_id, dropoff_lat, dropoff_lng, 0 FROM trips
+)
+SELECT rider_id, row_number() OVER (PARTITION BY rider_id ORDER BY visits DESC, lat_cell, lng_cell)::INT AS rank,
+    lat_cell, lng_cell, pickups, dropoffs, visits
+FROM (SELECT rider_id, floor(lat * 100::DOUBLE)::BIGINT AS lat_cell, floor(lng * 100::DOUBLE)::BIGINT AS lng_cell,
+        sum(pickup)::BIGINT AS pickups, sum(1 - pickup)::BIGINT AS dropoffs, count(*) AS visits
+    FROM visits WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT (lat = 0 AND lng = 0) GROUP BY ALL)
+QUALIFY rank <= 5"""
+
+RIDER_STATEMENTS_SQL = f"""WITH exports AS (
+    SELECT *, lag(fare) OVER (PARTITION BY {_TRIP_IDENTITY} ORDER BY exported_at) AS before
+    FROM (SELECT {_TRIP_IDENTITY}, exported_at, coalesce(max(fare_amount), 0) AS fare FROM trip_history GROUP BY ALL)
+), months AS (
+    SELECT rider_id, {_CURRENCY} AS currency, year(exported_at)::INT AS year, month(exported_at)::INT AS month,
+        count(*) FILTER (before IS NULL) AS new_trips, coalesce(sum(fare) FILTER (before IS NULL), 0) AS charged,
+        coalesce(sum(fare - before), 0) AS corrected
+    FROM exports GROUP BY ALL
+)
+SELECT rider_id, currency, year, month, new_trips, round(charged, 2) AS charged, round(corrected, 2) AS corrected,
+    round(sum(charged + corrected) OVER (PARTITION BY rider_id, currency ORDER BY year, month), 2) AS balance
+FROM months"""
+
+
+def _squares(n: int, source: str) -> str:
+    """Trips and riders of ``source`` per year and square, where five riders or more meet."""
+    return f"""SELECT year, {n} AS cells_per_degree, floor(begintrip_lat * {n}::DOUBLE)::BIGINT AS lat_cell,
+        floor(begintrip_lng * {n}::DOUBLE)::BIGINT AS lng_cell, count(*) AS trips, count(DISTINCT rider_id) AS riders
+    FROM {source} GROUP BY ALL HAVING count(DISTINCT rider_id) >= 5"""
+
+
+def _unpublished(n: int, source: str) -> str:
+    return f"""SELECT t.* FROM {source} t ANTI JOIN map_{n} m ON t.year = m.year
+        AND floor(begintrip_lat * {n}::DOUBLE) = lat_cell AND floor(begintrip_lng * {n}::DOUBLE) = lng_cell"""
+
+
+SHAREABLE_PICKUP_MAP_SQL = f"""WITH parsed AS ({TRIPS_PARSED_SQL.replace('FROM trip_history', f'FROM ({DEDUP_TRIP_EXPORTS_SQL})')}),
+left_100 AS (
+    SELECT *, year(request_ts)::INT AS year FROM parsed WHERE request_ts IS NOT NULL AND begintrip_lat IS NOT NULL
+        AND begintrip_lng IS NOT NULL AND NOT (begintrip_lat = 0 AND begintrip_lng = 0)
+),
+map_100 AS ({_squares(100, 'left_100')}),
+left_10 AS ({_unpublished(100, 'left_100')}),
+map_10 AS ({_squares(10, 'left_10')}),
+left_1 AS ({_unpublished(10, 'left_10')})
+FROM map_100 UNION ALL FROM map_10 UNION ALL ({_squares(1, 'left_1')})"""

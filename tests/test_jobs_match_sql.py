@@ -71,6 +71,10 @@ CASES = [
     (jobs.fare_corrections, sql.FARE_CORRECTIONS_SQL),
     (jobs.peak_concurrent_trips, sql.PEAK_CONCURRENT_TRIPS_SQL),
     (jobs.silver_riders, sql.CLEAN_RIDERS_SQL),
+    (jobs.rider_statements, sql.RIDER_STATEMENTS_SQL),
+    (jobs.trips_against_price_cards, sql.TRIPS_AGAINST_PRICE_CARDS_SQL),
+    (jobs.rider_top_places, sql.RIDER_TOP_PLACES_SQL),
+    (jobs.shareable_pickup_map, sql.SHAREABLE_PICKUP_MAP_SQL),
 ]
 
 
