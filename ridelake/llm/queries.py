@@ -11,7 +11,19 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ridelake.llm import decontamination, exact_dedup, main_text, packing, personal_data, repeated_passages, secrets, simhash, tokens, toxicity
+from ridelake.llm import (
+    decontamination,
+    embedding_dedup,
+    exact_dedup,
+    main_text,
+    packing,
+    personal_data,
+    repeated_passages,
+    secrets,
+    simhash,
+    tokens,
+    toxicity,
+)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -134,3 +146,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_live",
         "n_copied",
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, group and fate of every embedding among those of its label."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
