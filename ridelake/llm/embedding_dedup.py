@@ -109,7 +109,8 @@ def near_duplicate_vectors(
     links of others but name no group.
     """
     spark = embeddings.sparkSession
-    vector = F.col(vector_col).cast("array<double>")
+    kind = "array<float>" if dict(embeddings.dtypes)[vector_col] == "array<float>" else "array<double>"
+    vector = F.col(vector_col).cast(kind)
     sound = (
         F.col(label_col).isNotNull() & vector.isNotNull()
         & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -143,7 +144,7 @@ def near_duplicate_vectors(
 
     placed = distinct.where("first_id IS NOT NULL").mapInPandas(
         assign,
-        "key_0 long, key_1 long, first_id long, copies long, label string, vector array<double>, size int, own_cell int, cells array<int>",
+        f"key_0 long, key_1 long, first_id long, copies long, label string, vector {kind}, size int, own_cell int, cells array<int>",
     )
     group = ["label", "size", "cell"]
     met = saved(placed.withColumn("cell", F.explode("cells")).withColumn("home", F.col("cell") == F.col("own_cell")))
