@@ -42,7 +42,7 @@ from ridelake.functions.times import (
     weekday_pt,
 )
 from ridelake.operators.columns import derive_columns, rename_columns, require_columns, select_columns
-from ridelake.sources.files import read_csv_declared, read_csv_inferred, source_number
+from ridelake.sources.files import read_csv_declared, read_csv_inferred, read_csv_layouts, source_number
 
 # Landing sources of trip exports; source n lands as its own export file.
 SOURCES: tuple[int, ...] = (1, 2, 3, 4, 5)
@@ -191,6 +191,7 @@ def landed_csv_trips(
     source_pattern: str = r"trips_data_user([0-9]+)\.csv",
     rider_pattern: str | None = None,
     infer_types: bool = False,
+    any_layout: bool = False,
 ) -> DataFrame:
     """Landing rows from per-source CSV exports, ready for the bronze load.
 
@@ -200,20 +201,23 @@ def landed_csv_trips(
     clock, independent of the session zone) and ``rider_id`` from
     ``rider_pattern`` when given, else NULL.  Headers are validated against the
     declared export schema; ``infer_types`` instead infers types from the values,
-    at the cost of a full extra pass.
+    at the cost of a full extra pass.  ``any_layout`` takes files whose headers name the
+    export columns in another order, among others, or that a spreadsheet wrote.
     """
-    if infer_types:
+    file, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    if any_layout:
+        df = read_csv_layouts(spark, path, EXPORT_SCHEMA)
+        file, modified = F.col("file.file_path"), F.col("file.file_modification_time")
+    elif infer_types:
         df = read_csv_inferred(spark, path)
         require_columns(df, EXPORT_COLUMNS, "landed CSV export")
     else:
         df = read_csv_declared(spark, path, EXPORT_SCHEMA)
-    file = F.col("_metadata.file_path")
-    modified = F.col("_metadata.file_modification_time")
     exported_at = F.timestamp_add("MICROSECOND", F.unix_micros(modified), ntz_literal("1970-01-01 00:00:00"))
     rider = F.regexp_extract(file, rider_pattern, 1).try_cast("long") if rider_pattern else F.lit(None).cast("long")
     return df.select(
         rider.alias("rider_id"),
-        source_number(source_pattern).alias("source_id"),
+        source_number(source_pattern, file).alias("source_id"),
         exported_at.alias("exported_at"),
         *[F.col(c) for c in EXPORT_COLUMNS],
     )

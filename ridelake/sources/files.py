@@ -7,12 +7,16 @@ so any number of files is read in one distributed scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import csv
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 # CSV settings shared by every landed export: keep spaces, empty fields are NULL, and a
 # quote inside a quoted field is doubled, so a backslash is an ordinary character.
@@ -32,9 +36,9 @@ def _with_source(df: DataFrame, file_pattern: str | None) -> DataFrame:
     return df.select(source_number(file_pattern).alias("source_id"), *[F.col(f"`{c}`") for c in df.columns])
 
 
-def source_number(file_pattern: str) -> Column:
+def source_number(file_pattern: str, file: Column | None = None) -> Column:
     """Source number in each row's file name; a file without one stops the load, naming it."""
-    file = F.col("_metadata.file_path")
+    file = F.col("_metadata.file_path") if file is None else file
     number = F.regexp_extract(file, file_pattern, 1).try_cast("int")
     return F.coalesce(number, F.raise_error(F.concat(F.lit("no source number in the name of "), file)).cast("int"))
 
@@ -43,19 +47,30 @@ class CsvHeaderError(ValueError):
     """Raised when a landed CSV header lacks a declared column or lists it elsewhere."""
 
 
-def csv_headers(spark: SparkSession, path: str | list[str], parallelism: int = 8) -> dict[str, list[str]]:
-    """Header names of every CSV file under ``path``.
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of every file; a file's first block is read by one task, in order."""
+    seen = set()
+    for batch in batches:
+        files = batch.column("file")
+        new = [file for file in files.unique().to_pylist() if file not in seen]
+        seen.update(new)
+        yield batch.take(pa.array([files.index(file).as_py() for file in new], pa.int64()))
+
+
+def header_lines(spark: SparkSession, path: str | list[str]) -> dict[str, str]:
+    """The first line of every file under ``path``, found by one Spark job over all of them."""
+    place = F.col("_metadata")
+    lines = spark.read.text(path).where(place["file_block_start"] == 0).select("value", place["file_path"].alias("file"))
+    return {row["file"]: row["value"] for row in lines.mapInArrow(_first_lines, "value string, file string").collect()}
 
-    Each file's header is its first line; Spark's CSV reader reads just that
-    line to name the columns.  Files are listed once and checked concurrently.
-    """
-    files = spark.read.text(path).inputFiles()
 
-    def header(file: str) -> tuple[str, list[str]]:
-        return file, spark.read.options(**_CSV_OPTIONS).csv(file).columns
+def _names(line: str, separator: str = ",") -> list[str]:
+    return next(csv.reader([line.removeprefix("\ufeff")], delimiter=separator), [])
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return dict(pool.map(header, sorted(files)))
+
+def csv_headers(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """Header names of every CSV file under ``path``."""
+    return {file: _names(line) for file, line in sorted(header_lines(spark, path).items())}
 
 
 def check_csv_headers(headers: dict[str, list[str]], expected: Sequence[str]) -> None:
@@ -108,7 +123,8 @@ def read_csv_declared(
 
     Every file's header must list the declared names in the declared order;
     otherwise :class:`CsvHeaderError` names the missing or misplaced column
-    before anything is read, instead of binding values to the wrong column.
+    before anything is loaded, instead of binding values to the wrong column.  The check is
+    one pass over the text; without ``validate_headers`` it is left to the tasks that load.
     ``enforceSchema`` stays off as well, so a file landing after the check is
     still validated by Spark when it is read.
     """
@@ -123,6 +139,49 @@ def read_csv_declared(
     return _with_source(df, source_pattern)
 
 
+def _number(text: Column) -> Column:
+    """A number with a decimal comma or point; other text stops the load, whatever the session's settings."""
+    value = F.replace(text, F.lit(","), F.lit(".")).try_cast("double")
+    wrong = F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double")
+    return F.when(text.isNotNull(), F.coalesce(value, wrong))
+
+
+def read_csv_layouts(
+    spark: SparkSession, path: str | list[str], schema: StructType, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files whose headers name the columns of ``schema`` in any order, among others.
+
+    Fields are separated by commas, or by semicolons as spreadsheets write them, with decimal
+    commas.  Files with the same header are read together, so years of small exports make as
+    many scans as they have layouts.  A file that lacks a column is a :class:`CsvHeaderError`
+    naming both, before anything is loaded.  Rows keep their file's ``_metadata`` as ``file``.
+    """
+    layouts = defaultdict(list)
+    for file, line in sorted(header_lines(spark, path).items()):
+        layouts[line].append(unquote(file))
+    if not layouts:
+        return spark.createDataFrame([], schema).withColumn("file", F.lit(None).cast("struct<file_path:string,file_modification_time:timestamp>"))
+    frames = []
+    for line, files in layouts.items():
+        separator = max(",;", key=lambda s: len({*_names(line, s)} & {*schema.names}))
+        names = _names(line, separator)
+        for column in schema.names:
+            if column not in names:
+                raise CsvHeaderError(f"{files[0]}: header lacks declared column '{column}'")
+        # Columns are told apart by place: others may repeat a name.
+        places = [f"_{n}" for n in range(len(names))]
+        rows = spark.read.options(**_CSV_OPTIONS).options(sep=separator, multiLine=multi_line, enforceSchema=True)
+        rows = rows.schema(", ".join(f"{place} string" for place in places)).csv(files)
+        values = [(F.col(places[names.index(f.name)]), f) for f in schema.fields]
+        frames.append(
+            rows.select(
+                *((_number(v) if isinstance(f.dataType, DoubleType) else v.cast(f.dataType)).alias(f.name) for v, f in values),
+                F.struct("_metadata.file_path", "_metadata.file_modification_time").alias("file"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 def read_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a Parquet dataset with its embedded schema (vectorized, pushdown-capable)."""
     paths = [path] if isinstance(path, str) else list(path)
