@@ -50,6 +50,7 @@ from ridelake.sinks.tables import (
     quote,
     read_table,
     replace_table,
+    table_buckets,
     table_exists,
 )
 
@@ -334,8 +335,8 @@ def erase_riders(lake: Lakehouse, spark: SparkSession, riders: DataFrame, profil
     for table in lake.layers(spark):
         table.erase("rider_id", riders)
     if profiles and table_exists(spark, profiles):
-        stored = read_table(spark, profiles)
-        replace_table(stored.join(riders.select("rider_id").distinct(), "rider_id", "left_anti"), profiles)
+        kept = read_table(spark, profiles).join(riders.select("rider_id").distinct(), "rider_id", "left_anti")
+        replace_table(kept, profiles, bucket_by=table_buckets(spark, profiles), keep_previous=False)
 
 
 def clean_up(lake: Lakehouse, spark: SparkSession, abandoned_after: float = ABANDONED_AFTER_SECONDS) -> None:

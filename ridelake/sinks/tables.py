@@ -1,10 +1,11 @@
 """Catalog table lifecycle: create, replace, overwrite and rename.
 
 Spark's session catalog refuses ``CREATE OR REPLACE TABLE`` for file tables, and
-``mode("overwrite").saveAsTable`` drops the old table before the new rows are
-written, so a failing query would lose it.  :func:`replace_table` instead writes
-a staging table first and swaps names only after the write succeeded.  The swap
-is two catalog renames; it assumes one writer per table at a time.
+``mode("overwrite").saveAsTable`` drops the old table before the new rows are written, so a
+failing query would lose it.  Here a table's name is a view that points at a managed table
+with its current version.  Replacing rows and columns writes a new version and then moves the
+pointer, which is one catalog step: no file moves, a failed write changes nothing, and
+readers find the old rows or the new ones at every moment.  One writer per table at a time.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from ridelake.session import new_token
 
 
+# Where a table's name says which versions it has.
+VERSION, PREVIOUS = "ridelake.version", "ridelake.previous_version"
 # Table formats whose catalogs replace a table atomically (CREATE OR REPLACE).
 ATOMIC_REPLACE_FORMATS = ("delta", "iceberg")
 
@@ -71,19 +74,36 @@ def _write(
     fmt: str,
     partition_by: Sequence[str] | None,
     bucket_by: tuple[int, Sequence[str]] | None = None,
-    folder: str | None = None,
-) -> None:
+    properties: Mapping[str, str] | None = None,
+) -> str:
+    """Store ``df`` as a new version of a table; a failed write leaves nothing."""
+    version = f"{name}__{new_token()}"
     if bucket_by:
         df = df.repartition(bucket_by[0], *bucket_by[1])  # one file per bucket, not one per task and bucket
     writer = df.write.format(fmt).mode("errorifexists")
-    if folder:
-        writer = writer.option("path", folder)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if bucket_by:
         buckets, columns = bucket_by
         writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
-    writer.saveAsTable(quote(name))
+    try:
+        writer.saveAsTable(quote(version))
+        set_properties(df.sparkSession, version, properties or {})
+    except BaseException:
+        _drop_if_exists(df.sparkSession, version)
+        raise
+    return version
+
+
+def _point(spark: SparkSession, name: str, version: str, previous: str = "", replace: bool = False) -> None:
+    verb = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW"
+    known = f"'{VERSION}' = '{version}', '{PREVIOUS}' = '{previous}'"
+    spark.sql(f"{verb} {quote(name)} TBLPROPERTIES ({known}) AS SELECT * FROM {quote(version)}")
+
+
+def stored_as(spark: SparkSession, name: str) -> str:
+    """The managed table that holds the rows of ``name`` now."""
+    return table_properties(spark, name).get(VERSION, name)
 
 
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
@@ -93,10 +113,21 @@ def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]
     spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ({body})")
 
 
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(stored_as(spark, name))}").collect()
+    return {r["col_name"]: r["data_type"] for r in rows}
+
+
 def table_provider(spark: SparkSession, name: str) -> str:
     """The table's data source (``parquet``, ``orc``, ``delta``, ...), lower-cased."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").where("col_name = 'Provider'").collect()
-    return rows[0]["data_type"].lower() if rows else ""
+    return _details(spark, name).get("Provider", "").lower()
+
+
+def table_buckets(spark: SparkSession, name: str) -> tuple[int, list[str]] | None:
+    """Number and columns of the table's buckets, as :func:`create_table` takes them."""
+    details = _details(spark, name)
+    columns = re.findall("`([^`]+)`", details.get("Bucket Columns", ""))
+    return (int(details["Num Buckets"]), columns) if columns else None
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -111,12 +142,9 @@ def create_table(
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
     bucket_by: tuple[int, Sequence[str]] | None = None,
-    folder: str | None = None,
 ) -> None:
     """Create a managed table from ``df``; an existing table is an error and stays intact.
 
-    With ``folder`` the table lies there instead and its files outlive it.
-
     ``bucket_by=(n, columns)`` stores rows hashed into ``n`` buckets on
     ``columns`` (sorted within each bucket), so later joins and aggregations on
     those columns read the table without shuffling it.
@@ -126,29 +154,17 @@ def create_table(
     ensure_namespace(spark, ns)
     if table_exists(spark, name):
         raise TableExistsError(f"table {name} already exists")
-    _write(df, name, fmt, partition_by, bucket_by, folder)
-    set_properties(spark, name, properties or {})
+    version = _write(df, name, fmt, partition_by, bucket_by, properties)
+    try:
+        _point(spark, name, version)
+    except BaseException:  # such as another create that was faster
+        _drop_if_exists(spark, version)
+        raise
 
 
 def _drop_if_exists(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-
-
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    """Catalog rename that keeps partitioned tables readable.
-
-    Some catalogs move a managed table's folder on rename but keep the old
-    partition locations; re-syncing partitions from the new folder fixes that
-    (a listing of partition folders, not a data scan).  It is needed on every
-    rename, including the displaced table of a swap: otherwise dropping that
-    table would delete partition folders the new table now occupies.
-    """
-    spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(new)}")
-    ns, table = split_name(new)
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{ns}.{table}"))
-    if partitioned and table_provider(spark, new) not in ATOMIC_REPLACE_FORMATS:
-        spark.sql(f"MSCK REPAIR TABLE {quote(new)} SYNC PARTITIONS")
-    spark.catalog.refreshTable(quote(new))
+    if name:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
 
 
 def replace_table(
@@ -157,26 +173,20 @@ def replace_table(
     fmt: str = "parquet",
     partition_by: Sequence[str] | None = None,
     properties: Mapping[str, str] | None = None,
-    run_id: str | None = None,
-    folder: str | None = None,
+    bucket_by: tuple[int, Sequence[str]] | None = None,
+    keep_previous: bool = True,
 ) -> None:
     """Store ``df`` as ``name``, replacing rows and schema of any table there.
 
+    The version before stays for readers that began on it, until the next replacement or,
+    without ``keep_previous``, not at all.  A plain table that this library did not create is
+    an error and stays as it is.
+
     Formats with transactional catalogs (``ATOMIC_REPLACE_FORMATS``) use their
-    own atomic ``CREATE OR REPLACE``.  For plain file tables the new rows go to
-    a staging table in the same namespace.  If that write fails, the staging
-    table (made by this call) is dropped and the old table is untouched.
-    Otherwise the old table is renamed aside, the staging table takes its name,
-    and the displaced version is dropped.  With ``folder`` the new version lies there,
-    so that renames move no files.
-
-    ``run_id`` names the staging and displaced tables after a run (a load id)
-    instead of a fresh token, so a run resumed after a hard stop finds what its
-    own interrupted attempt left: a partial staging table is dropped, and a
-    table left renamed aside mid-swap is first put back under its name.
+    own atomic ``CREATE OR REPLACE``.
     """
     spark = df.sparkSession
-    ns, table = split_name(name)
+    ns, _ = split_name(name)
     ensure_namespace(spark, ns)
     if fmt.lower() in ATOMIC_REPLACE_FORMATS:
         writer = df.writeTo(quote(name)).using(fmt)
@@ -186,42 +196,14 @@ def replace_table(
             writer = writer.tableProperty(key, value)
         writer.createOrReplace()
         return
-    token = _identifier(run_id) if run_id else new_token()
-    staging = f"{ns}.{table}__staging_{token}"
-    displaced = f"{ns}.{table}__replaced_{token}"
-    if run_id:
-        _recover_interrupted_swap(spark, name, staging, displaced)
-    try:
-        _write(df, staging, fmt, partition_by, folder=folder)
-        set_properties(spark, staging, properties or {})
-    except BaseException:
-        _drop_if_exists(spark, staging)
-        raise
-    if not table_exists(spark, name):
-        _rename(spark, staging, name)
-        return
-    _rename(spark, name, displaced)
-    try:
-        _rename(spark, staging, name)
-    except BaseException:
-        _rename(spark, displaced, name)
-        _drop_if_exists(spark, staging)
-        raise
-    _drop_if_exists(spark, displaced)
-
-
-def _identifier(text: str) -> str:
-    return re.sub(r"[^0-9A-Za-z_]", "_", text)
-
-
-def _recover_interrupted_swap(spark: SparkSession, name: str, staging: str, displaced: str) -> None:
-    """Undo what an interrupted attempt of the same run left behind."""
-    if table_exists(spark, displaced):
-        if table_exists(spark, name):
-            _drop_if_exists(spark, displaced)
-        else:
-            _rename(spark, displaced, name)
-    _drop_if_exists(spark, staging)
+    known = table_properties(spark, name) if table_exists(spark, name) else {VERSION: "", PREVIOUS: ""}
+    if VERSION not in known:
+        raise TableExistsError(f"{name} exists and was not created here; rename or drop it first")
+    version = _write(df, name, fmt, partition_by, bucket_by, properties)
+    _point(spark, name, version, known[VERSION] if keep_previous else "", replace=True)
+    _drop_if_exists(spark, known[PREVIOUS])
+    if not keep_previous:
+        _drop_if_exists(spark, known[VERSION])
 
 
 def overwrite_table(
@@ -237,7 +219,7 @@ def overwrite_table(
 
 
 def rename_table(spark: SparkSession, old: str, new: str) -> None:
-    """Rename a table within its namespace.
+    """Rename a table within its namespace; its files stay where they are.
 
     A missing source, an existing target or a different namespace is an error,
     raised before anything changes, so both tables stay as they were.
@@ -250,7 +232,13 @@ def rename_table(spark: SparkSession, old: str, new: str) -> None:
         raise TableMissingError(f"table {old} does not exist")
     if table_exists(spark, new):
         raise TableExistsError(f"table {new} already exists")
-    _rename(spark, old, new)
+    if VERSION in table_properties(spark, old):
+        spark.sql(f"ALTER VIEW {quote(old)} RENAME TO {quote(new)}")
+        return
+    # A table made elsewhere: some catalogs move its folder but not its partitions' addresses.
+    spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(new)}")
+    if any(c.isPartition for c in spark.catalog.listColumns(new)) and table_provider(spark, new) not in ATOMIC_REPLACE_FORMATS:
+        spark.sql(f"MSCK REPAIR TABLE {quote(new)} SYNC PARTITIONS")
 
 
 def create_view(spark: SparkSession, name: str, query: str, replace: bool = False, if_missing: bool = False) -> None:

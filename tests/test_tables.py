@@ -17,6 +17,7 @@ from ridelake.sinks.tables import (
     rename_table,
     replace_table,
     table_exists,
+    table_provider,
 )
 
 
@@ -27,6 +28,10 @@ def ns(spark):
     return name
 
 
+def _versions(spark, ns):
+    return [t.name for t in spark.catalog.listTables(ns) if "__" in t.name]
+
+
 def _ids(df):
     return sorted(r[0] for r in df.collect())
 
@@ -48,8 +53,11 @@ def test_replace_missing_then_again_keeps_latest(spark, ns):
     replace_table(spark.range(3), f"{ns}.r")
     replace_table(spark.range(5, 7), f"{ns}.r")
     assert _ids(read_table(spark, f"{ns}.r")) == [5, 6]
-    leftovers = [t.name for t in spark.catalog.listTables(ns) if "__" in t.name]
-    assert leftovers == []
+    replace_table(spark.range(7, 9), f"{ns}.r")
+    assert _ids(read_table(spark, f"{ns}.r")) == [7, 8]
+    assert len(_versions(spark, ns)) == 2  # the current one, and the one before for its readers
+    replace_table(spark.range(1), f"{ns}.r", keep_previous=False)
+    assert len(_versions(spark, ns)) == 1
 
 
 def test_overwrite_with_other_columns(spark, ns):
@@ -71,7 +79,8 @@ def test_failed_replace_keeps_old_table(spark, ns):
     with pytest.raises(Exception):
         replace_table(failing, f"{ns}.keep")
     assert _ids(read_table(spark, f"{ns}.keep")) == [0, 1, 2]
-    assert [t.name for t in spark.catalog.listTables(ns)] == ["keep"]
+    assert [t.name for t in spark.catalog.listTables(ns) if "__" not in t.name] == ["keep"]
+    assert len(_versions(spark, ns)) == 1
 
 
 def test_replace_may_read_its_own_target(spark, ns):
@@ -123,8 +132,7 @@ def test_read_missing_table_names_it(spark, ns):
 
 def test_table_format_is_configurable(spark, ns):
     create_table(spark.range(3), f"{ns}.orc_table", fmt="orc")
-    detail = spark.sql(f"DESCRIBE TABLE EXTENDED {ns}.orc_table").where("col_name = 'Provider'").first()
-    assert detail["data_type"].lower() == "orc"
+    assert table_provider(spark, f"{ns}.orc_table") == "orc"
 
 
 def test_unknown_format_fails_before_touching_anything(spark, ns):
@@ -153,3 +161,33 @@ def test_failed_replace_of_partitioned_table_keeps_it(spark, ns):
     assert back.where("part = 2").count() == 3
     replace_table(df.where("id >= 6"), f"{ns}.pp", partition_by=["part"])
     assert _ids(read_table(spark, f"{ns}.pp")) == [6, 7, 8]
+
+
+def test_readers_find_a_table_at_every_step_of_a_replacement(spark, ns, monkeypatch):
+    create_table(spark.range(3), f"{ns}.r")
+    began = read_table(spark, f"{ns}.r")
+    seen, spark_sql = set(), type(spark).sql
+
+    def watched(session, query, *args, **kwargs):
+        seen.add(spark_sql(spark, f"SELECT count(*) FROM {ns}.r").first()[0])
+        return spark_sql(session, query, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", watched)
+    overwrite_table(spark.createDataFrame([("x",)] * 5, "code string"), f"{ns}.r")
+    monkeypatch.undo()
+    assert seen <= {3, 5} and 3 in seen
+    assert began.count() == 3
+    assert read_table(spark, f"{ns}.r").columns == ["code"]
+
+
+def test_a_table_made_elsewhere_is_not_replaced(spark, ns):
+    spark.range(3).write.saveAsTable(f"{ns}.plain")
+    with pytest.raises(TableExistsError, match="plain"):
+        replace_table(spark.range(9), f"{ns}.plain")
+    assert _ids(read_table(spark, f"{ns}.plain")) == [0, 1, 2]
+
+
+def test_a_partitioned_table_made_elsewhere_keeps_its_rows_when_renamed(spark, ns):
+    spark.range(6).withColumn("part", F.col("id") % 2).write.partitionBy("part").saveAsTable(f"{ns}.old")
+    rename_table(spark, f"{ns}.old", f"{ns}.new")
+    assert _ids(read_table(spark, f"{ns}.new")) == list(range(6))
