@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator, Set
+from collections import Counter
+from collections.abc import Iterable, Iterator, Set
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyspark.sql.functions as F
@@ -18,33 +20,53 @@ MIN_PAGES = 5
 #: Up to so many subtrees of templates are sent to every task; more are joined to their pages.
 MOST_SENT = 200_000
 
-#: Comments; elements whose content isn't markup; tags, whose quoted values may hold ">".
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^>"'])*+)>"""
-    r"|<[!?/][^>]*>",
-    re.DOTALL | re.IGNORECASE,
+WS = r"\t\n\f\r "
+#: A tag as the HTML standard reads it.  Quantifiers never give back, so no text is read twice.
+TAG = re.compile(
+    rf"""<(?P<end>/?)(?P<tag>[a-zA-Z][^{WS}/>]*+)"""
+    rf"""(?P<attributes>(?:[{WS}/]++|[^{WS}/>][^{WS}/>=]*+(?:[{WS}]*+=[{WS}]*+(?:"[^"]*+"|'[^']*+'|[^{WS}"'>][^{WS}>]*+))?+)*+)>?"""
+)
+ATTRIBUTE = re.compile(
+    rf"""([^{WS}/>][^{WS}/>=]*+)(?:[{WS}]*+=[{WS}]*+(?:"([^"]*+)"|'([^']*+)'|([^{WS}"'>][^{WS}>]*+)))?+"""
+)
+#: Elements whose content is no text of the page.  They don't part the text around them.
+SKIPPED = frozenset(
+    "script style title textarea iframe xmp noembed noframes noscript template svg select button canvas object audio video".split()
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr link meta source input".split()
 )
 #: Elements that often lack an end tag, and the start tags that end them.
-ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}}
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "option": {"option"}}
 ENDED_BY["th"] = ENDED_BY["td"]
 VOID = frozenset("hr br area base col embed param track".split())
 PROSE = frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th pre blockquote figure figcaption article main".split()
 )
-OTHER_PARTS = frozenset("nav aside form menu dialog footer".split())
+OTHER_PARTS = frozenset("nav aside menu dialog footer".split())
+#: What a form around a whole page holds, as some servers write it.
+PAGE_PARTS = frozenset("article main h1 nav header footer".split())
+#: Elements that may be another part of the page by name; headings, paragraphs and list items never are.
+CONTAINERS = frozenset("div section ul ol dl table header article figure center fieldset".split())
+#: Words that name such parts in whatever company ("main-nav"), and names that do only alone.
+OTHER_WORDS = frozenset(
+    "ads advert adverts advertisement breadcrumb breadcrumbs consent cookie cookies disqus footer menu nav navbar "
+    "navigation newsletter popup sidebar sponsored subscribe toolbar complementary contentinfo ad".split()
+)
 OTHER_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup promo related "
-    "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget "
-    "complementary contentinfo search".split()
+    "adv advertising banner comment comments comment-list comments-area modal notice notices promo related "
+    "related-articles related-posts replies reply respond search share share-buttons sharing social social-links "
+    "social-share sponsor widget".split()
+)
+#: Those that mark other parts even inside an article, whose sections are often named for their headings.
+WORDS_IN_ARTICLE = frozenset("ad ads advert adverts advertisement disqus newsletter sidebar sponsored".split())
+NAMES_IN_ARTICLE = frozenset(
+    "breadcrumbs comment comments comment-list comments-area disqus_thread related-articles related-posts "
+    "share-buttons social-links social-share".split()
 )
+#: Articles are the main text if they hold so much of a page's text; else they are teasers in it.
+ARTICLE_SHARE = 0.25
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
 PRIME, BASE = (1 << 61) - 1, 1_000_003
 
@@ -53,10 +75,33 @@ def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is a part of the page beside its main text."""
     if tag in OTHER_PARTS or (tag == "header" and not in_article):
         return True
-    if not attributes or tag in ("body", "html"):
+    if tag not in CONTAINERS or not attributes:
         return False
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return not OTHER_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+    names: dict[str, list[str]] = {"class": [], "id": [], "role": []}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if name.lower() in names:
+            names[name.lower()] += "".join(values).lower().split()
+    every = {*names["class"], *names["id"], *names["role"]}
+    if in_article:
+        return not NAMES_IN_ARTICLE.isdisjoint(every) or _has_word(names["class"], WORDS_IN_ARTICLE)
+    return not OTHER_NAMES.isdisjoint(every) or _has_word(every, OTHER_WORDS)
+
+
+def _has_word(names: Iterable[str], words: Set[str]) -> bool:
+    return any(not words.isdisjoint(re.split("[_-]+", name)) for name in names)
+
+
+class Element(NamedTuple):
+    """An open element, and what had been read when it began."""
+
+    tag: str
+    other: bool
+    blocks: int
+    events: int
+    state: int
+    articles: int
+    page_parts: int
+    links: int
 
 
 class Page:
@@ -70,8 +115,10 @@ class Page:
         self.blocks: list[tuple[str, bool]] = []
         self.subtrees: dict[int, bool] = {}
         self.piece: list[str] = []
-        self.open: list[tuple[str, bool, int, int, int, int]] = []
-        self.others = self.articles = self.events = self.state = self.articles_begun = 0
+        self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()  # of open elements
+        self.others = self.articles = self.events = self.state = 0
+        self.articles_begun = self.page_parts = self.links = 0
         self._read(source or "")
 
     def _event(self, what: str) -> None:
@@ -86,58 +133,110 @@ class Page:
             self.piece = []
 
     def _start(self, tag: str, attributes: str) -> None:
-        top = self.open[-1][0] if self.open else ""
+        top = self.open[-1].tag if self.open else ""
         if top == "p" or tag in ENDED_BY.get(top, ()):
-            self._end(top)
+            self._end()
         other = _is_other(tag, attributes, self.articles > 0)
-        self.open.append((tag, other, len(self.blocks), self.events, self.state, self.articles_begun))
+        self.open.append(
+            Element(tag, other, len(self.blocks), self.events, self.state, self.articles_begun, self.page_parts, self.links)
+        )
+        self.tags[tag] += 1
         self.others += other
         self.articles += tag in ("article", "main")
         self.articles_begun += tag in ("article", "main")
+        self.page_parts += tag in PAGE_PARTS
         self._event("<" + tag)
 
-    def _end(self, tag: str) -> None:
-        while True:
-            name, other, blocks, events, state, begun = self.open.pop()
-            self.others -= other
-            self.articles -= name in ("article", "main")
-            if begun == self.articles_begun and (name not in PROSE or not self.articles):
-                subtree = (self.state - state * pow(BASE, self.events - events, PRIME)) % PRIME
-                self.subtrees[subtree] = self.subtrees.get(subtree, False) or len(self.blocks) > blocks
-                if subtree in self.template:
-                    del self.blocks[blocks:]
-            if name == tag:
-                return
+    def _end(self) -> None:
+        """End the innermost open element."""
+        began = self.open.pop()
+        self.tags[began.tag] -= 1
+        self.others -= began.other
+        self.articles -= began.tag in ("article", "main")
+        if began.tag == "form" and began.page_parts == self.page_parts:
+            del self.blocks[began.blocks :]
+        if began.articles == self.articles_begun and self._may_repeat(began):
+            subtree = (self.state - began.state * pow(BASE, self.events - began.events, PRIME)) % PRIME
+            self.subtrees[subtree] = self.subtrees.get(subtree, False) or len(self.blocks) > began.blocks
+            if subtree in self.template:
+                del self.blocks[began.blocks :]
+
+    def _may_repeat(self, began: Element) -> bool:
+        """Whether an element is part of the template if many pages have it.
+
+        Lines that pages share, such as the headings of recipes, are their own text, unless they
+        link elsewhere from outside an article.
+        """
+        links = self.links > began.links
+        if began.tag in PROSE:
+            return links and not self.articles
+        return links or not self.articles or len(self.blocks) > began.blocks + 1
 
     def _read(self, source: str) -> None:
-        at = 0
-        for found in MARKUP.finditer(source):
-            if found.start() > at:
-                self._text(source[at : found.start()])
-            at = found.end()
-            tag = (found["tag"] or "").lower()
-            if tag == "br":
-                self.piece.append(" ")
-            elif tag and tag not in INLINE:
-                self._break()
-                if tag in VOID:
-                    continue
-                if not found["end"]:
-                    self._start(tag, found["attributes"])
-                elif any(tag == name for name, *_ in reversed(self.open)):
-                    self._end(tag)
+        at, unended = 0, set()
+        while (start := source.find("<", at)) >= 0:
+            found = TAG.match(source, start)
+            if found is None:
+                # "<!" and "<?" begin comments; any other sign is text.
+                if source.startswith(("<!", "<?", "</"), start):
+                    self._text(source[at:start])
+                    at = self._comment_end(source, start)
+                else:
+                    self._text(source[at : start + 1])
+                    at = start + 1
+                continue
+            self._text(source[at:start])
+            at, tag = found.end(), found["tag"].lower()
+            if tag not in SKIPPED:
+                self._tag(tag, found["end"], found["attributes"])
+            elif not found["end"] and not found["attributes"].endswith("/") and tag not in unended:
+                ended = re.compile(f"</{tag}[{WS}/>]", re.IGNORECASE).search(source, at)
+                if ended:
+                    at = source.find(">", ended.end() - 1) + 1 or len(source)
+                else:
+                    unended.add(tag)
         self._text(source[at:])
         self._break()
-        if self.open:
-            self._end(self.open[0][0])
+        while self.open:
+            self._end()
+
+    @staticmethod
+    def _comment_end(source: str, start: int) -> int:
+        """Where a comment or declaration ends; an open comment takes the rest of the page."""
+        if not source.startswith("<!--", start):
+            return source.find(">", start) + 1 or len(source)
+        if source.startswith((">", "->"), start + 4):
+            return source.index(">", start) + 1
+        return source.find("-->", start + 4) + 3 if source.find("-->", start + 4) >= 0 else len(source)
+
+    def _tag(self, tag: str, end: str, attributes: str) -> None:
+        if tag == "br":
+            self.piece.append(" ")
+        elif tag in INLINE:
+            self.links += tag == "a" and not end
+        elif tag in VOID:
+            self._break()
+        elif not end:
+            self._break()
+            self._start(tag, attributes)
+        elif self.tags[tag]:
+            self._break()
+            while self.open[-1].tag != tag:
+                self._end()
+            self._end()
+        else:
+            self._break()
 
     def _text(self, text: str) -> None:
-        self.piece.append(text)
-        self._event(text)
+        if text:
+            self.piece.append(text)
+            self._event(text)
 
     def text(self) -> str:
-        """Blocks of the article, or of the whole page if it marks none."""
+        """Blocks of the article, or of the whole page if it marks none but teasers."""
         inside = [text for text, article in self.blocks if article]
+        if sum(map(len, inside)) < ARTICLE_SHARE * sum(len(text) for text, _ in self.blocks):
+            inside = []
         return "\n\n".join(inside or [text for text, _ in self.blocks])
 
     def text_hash(self) -> int:
@@ -158,8 +257,9 @@ def extract_main_text(
     Element subtrees are hashed and counted per host; those on at least ``min_pages`` distinct
     pages of a host are its template and go, however many pages it has.  So do menus, headers,
     footers, sidebars, notices, adverts, forms and reader comments that only one page has,
-    known by their elements, classes and roles.  Paragraphs, headings, lists and tables of
-    an article always stay, however many pages share them.
+    known by their elements, and containers by their classes and roles.  Paragraphs, headings,
+    lists and tables of an article always stay, however many pages share them; so do lines
+    without links that stand among a page's other text where it marks no article.
 
     Null pages give an empty text.  Pages with a null or odd url share the host "".
     Pages of equal text count once, so a page's own text stays however often it is stored.
