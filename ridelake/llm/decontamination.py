@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
+from ridelake.llm.common import saved
 from ridelake.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 13
@@ -19,7 +20,8 @@ BLOCK_BYTES = 8 << 20
 INDEX_WORDS = 1 << 21
 #: ASCII letters in lower case and digits stay, other ASCII parts words; the rest belongs to words.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
-RESULT = "doc_id long, text string, n_words long, hits array<struct<start:long,end:long>>, item_ids array<string>"
+WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+HITS = "text_a long, text_b long, hits array<struct<start:long,end:long>>, item_ids array<string>"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -85,7 +87,9 @@ def search(documents: list[np.ndarray], phrases: Phrases) -> dict[int, tuple[lis
     return found
 
 
-def _searcher(phrases: Phrases, last: bool) -> Callable:
+def _searcher(phrases: Phrases) -> Callable:
+    """Hits of ``phrases`` in the texts that have any."""
+
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
         get = phrases.vocabulary.get
         for batch in batches:
@@ -100,25 +104,30 @@ def _searcher(phrases: Phrases, last: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, documents in shards(batches):
             found = search(documents, phrases)
-            hits, items = shard.column("hits").to_pylist(), shard.column("item_ids").to_pylist()
-            for row, (starts, ends, names) in found.items():
-                earlier = [(s["start"], s["end"]) for s in hits[row]]
-                spans = merged(starts + [s for s, _ in earlier], ends + [e for _, e in earlier])
-                hits[row] = [{"start": s, "end": e} for s, e in spans]
-                items[row] = sorted(names | set(items[row]))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": shard.column("doc_id"),
-                    "text": pa.nulls(shard.num_rows, pa.string()) if last else shard.column("text"),
-                    "n_words": pa.array([len(ids) for ids in documents], pa.int64()),
-                    "hits": pa.array(hits, SPANS),
-                    "item_ids": pa.array(items, pa.list_(pa.string())),
-                }
-            )
+            texts = shard.select(["text_a", "text_b"]).take(pa.array(found, pa.int64()))
+            yield _hits(texts, [merged(starts, ends) for starts, ends, _ in found.values()], [names for *_, names in found.values()])
 
     return run
 
 
+def _hits(texts: pa.RecordBatch, spans: list, items: list) -> pa.RecordBatch:
+    spans = pa.array([[{"start": start, "end": end} for start, end in own] for own in spans], SPANS)
+    return pa.RecordBatch.from_arrays(
+        [*texts.columns, spans, pa.array([sorted(own) for own in items], pa.list_(pa.string()))], ["text_a", "text_b", "hits", "item_ids"]
+    )
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text from its hits in all blocks of the benchmark."""
+    for batch in batches:
+        spans, items = [], []
+        for blocks in batch.column("found").to_pylist():
+            own = [(span["start"], span["end"]) for block in blocks for span in block["hits"]]
+            spans.append(merged([start for start, _ in own], [end for _, end in own]))
+            items.append({item for block in blocks for item in block["item_ids"]})
+        yield _hits(batch.select(["text_a", "text_b"]), spans, items)
+
+
 def benchmark_hits(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -136,30 +145,37 @@ def benchmark_hits(
     input row: ``doc_id``, ``n_words``, ``hits`` (disjoint spans of words to remove, end
     exclusive) and ``item_ids`` (items that occur, as strings in order).
 
-    A benchmark goes to the tasks in blocks of about ``block_bytes``, one after the other
-    in the same pass, so its size bounds neither the driver's memory nor a task's.
-    Documents stay where they are; nothing is shuffled.
+    A benchmark is searched for in blocks of about ``block_bytes``, one pass over the
+    documents after the other, so its size bounds neither the driver's memory nor a task's.
+    Each pass saves the hits alone; texts stay where they are.
 
-    Null texts have no words and null items are skipped.  Repeated rows are searched like
-    any others, and repeated items count once.  An empty benchmark hits nothing.
+    Null texts have no words and null items are skipped.  Repeated rows have the same hits,
+    and repeated items count once.  An empty benchmark hits nothing.
     """
     items = benchmark.select(
         F.col(item_col).cast("string").alias("item"), F.encode(F.col(item_text_col), "UTF-8").alias("text")
     ).where("item IS NOT NULL AND text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    found = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        F.col(text_col).cast("string").alias("text"),
-        F.lit(0).cast("long").alias("n_words"),
-        F.lit([]).cast("array<struct<start:long,end:long>>").alias("hits"),
-        F.lit([]).cast("array<string>").alias("item_ids"),
-    )
+    text = F.col(text_col).cast("string")
+    # Two hashes of 64 bits stand for a text.
+    keys = [F.xxhash64(F.lit(salt), text).alias(f"text_{name}") for salt, name in enumerate("ab")]
+    texts = docs.select(*keys, text.alias("text")).where("text IS NOT NULL")
+    found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
         phrases = Phrases([(r["item"], bytes(r["text"])) for r in rows], window)
-        found = found.mapInArrow(_searcher(phrases, last=block == blocks - 1), RESULT)
-    return found.drop("text")
+        here = saved(texts.mapInArrow(_searcher(phrases), HITS))
+        found = here if found is None else found.union(here)
+    # Copies of a text have equal hits, which the set holds once before anything is shuffled.
+    hits = found.groupBy("text_a", "text_b").agg(F.collect_set(F.struct("hits", "item_ids")).alias("found")).mapInArrow(_join_blocks, HITS)
+    counted = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), *keys, F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("n_words")
+    )
+    empty = {"hits": "array<struct<start:long,end:long>>", "item_ids": "array<string>"}
+    return counted.join(hits, ["text_a", "text_b"], "left").select(
+        "doc_id", "n_words", *(F.coalesce(c, F.lit([]).cast(kind)).alias(c) for c, kind in empty.items())
+    )
 
 
 def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
