@@ -17,10 +17,10 @@ from ridelake.llm.common import ids_and_texts, saved
 from ridelake.llm.sequence_tagger import PAD, Tagger, encoded
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP_RUN = re.compile(r"[0-9.]+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]++")
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+#: Numbers parted by single dots, of which each four in a row may be an IP address.
+NUMBERS = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Every kind holds a digit or an at sign, so text far from both has nothing to tag.
@@ -40,20 +40,33 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
 
 
-def _within(runs: re.Pattern, need: str, pattern: re.Pattern, text: str) -> Iterator[tuple[int, re.Match]]:
-    """Matches of ``pattern``, sought only in runs of its characters that hold ``need``."""
-    for run in runs.finditer(text):
-        if need in run[0]:
-            for found in pattern.finditer(run[0]):
-                yield run.start(), found
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """E-mail addresses; every character is read a fixed number of times, however long its run."""
+    for run in EMAIL_RUN.finditer(text) if "@" in text else ():
+        begin, at = run.start(), text.find("@", run.start(), run.end())
+        while at >= 0:
+            domain = DOMAIN.match(text, at + 1)
+            if domain and at > begin:
+                yield begin, domain.end()
+            begin = domain.end() if domain and at > begin else at + 1
+            at = text.find("@", begin, run.end())
+
+
+def _ip_addresses(text: str) -> Iterator[tuple[int, int]]:
+    for numbers in NUMBERS.finditer(text):
+        parts, at = numbers[0].split("."), numbers.start()
+        for first in range(0, len(parts) - 3, 4):
+            four = parts[first : first + 4]
+            size = sum(map(len, four)) + 3
+            if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in four):
+                yield at, at + size
+            at += size + 1
 
 
 def rule_spans(text: str) -> list[Span]:
     """(start, kind number, end) of what the rules find, in order."""
-    spans = [(at + m.start(), 0, at + m.end()) for at, m in _within(EMAIL_RUN, "@", EMAIL, text)]
-    for at, m in _within(IP_RUN, ".", IP, text):
-        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
-            spans.append((at + m.start(), 1, at + m.end()))
+    spans = [(start, 0, end) for start, end in _emails(text)]
+    spans += [(start, 1, end) for start, end in _ip_addresses(text)]
     for m in CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0])
         if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -120,6 +133,15 @@ def tagged_spans(text: str, windows: list[tuple[int, int]], tags: np.ndarray) ->
     return [s for s in spans if s[2] - s[0] >= LEAST_CHARS and TRIGGER.search(text, s[0], s[2])]
 
 
+def believable(text: str, spans: list[Span]) -> list[Span]:
+    """Tagged spans with whole words at both ends, less those that can't be what they are taken for."""
+    found: list[Span] = []
+    for span in sorted({_whole(text, span) for span in spans}):
+        if _plausible(text, span) and (not found or span[0] >= found[-1][2]):
+            found.append(span)
+    return found
+
+
 def _beyond(text: str, windows: list[tuple[int, int]], spans: list[Span], many: int) -> list[tuple[int, int]]:
     """Up to ``many`` more windows on each side where a span reaches the end of what windows cover."""
     starts = sorted(start for start, _ in windows)
@@ -167,13 +189,45 @@ def _varied(part: str, spans: list[Span], rng: np.random.Generator) -> tuple[str
     for start, kind, end in spans:
         value = part[start:end]
         if kind == 0:
-            value = value.replace("@", rng.choice([" @ ", "(at)", "[at]"]))
+            value = value.replace("@", rng.choice([" @ ", "(at)", "[at]", " (at) ", " [at] "]))
         elif kind == 3:
-            value = re.sub(r"^\+[0-9]+ ?", rng.choice(["", "00"]), value).replace("-", rng.choice(["-", ".", " "]))
+            # Without the plus, and often without the country; the rest in groups of its own.
+            digits = re.sub("[^0-9]", "", value)
+            digits = rng.choice(["00" + digits, digits[-10:], digits[-10:]])
+            cut = len(digits) - rng.choice([4, 7])
+            groups = [digits[: cut - 3], digits[cut - 3 : cut], digits[cut:]]
+            value = str(rng.choice([" ", "-", "."])).join(group for group in groups if group)
+            if rng.random() < 0.3:
+                value = f"({digits[:3]}) {digits[3:6]}{rng.choice(['-', ' '])}{digits[6:]}"
         out += part[at:start]
         moved.append((len(out), kind, len(out) + len(value)))
         out, at = out + value, end
-    return (out + part[at:])[:WINDOW], [s for s in moved if s[2] <= WINDOW]
+    out = out + part[at:]
+    cut = min([WINDOW, *(s[0] for s in moved if s[2] > WINDOW)])  # no window shows part of a span
+    return out[:cut], [s for s in moved if s[2] <= cut]
+
+
+def _whole(text: str, span: Span) -> Span:
+    """``span`` grown to the ends of the words that it begins and ends in."""
+    start, kind, end = span
+    while start > 0 and (text[start - 1].isalnum() or text[start - 1] in "._+-"):
+        start -= 1
+    while end < len(text) and (text[end].isalnum() or (text[end] in ".-" and text[end + 1 : end + 2].isalnum())):
+        end += 1
+    return start, kind, end
+
+
+def _plausible(text: str, span: Span) -> bool:
+    """Whether a tagged span can be what it is taken for: cards keep their checksum, addresses a domain."""
+    value = text[span[0] : span[2]]
+    digits = re.sub("[^0-9]", "", value)
+    if span[1] == 0:
+        return DOMAIN.search(value) is not None
+    if span[1] == 1:
+        return value.count(".") == 3 and any(True for _ in _ip_addresses(value))
+    if span[1] == 2:
+        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+    return 9 <= len(digits) <= 17
 
 
 def fit(windows: list[tuple[str, list[Span]]], steps: int = 250) -> Tagger | None:
@@ -181,7 +235,7 @@ def fit(windows: list[tuple[str, list[Span]]], steps: int = 250) -> Tagger | Non
     if not any(spans for _, spans in windows):
         return None
     rng = np.random.default_rng(3)
-    shown = windows + [_varied(*w, rng) for w in windows if any(kind in (0, 3) for _, kind, _ in w[1])]
+    shown = windows + [_varied(*w, rng) for w in windows * 2 if any(kind in (0, 3) for _, kind, _ in w[1])]
     tags = np.zeros((len(shown), WINDOW), np.int64)
     for row, (_, spans) in zip(tags, shown, strict=True):
         for start, kind, end in spans:
@@ -268,7 +322,7 @@ def find_personal_data(
             for text, more in zip(texts, tagged, strict=True):
                 rules = rule_spans(text) if TRIGGER.search(text) else []
                 base.append(listed(rules))
-                added.append(listed([s for s in more if not touches(s, rules)]))
+                added.append(listed([s for s in believable(text, more) if not touches(s, rules)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(base, span), pa.array(added, span)], ["doc_id", "base", "added"]
             )
