@@ -97,7 +97,8 @@ def find_secrets(
 
     Null texts have no secrets.  A null owner or repository isn't counted as one, so
     repositories alone decide on a secret without a known owner.  Rows that repeat an id
-    each get their own spans.  Distinct holders are spread over all tasks before they are
+    each get their own spans and the counts of all of them; a row without an id has its own.
+    Distinct holders are spread over all tasks before they are
     counted, so a secret in a third of all rows costs no more than others.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -117,16 +118,19 @@ def find_secrets(
             F.concat(*(_found(text, *k) for k in issued)).alias("issued"),
         )
     )
+    # A row without an id is known by the secrets that it holds.
+    secrets = F.concat("base", "issued")["secret"]
+    rows = rows.withColumn("row", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("~"), F.to_json(secrets))))
     held = rows.where(F.size("base") + F.size("issued") > 0).select(
-        "doc_id", "repository", "owner", F.explode(F.concat("base", "issued")["secret"]).alias("secret")
+        "row", "repository", "owner", F.explode(secrets).alias("secret")
     ).distinct()
     holders = held.groupBy("secret").agg(
         F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")
     )
     is_live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     live = (
-        held.select("doc_id", "secret").distinct().join(holders, "secret")
-        .groupBy("doc_id")
+        held.select("row", "secret").distinct().join(holders, "secret")
+        .groupBy("row")
         .agg(
             F.collect_list(F.when(is_live, F.col("secret"))).alias("live"),
             F.count_if(~is_live).alias("n_copied"),
@@ -134,7 +138,7 @@ def find_secrets(
     )
     none = F.lit([]).cast("array<bigint>")
     return (
-        rows.join(live, "doc_id", "left")
+        rows.join(live, "row", "left")
         .withColumn("live", F.coalesce("live", none))
         .select(
             "doc_id",

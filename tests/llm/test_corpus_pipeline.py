@@ -21,6 +21,7 @@ def test_stages_drop_what_they_are_for(spark, tmp_path):
         texts[i] += " vileword vileword"
     texts |= {1001: texts[1], 1002: texts[2] + " \n", 1003: texts[3] + " " + passage}
     rows = [(i, t, "en", "made up", len(t)) for i, t in texts.items()]
+    rows += rows[5:9]  # stored twice
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
@@ -30,8 +31,8 @@ def test_stages_drop_what_they_are_for(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path))
         assert kept.columns == docs.columns
-    left = {r["doc_id"] for r in kept.select("doc_id").collect()}
-    assert left == {i for i in range(400) if i % 10} - {2} | {1002}
+    left = {i for i in range(400) if i % 10} - {2} | {1002}
+    assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == sorted(left)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == left
     assert all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in packed.collect())

@@ -87,10 +87,14 @@ def test_secrets(spark):
     texts = [
         (1, f'é token = "{key}" secret: x, password=abc', "ann"), (2, f"{shared} {github}", "ann"), (3, f"{shared} {shared}", "bob"),
         (4, None, "bob"), (5, "", None), (6, f"see {github}", "ann"), (7, "API_KEY: token: abcdef123", None), (7, "API_KEY: token: abcdef123", None),
+        (None, f"ghp_{'Zq7' * 12}", None), (None, f"{shared}", "cy"),
     ]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
     frame = secrets.find_secrets(docs)
-    got = sorted(frame.select("doc_id", secrets.listed(frame["base"]), secrets.listed(frame["issued"]), "n_live", "n_copied").collect())
+    got = frame.select("doc_id", secrets.listed(frame["base"]), secrets.listed(frame["issued"]), "n_live", "n_copied").collect()
+    unnamed = sorted(tuple(r) for r in got if r["doc_id"] is None)
+    assert unnamed == [(None, "", "issued:0:40", 1, 0), (None, "access:0:20", "", 0, 1)]
+    got = sorted(r for r in got if r["doc_id"] is not None)
     assert [tuple(r) for r in got] == [
         (1, "assign:2:43,hex:11:43", "", 1, 0), (2, "access:0:20", "issued:21:61", 1, 1), (3, "access:0:20,access:21:41", "", 0, 1),
         (4, "", "", 0, 0), (5, "", "", 0, 0), (6, "", "issued:4:44", 1, 0), (7, "", "", 0, 0), (7, "", "", 0, 0),
