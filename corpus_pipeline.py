@@ -4,6 +4,9 @@ Five stages, each over all that the one before kept: toxic texts go, then exact
 near-copies and documents that hold benchmark passages; what is left is packed.  Every
 stage is written to the shared folder before the next begins, so a lost executor or a
 restarted job repeats one stage at most.
+
+In every stage null texts count as empty.  Empty texts are copies of each other, so one of
+them is packed, as its end token alone.  A table without rows goes through all stages.
 """
 
 from __future__ import annotations
@@ -20,24 +23,35 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; of rows that repeat an id, all or none.
+
+    Rows with a null id stay.
+    """
     seen = ~queries.held_out(F.col("doc_id"))
     model = toxicity.train(docs.where(seen), queries.table(spark, data_dir, "labels").where(seen))
     return _without(docs, toxicity.toxicity_scores(docs, model).where("score >= 0.5"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    """Keep one document of each group of equal texts, and one row of a document stored twice.
+
+    Rows with a null id stay, as nothing else could name them.
+    """
+    kept = _without(docs, exact_dedup.exact_duplicates(docs).where("NOT kept"))
+    again = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if again.isEmpty():
+        return kept
+    once = kept.join(again, "doc_id", "left_anti").select(*docs.columns)
+    return once.union(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates; rows with a null id stay."""
     return _without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more are benchmark passages."""
+    """Drop documents of which a twentieth or more are benchmark passages; rows with a null id stay."""
     hits = decontamination.benchmark_hits(docs, queries.table(spark, data_dir, "benchmark"))
     return _without(
         docs, hits.withColumn("n_hit", decontamination.hit_words()).where(decontamination.is_contaminated())
