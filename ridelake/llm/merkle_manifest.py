@@ -99,7 +99,8 @@ def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     many; each task numbers its stretch, and the stretches before it are added.
     """
     sort = ["tree", *order]
-    placed = saved(nodes.repartitionByRange(*sort).withColumn("task", F.spark_partition_id()))
+    # Sorting looks at the nodes twice, so they are worked out before.
+    placed = saved(saved(nodes).repartitionByRange(*sort).withColumn("task", F.spark_partition_id()))
     counts = placed.groupBy("tree", "task").agg(F.count("*").alias("rows"))
     all_tasks = Window.partitionBy("tree")
     before = all_tasks.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
