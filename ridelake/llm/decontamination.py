@@ -20,7 +20,6 @@ BLOCK_BYTES = 8 << 20
 INDEX_WORDS = 1 << 21
 #: ASCII letters in lower case and digits stay, other ASCII parts words; the rest belongs to words.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in bytes(range(256)).lower())
-WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 HITS = "text_a long, text_b long, hits array<struct<start:long,end:long>>, item_ids array<string>"
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -110,6 +109,14 @@ def _searcher(phrases: Phrases) -> Callable:
     return run
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = [len(words_of(text)) for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.select(["doc_id", "text_a", "text_b"]).columns, pa.array(words, pa.int64())], ["doc_id", "text_a", "text_b", "n_words"]
+        )
+
+
 def _hits(texts: pa.RecordBatch, spans: list, items: list) -> pa.RecordBatch:
     spans = pa.array([[{"start": start, "end": end} for start, end in own] for own in spans], SPANS)
     return pa.RecordBatch.from_arrays(
@@ -169,8 +176,8 @@ def benchmark_hits(
         found = here if found is None else found.union(here)
     # Copies of a text have equal hits, which the set holds once before anything is shuffled.
     hits = found.groupBy("text_a", "text_b").agg(F.collect_set(F.struct("hits", "item_ids")).alias("found")).mapInArrow(_join_blocks, HITS)
-    counted = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), *keys, F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("n_words")
+    counted = docs.select(F.col(id_col).cast("long").alias("doc_id"), *keys, text.alias("text")).mapInArrow(
+        _count_words, "doc_id long, text_a long, text_b long, n_words long"
     )
     empty = {"hits": "array<struct<start:long,end:long>>", "item_ids": "array<string>"}
     return counted.join(hits, ["text_a", "text_b"], "left").select(
