@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from ridelake.functions.labels import recode_product as product_label
 from ridelake.functions.labels import recode_status as status_label
 from ridelake.functions.numbers import float32_text, miles_to_km
-from ridelake.functions.times import elapsed_seconds, minutes_text, parse_time_text, weekday_pt
+from ridelake.functions.times import elapsed_seconds, minutes_text, ntz_literal, parse_time_text, weekday_pt
 from ridelake.operators.columns import column_presence
 from ridelake.operators.rows import exclude_timestamp as drop_stamped_rows
 from ridelake.operators.rows import preview_rows as ordered_preview
-from ridelake.plans import accounts, layers, places, pricing, products, quality, reports
+from ridelake.plans import accounts, layers, places, pricing, products, quality, reports, star
 from ridelake.plans.trips import (
     EXPORT_COLUMNS,
     clean_trips,
@@ -395,6 +395,14 @@ def pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.pickup_zones(trips_table(spark, data_dir))
 
 
+def trip_star_schema(spark: SparkSession, data_dir: str, later: str = "2021-01-01 00:00:00") -> DataFrame:
+    """Build the star schema from the exports before ``later``, add the others, and join it."""
+    ns, trips = _scratch_namespace(spark, "star"), trips_table(spark, data_dir)
+    for since in (F.col("exported_at") < ntz_literal(later), F.col("exported_at") >= ntz_literal(later)):
+        star.add_exports(spark, ns, trips.where(since), riders_table(spark, data_dir))
+    return star.trips_with_dimensions(spark, ns)
+
+
 def silver_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the landed rider profiles into the silver rider table and read it back."""
     ns = _scratch_namespace(spark, "silver")

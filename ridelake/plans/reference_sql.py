@@ -415,3 +415,13 @@ left_10 AS ({_unpublished(100, 'left_100')}),
 map_10 AS ({_squares(10, 'left_10')}),
 left_1 AS ({_unpublished(10, 'left_10')})
 FROM map_100 UNION ALL FROM map_10 UNION ALL ({_squares(1, 'left_1')})"""
+
+# Every column but the trip id, which may be any text.
+TRIP_STAR_SCHEMA_SQL = f"""WITH cities AS (
+    SELECT {_CITY_KEY} AS city_key, city AS name FROM trip_history WHERE city IS NOT NULL GROUP BY city
+    QUALIFY row_number() OVER (PARTITION BY {_CITY_KEY} ORDER BY count(*) DESC, encode(city)) = 1
+), parsed AS ({TRIPS_PARSED_SQL.replace('FROM trip_history', f'FROM ({DEDUP_TRIP_EXPORTS_SQL})')})
+SELECT t.rider_id, r.rider_type, exported_at, c.name AS city, product_label AS product, status_label AS status,
+    request_ts::DATE AS request_date, {_WAIT_SECONDS} / 60 AS wait_minutes,
+    distance::FLOAT::DOUBLE * 1.60934::DOUBLE AS distance_km, fare_amount
+FROM (SELECT *, {_CITY_KEY} AS city_key FROM parsed) t LEFT JOIN riders r USING (rider_id) LEFT JOIN cities c USING (city_key)"""
