@@ -84,7 +84,7 @@ def shareable_pickup_map(
     return union_all(published)
 
 
-def pickup_zones(raw: DataFrame, zones: int = 20, starts: int = 5) -> DataFrame:
+def pickup_zones(raw: DataFrame, zones: int = 20, starts: int = 3) -> DataFrame:
     """Divide all pickups into ``zones`` around the centres where demand gathers.
 
     Spark's k-means runs over distinct points weighted by their pickups, from several
@@ -98,17 +98,12 @@ def pickup_zones(raw: DataFrame, zones: int = 20, starts: int = 5) -> DataFrame:
     if points.limit(zones + 1).count() <= zones:
         found = points.select(F.col("lat").alias("centre_lat"), F.col("lng").alias("centre_lng"), F.col("pickups").cast("long").alias("trips"))
     else:
-        tries = [
-            KMeans(featuresCol="point", predictionCol="centre", weightCol="pickups", k=zones, seed=seed, maxIter=300, tol=1e-7, initSteps=5)
-            .fit(points)
-            for seed in range(starts)
-        ]
-        best = min(tries, key=lambda model: model.summary.trainingCost)
-        weight = F.sum("pickups")
-        found = best.transform(points).groupBy("centre").agg(
-            (F.sum(F.col("lat") * F.col("pickups")) / weight).alias("centre_lat"),
-            (F.sum(F.col("lng") * F.col("pickups")) / weight).alias("centre_lng"),
-            weight.cast("long").alias("trips"),
-        )
+        # Centres that move by less than a ten-thousandth of a degree are those of their pickups.
+        kmeans = KMeans(featuresCol="point", predictionCol="zone", weightCol="pickups", k=zones, maxIter=200, tol=1e-4, initSteps=5)
+        best = min((kmeans.setSeed(seed).fit(points) for seed in range(starts)), key=lambda model: model.summary.trainingCost)
+        centres = [(n, float(lat), float(lng)) for n, (lat, lng) in enumerate(best.clusterCenters())]
+        centres = points.sparkSession.createDataFrame(centres, "zone int, centre_lat double, centre_lng double")
+        counted = best.transform(points).groupBy("zone").agg(F.sum("pickups").cast("long").alias("trips"))
+        found = counted.join(centres, "zone").drop("zone")
     order = Window.orderBy(F.desc("trips"), "centre_lat", "centre_lng")  # as many rows as zones
     return found.select(F.row_number().over(order).alias("zone"), "centre_lat", "centre_lng", "trips")

@@ -109,7 +109,7 @@ def learn_fares(past: DataFrame) -> PipelineModel:
     """
     rows = _fare_features(past).where("fare_amount > 0").withColumn("log_fare", F.log("fare_amount"))
     hasher = FeatureHasher(inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=FEATURES)
-    line = LinearRegression(featuresCol="features", labelCol="log_fare", predictionCol="log_estimate", loss="huber", regParam=1e-4)
+    line = LinearRegression(featuresCol="features", labelCol="log_fare", predictionCol="log_estimate", loss="huber", regParam=1e-4, maxIter=40, tol=1e-5)
     return Pipeline(stages=[hasher, line]).fit(rows.select("log_fare", *FEATURE_COLUMNS))
 
 
