@@ -7,6 +7,9 @@ Examples::
     python -m ridelake stream --landing /data/landing --checkpoints /shared/ck --once
     python -m ridelake report monthly_spend --output reports.monthly_spend
     python -m ridelake check --bronze bronze --silver silver --gold gold
+    python -m ridelake undo 2024-06-source-4
+    python -m ridelake erase --riders /data/erasure_requests --profiles bronze.riders
+    python -m ridelake clean-up
     python -m ridelake products --bronze bronze --silver silver
 """
 
@@ -20,6 +23,7 @@ from pyspark.sql import SparkSession
 from ridelake.plans import layers, products, reports
 from ridelake.plans.trips import landed_csv_trips, read_landed_trips
 from ridelake.sinks.tables import read_table, replace_table
+from ridelake.sources.files import read_parquet
 from ridelake.streaming import trips as streams
 
 REPORTS = {
@@ -46,7 +50,7 @@ def _add_lake_options(p: argparse.ArgumentParser) -> None:
     p.add_argument("--bronze", default="bronze", help="bronze namespace")
     p.add_argument("--silver", default="silver", help="silver namespace")
     p.add_argument("--gold", default="gold", help="gold namespace")
-    p.add_argument("--format", default="parquet", help="table format (parquet, orc, delta, ...)")
+    p.add_argument("--format", default="parquet", choices=layers.FILE_FORMATS, help="file format of the tables")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -56,8 +60,9 @@ def parser() -> argparse.ArgumentParser:
     load = sub.add_parser("load", help="run bronze, silver and gold over landed exports")
     load.add_argument("--landed", required=True, nargs="+", help="landed Parquet folder(s) or CSV file glob(s)")
     load.add_argument("--csv", action="store_true", help="landed exports are per-source CSV files")
+    load.add_argument("--any-layout", action="store_true", help="CSV columns may be in any order, among others")
     load.add_argument("--mode", default="error", choices=layers.WRITE_MODES)
-    load.add_argument("--load-id", default=None, help="identifier of this landing, for resume")
+    load.add_argument("--load-id", default=None, help="identifier of this landing, for resume and undo")
     _add_lake_options(load)
 
     stream = sub.add_parser("stream", help="keep bronze, silver and gold up to date from a landing folder")
@@ -74,6 +79,18 @@ def parser() -> argparse.ArgumentParser:
     check = sub.add_parser("check", help="reconcile bronze, silver and gold row counts; exit 1 on a mismatch")
     _add_lake_options(check)
 
+    undo = sub.add_parser("undo", help="take back one load in every layer")
+    undo.add_argument("load_id")
+    _add_lake_options(undo)
+
+    erase = sub.add_parser("erase", help="remove all rows of riders who asked for it")
+    erase.add_argument("--riders", required=True, help="Parquet folder whose rider_id column names them")
+    erase.add_argument("--profiles", default=None, help="table of rider profiles to remove them from as well")
+    _add_lake_options(erase)
+
+    clean = sub.add_parser("clean-up", help="delete files that no layer shows any more")
+    _add_lake_options(clean)
+
     prod = sub.add_parser("products", help="promote products_test and store products_transform")
     prod.add_argument("--stamp-column", default="modified_date")
     _add_lake_options(prod)
@@ -86,7 +103,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     lake = _lake(args)
     if args.command == "load":
         if args.csv:
-            landed = landed_csv_trips(spark, args.landed)
+            landed = landed_csv_trips(spark, args.landed, any_layout=args.any_layout)
         else:
             landed = read_landed_trips(spark, args.landed)
         gold = layers.run_trip_load(landed, lake, mode=args.mode, load_id=args.load_id)
@@ -106,6 +123,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         if problems:
             return 1
         print("load is consistent")
+    elif args.command == "undo":
+        layers.undo_load(lake, spark, args.load_id)
+        print(f"load {args.load_id} is undone")
+    elif args.command == "erase":
+        layers.erase_riders(lake, spark, read_parquet(spark, args.riders), args.profiles)
+        print("riders are erased")
+    elif args.command == "clean-up":
+        layers.clean_up(lake, spark)
+        print("unused files are deleted")
     elif args.command == "products":
         kept = products.silver_products(spark, lake.bronze, lake.silver, args.stamp_column, table_format=lake.table_format)
         print(f"{lake.silver}.products_transform: {kept.count()} rows")

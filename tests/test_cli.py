@@ -74,3 +74,22 @@ def test_check_reports_a_load_that_lost_rows(spark, capsys):
     silver.publish(state)
     assert main(["check", *names], spark=spark) == 1
     assert "source 3: bronze has" in capsys.readouterr().out
+
+
+def test_undo_erase_and_clean_up(spark, tmp_path):
+    from ridelake import jobs
+    from ridelake.plans import layers
+
+    lake, trips = layers.Lakehouse.scratch(spark, "cli"), jobs.trips_table(spark, data_dir("sf0.001"))
+    names = ["--bronze", lake.bronze, "--silver", lake.silver, "--gold", lake.gold]
+    layers.run_trip_load(trips, lake)
+    layers.run_trip_load(trips.where("source_id = 4").limit(1), lake, "replace", "june")
+    assert main(["undo", "june", *names], spark=spark) == 0
+    assert read_table(spark, lake.gold_table).count() == trips.count()
+    asked = trips.select("rider_id").limit(1)
+    asked.write.parquet(str(tmp_path / "asked"))
+    assert main(["erase", "--riders", str(tmp_path / "asked"), *names], spark=spark) == 0
+    assert main(["clean-up", *names], spark=spark) == 0
+    kept = trips.join(spark.read.parquet(str(tmp_path / "asked")), "rider_id", "left_anti")
+    assert read_table(spark, lake.gold_table).count() == kept.count() < trips.count()
+    assert layers.stored_rows(lake, spark).where("stored_rows <> table_rows").count() == 0
