@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -106,8 +108,8 @@ def link_near(prints: np.ndarray, max_bits: int) -> np.ndarray:
 
     A vantage-point tree prunes branches through triangle bounds until a branch is
     small enough to compare outright.  Where prints crowd so closely that no radius
-    parts them, they are matched through their neighbours at half the distance instead,
-    which takes time in proportion to their number.
+    parts them, they are matched through their neighbours at half the distance instead, or
+    outright if that is less work, so time stays in proportion to their number.
     """
     groups, todo = Groups(len(prints)), [np.arange(len(prints))]
     while todo:
@@ -122,8 +124,8 @@ def link_near(prints: np.ndarray, max_bits: int) -> np.ndarray:
         inside, outside = far <= max_bits, far > 0
         if max(inside.sum(), outside.sum()) < 0.9 * len(rows):
             todo += [rows[inside], rows[outside]]
-        elif max_bits == 2:
-            _link_crowd(groups, rows, here)
+        elif len(rows) > sum(comb(64, bits) for bits in range((max_bits + 1) // 2 + 1)):
+            _link_crowd(groups, rows, here, max_bits)
         else:
             for at in range(0, len(rows), LEAF_ROWS):
                 a, b = np.nonzero(distance(here[at : at + LEAF_ROWS, None], here[None, :]) <= max_bits)
@@ -131,22 +133,31 @@ def link_near(prints: np.ndarray, max_bits: int) -> np.ndarray:
     return groups.of
 
 
-def _link_crowd(groups: Groups, rows: np.ndarray, prints: np.ndarray) -> None:
-    """Link prints at most two bits apart: those that share a neighbour one bit from both."""
-    flips = np.append(np.uint64(0), np.uint64(1) << np.arange(64, dtype=np.uint64))
+def _link_crowd(groups: Groups, rows: np.ndarray, prints: np.ndarray, max_bits: int) -> None:
+    """Link prints at most ``max_bits`` apart: those that share a value halfway between them.
+
+    For an odd number of bits the value is one bit nearer to one of the two.
+    """
+    nearer, farther = max_bits // 2, (max_bits + 1) // 2
+    bits = [np.uint64(1) << np.uint64(n) for n in range(64)]
+    flips = [sum(some, np.uint64(0)) for n in range(farther + 1) for some in combinations(bits, n)]
+    near_flips = sum(comb(64, n) for n in range(nearer + 1))
     parts = 1 + len(rows) * len(flips) // (1 << 22)
     for part in range(parts):
-        near, who = [], []
-        for flip in flips:
+        values, who, near = [], [], []
+        for number, flip in enumerate(flips):
             value = prints ^ flip
             mine = value % np.uint64(parts) == part
-            near.append(value[mine])
+            values.append(value[mine])
             who.append(rows[mine])
-        near, who = np.concatenate(near), np.concatenate(who)
-        order = np.argsort(near, kind="stable")
-        near, who = near[order], who[order]
-        same = near[1:] == near[:-1]
-        groups.link(who[1:][same], who[:-1][same])
+            near.append(np.full(len(who[-1]), number < near_flips))
+        values, who, near = np.concatenate(values), np.concatenate(who), np.concatenate(near)
+        order = np.argsort(values, kind="stable")  # of a value's prints, the nearest comes first
+        values, who, near = values[order], who[order], near[order]
+        first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+        first = np.repeat(first, np.diff(np.append(first, len(values))))
+        linked = near[first]
+        groups.link(who[linked], who[first[linked]])
 
 
 def fingerprints(

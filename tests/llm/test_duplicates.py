@@ -6,6 +6,7 @@ import re
 import string
 
 import numpy as np
+import pytest
 import xxhash
 
 from ridelake.llm import exact_dedup, repeated_passages, simhash
@@ -123,3 +124,16 @@ def test_near_duplicates(spark):
         want.append((doc_id, min(i for (i, _), h in zip(texts, group, strict=True) if h == g and i is not None)))
     assert sorted(((r["doc_id"], r["component_id"]) for r in found), key=str) == sorted(want, key=str)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("max_bits", range(5))
+def test_crowded_fingerprints_link_at_any_distance(max_bits):
+    """Fingerprints within five bits of one value, which no radius parts well."""
+    rng = np.random.default_rng(max_bits)
+    flips = [sum({1 << int(bit) for bit in rng.integers(0, 64, rng.integers(0, 6))}) for _ in range(1500)]
+    prints = rng.permutation(np.unique(np.array(flips, np.uint64) ^ np.uint64(0x0123456789ABCDEF)))
+    want = simhash.Groups(len(prints))
+    want.link(*np.nonzero(simhash.distance(prints[:, None], prints[None, :]) <= max_bits))
+    crowd = simhash.Groups(len(prints))
+    simhash._link_crowd(crowd, np.arange(len(prints)), prints, max_bits)
+    assert (crowd.of == want.of).all() and (simhash.link_near(prints, max_bits) == want.of).all()
