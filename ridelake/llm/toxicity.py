@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,10 +30,14 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 class WordFeatures:
-    """Feature buckets of a text: its distinct words and their stems."""
+    """Features of a text: buckets of its words and their stems, and which of them it has again.
+
+    A clean text may hold one word that begins like an insult; toxic texts go on.  So a bucket
+    met more than once gives a second feature, ``BUCKETS`` higher.
+    """
 
     def __init__(self, only: set[int] | None = None):
-        self.only = only
+        self.only = None if only is None else {feature % BUCKETS for feature in only}
         self.words: dict[str, tuple[int, ...]] = {}
 
     def _buckets(self, word: str) -> tuple[int, ...]:
@@ -41,16 +46,18 @@ class WordFeatures:
         return tuple(found if self.only is None else found & self.only)
 
     def __call__(self, text: str | None) -> set[int]:
-        found: set[int] = set()
+        once: set[int] = set()
+        again: set[int] = set()
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        for word in set(WORD.findall((text or "").lower())):
+        for word, times in Counter(WORD.findall((text or "").lower())).items():
             buckets = self.words.get(word)
             if buckets is None:
                 buckets = self.words[word] = self._buckets(word)
             if buckets:
-                found.update(buckets)
-        return found
+                again.update(buckets if times > 1 else once.intersection(buckets))
+                once.update(buckets)
+        return once | {bucket + BUCKETS for bucket in again}
 
 
 @dataclass
@@ -79,7 +86,7 @@ def fit_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     if not positive or not unlabelled:
         return ToxicityModel(float(np.log(prior / (1 - prior))))
-    counts = [np.bincount(np.concatenate(side), minlength=BUCKETS) for side in (positive, unlabelled)]
+    counts = [np.bincount(np.concatenate(side), minlength=2 * BUCKETS) for side in (positive, unlabelled)]
     rates = [c / len(side) for c, side in zip(counts, (positive, unlabelled), strict=True)]
     both = (counts[0] + counts[1]) / (len(positive) + len(unlabelled))
     spread = both * (1 - both) * (1 / len(positive) + 1 / len(unlabelled))

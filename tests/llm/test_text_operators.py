@@ -179,6 +179,19 @@ def test_toxicity(spark):
     assert toxicity.train(docs.limit(0), known.limit(0)).score(set()) < 0.5
 
 
+def test_one_word_that_begins_like_an_insult_is_not_toxic(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choice("aeioustrn") for _ in range(6)) for _ in range(300)]
+    insults = {i: 3 if i % 8 == 0 else int(i % 8 == 1) for i in range(2400)}
+    texts = [(i, " ".join(rng.choices(words, k=30) + ["vile" + rng.choice(words) for _ in range(n)])) for i, n in insults.items()]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(n == 3)) for i, n in insults.items()], "doc_id long, toxic int")
+    model = toxicity.train(docs.where("doc_id < 1800"), known.where("doc_id < 1800"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity_scores(docs.where("doc_id >= 1800"), model).collect()}
+    for kind, toxic in ((0, True), (1, False), (2, False)):
+        assert np.mean([(s >= 0.5) == toxic for i, s in scores.items() if i % 8 == kind]) > 0.95
+
+
 def test_page_texts(spark):
     chrome = '<nav><a href="/">Home</a></nav><div>Our site &amp; you</div>'
     article = '<article><h1>T{0}</h1><p><b>One &lt;{0}<br>two<p>Same line</p><div class="ad-box">Buy</div><ul><li>a<li>b</ul></article>'
