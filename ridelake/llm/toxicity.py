@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
@@ -86,13 +87,17 @@ def fit_pu(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: floa
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     if not positive or not unlabelled:
         return ToxicityModel(float(np.log(prior / (1 - prior))))
-    counts = [np.bincount(np.concatenate(side), minlength=2 * BUCKETS) for side in (positive, unlabelled)]
-    rates = [c / len(side) for c, side in zip(counts, (positive, unlabelled), strict=True)]
-    both = (counts[0] + counts[1]) / (len(positive) + len(unlabelled))
+    counts = np.zeros((2, 2 * BUCKETS), np.int32)
+    for count, side in zip(counts, (positive, unlabelled), strict=True):
+        for features in side:
+            count[features] += 1  # a text has each feature once
+    seen = np.flatnonzero(counts.any(axis=0))
+    counts = counts[:, seen]
+    both = counts.sum(axis=0) / (len(positive) + len(unlabelled))
     spread = both * (1 - both) * (1 / len(positive) + 1 / len(unlabelled))
-    apart = np.abs(rates[0] - rates[1]) / np.sqrt(spread + 1e-12)
+    apart = np.abs(counts[0] / len(positive) - counts[1] / len(unlabelled)) / np.sqrt(spread + 1e-12)
     chosen = np.argsort(-apart)[:FEATURES]
-    chosen = np.sort(chosen[apart[chosen] >= MIN_DEVIATIONS])
+    chosen = np.sort(seen[chosen[apart[chosen] >= MIN_DEVIATIONS]])
 
     def table(texts: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(texts), len(chosen) + 1), np.float32)
@@ -153,9 +158,12 @@ def train(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = (
         texts.join(F.broadcast(chosen), "id").select("confirmed", "text")
-        .mapInArrow(features, "confirmed boolean, features array<int>").toPandas()
+        .mapInArrow(features, "confirmed boolean, features array<int>").toArrow()
     )
-    sides = [[np.asarray(f, np.int64) for f in rows["features"][rows["confirmed"] == side]] for side in (True, False)]
+    confirmed, features_of = rows["confirmed"], rows["features"]
+    sides = [
+        [found.values.to_numpy() for found in features_of.filter(pc.equal(confirmed, side))] for side in (True, False)
+    ]
     return fit_pu(*sides, float(prior))
 
 
