@@ -9,6 +9,7 @@ Examples::
     python -m ridelake check --bronze bronze --silver silver --gold gold
     python -m ridelake undo 2024-06-source-4
     python -m ridelake erase --riders /data/erasure_requests --profiles bronze.riders
+    python -m ridelake rider-records --riders /data/access_requests --output /data/answers
     python -m ridelake clean-up
     python -m ridelake products --bronze bronze --silver silver
 """
@@ -88,6 +89,12 @@ def parser() -> argparse.ArgumentParser:
     erase.add_argument("--profiles", default=None, help="table of rider profiles to remove them from as well")
     _add_lake_options(erase)
 
+    records = sub.add_parser("rider-records", help="write all that is held about riders who asked for it")
+    records.add_argument("--riders", required=True, help="Parquet folder whose rider_id column names them")
+    records.add_argument("--profiles", default=None, help="table of rider profiles to search as well")
+    records.add_argument("--output", required=True, help="new folder that gets JSON lines in a subfolder per rider")
+    _add_lake_options(records)
+
     clean = sub.add_parser("clean-up", help="delete files that no layer shows any more")
     _add_lake_options(clean)
 
@@ -129,6 +136,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.command == "erase":
         layers.erase_riders(lake, spark, read_parquet(spark, args.riders), args.profiles)
         print("riders are erased")
+    elif args.command == "rider-records":
+        found = layers.rider_records(lake, spark, read_parquet(spark, args.riders), args.profiles)
+        found.write.partitionBy("rider_id").json(args.output)
+        print(f"records are in {args.output}")
     elif args.command == "clean-up":
         layers.clean_up(lake, spark)
         print("unused files are deleted")

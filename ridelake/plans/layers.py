@@ -339,6 +339,33 @@ def erase_riders(lake: Lakehouse, spark: SparkSession, riders: DataFrame, profil
         replace_table(kept, profiles, bucket_by=table_buckets(spark, profiles), keep_previous=False)
 
 
+def rider_records(lake: Lakehouse, spark: SparkSession, riders: DataFrame, profiles: str | None = None) -> DataFrame:
+    """All that the lakehouse holds about the riders in ``riders.rider_id``, for them to read.
+
+    One row per stored row: its ``rider_id``, ``layer``, ``source_id``, ``exported_at`` (known
+    in bronze), whether it is ``current``, and the ``record`` as JSON, nulls included.  Rows that
+    a later load replaced count until :func:`clean_up` deletes them.  ``profiles`` names a table
+    of rider profiles to search as well.  Riders without rows have none here.
+    """
+    asked = riders.select("rider_id").distinct()
+    names = {lake.bronze_table: "bronze", lake.silver_table: "silver", lake.typed_table: "silver_typed", lake.gold_table: "gold"}
+
+    def records(rows: DataFrame, layer: str, columns: Sequence[str]) -> DataFrame:
+        unknown = {"source_id": F.lit(None).cast("int"), "exported_at": F.lit(None).cast("timestamp_ntz"), "current": F.lit(True)}
+        return rows.join(asked, "rider_id", "left_semi").select(
+            "rider_id",
+            F.lit(layer).alias("layer"),
+            *((F.col(c) if c in rows.columns else value).alias(c) for c, value in unknown.items()),
+            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("record"),
+        )
+
+    found = [records(table.held(), names[table.name], table.shown) for table in lake.layers(spark)]
+    if profiles:
+        rows = read_table(spark, profiles)
+        found.append(records(rows, "profiles", rows.columns))
+    return union_all(found)
+
+
 def clean_up(lake: Lakehouse, spark: SparkSession, abandoned_after: float = ABANDONED_AFTER_SECONDS) -> None:
     """Delete all files that no layer shows; earlier loads can then no longer be undone.
 

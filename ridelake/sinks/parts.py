@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridelake.operators.rows import union_all
 from ridelake.session import new_token
 from ridelake.sinks.tables import (
     TableExistsError,
@@ -144,6 +145,18 @@ class PartedTable:
         parts = self.state().parts if parts is None else parts
         return self.spark.sql(self._query(parts, self.schema.names))
 
+    def held(self) -> DataFrame:
+        """Rows of all loads still stored; ``current`` tells those that the view shows."""
+        shown, frames = self.state().parts, [self.rows([]).withColumn("current", F.lit(False))]
+        for table in self.tables():
+            current = F.lit(False)
+            for p in shown:
+                if p.table == table:
+                    current |= (F.col("source_id") == p.source) & F.col("batch").between(p.first, p.last)
+            stored = read_table(self.spark, f"{self.namespace}.{table}")
+            frames.append(stored.select(*self.schema.names, current.alias("current")))
+        return union_all(frames)
+
     # Writing
 
     def _full(self, table: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 
@@ -191,6 +192,31 @@ def test_erased_riders_are_gone_from_every_file(spark, landed):
     assert rows_of(read_table(spark, lake.gold_table)) == rows_of(gold_record(clean_trips(kept)))
 
 
+def test_rider_records_hold_every_stored_row(spark, landed):
+    lake, profiles = layers.Lakehouse.scratch(spark, "one"), jobs.riders_table(spark, data_dir("odd"))
+    layers.run_trip_load(landed, lake)
+    fixed = landed.where("source_id = 4").limit(3)
+    layers.run_trip_load(fixed, lake, "replace")
+    create_table(profiles, f"{lake.bronze}.riders")
+    asked = landed.select("rider_id").distinct().where("rider_id % 2 = 0").union(spark.range(-1, 0)).persist()
+    found = layers.rider_records(lake, spark, asked, f"{lake.bronze}.riders").persist()
+    held = {True: landed.where("source_id != 4").unionByName(fixed), False: landed.where("source_id = 4")}
+    for current, rows in held.items():
+        mine = rows.join(asked, "rider_id", "left_semi")
+        owners = rows_of(mine.select("rider_id", "source_id"))
+        for layer in ("bronze", "silver", "gold"):
+            there = found.where((F.col("layer") == layer) & (F.col("current") == current))
+            assert rows_of(there.select("rider_id", "source_id")) == owners
+        bronze = found.where((F.col("layer") == "bronze") & (F.col("current") == current))
+        texts = mine.select("rider_id", "exported_at", "city", "request_time", "begintrip_address")
+        read = [json.loads(r["record"]) for r in bronze.collect()]
+        assert sorted(str([r[c] for c in texts.columns[2:]]) for r in read) == sorted(str(list(r)[2:]) for r in texts.collect())
+        assert rows_of(bronze.select("rider_id", "exported_at")) == rows_of(mine.select("rider_id", "exported_at"))
+    assert found.where("layer = 'profiles'").count() == profiles.join(asked, "rider_id", "left_semi").count() > 0
+    layers.clean_up(lake, spark, abandoned_after=0)
+    assert layers.rider_records(lake, spark, asked).where("NOT current").count() == 0
+
+
 def test_clean_up_leaves_shown_rows_and_running_loads(spark, landed):
     lake = layers.Lakehouse.scratch(spark, "one")
     layers.run_trip_load(landed, lake)
